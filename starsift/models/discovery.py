@@ -1,0 +1,138 @@
+"""Finding themes that nobody has named yet: clusters of like wording, and topics."""
+
+from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from starsift.operators.cleaning import filter_nonempty_text
+from starsift.operators.keywords import MIN_DOC_FREQ
+from starsift.operators.lookup import WordLookup
+from starsift.operators.scaling import spread, top_rows
+from starsift.sources.scratch import materialize
+
+MAX_DIMENSIONS = 2**18
+
+
+def cluster_reviews(
+    cleaned: DataFrame,
+    clusters: int = 8,
+    min_reviews: int = MIN_DOC_FREQ,
+    max_dimensions: int = MAX_DIMENSIONS,
+    seed: int = 0,
+) -> DataFrame:
+    """K-means over the reviews' sets of frequent words, scaled to unit length.
+
+    Returns the reviews that hold such a word, with those ``words``, their ``word_count`` and a
+    ``cluster_id``. Equal sets are fitted as one weighted point.
+    """
+    distinct = cleaned.select("review_id", F.sort_array(F.array_distinct("words")).alias("words"))
+    documents, vectorizer = _frequent_words(distinct, min_reviews, max_dimensions)
+    documents = documents.withColumn("word_count", F.size("words"))
+    if vectorizer is None:
+        return documents.withColumn("cluster_id", F.lit(0))
+
+    def unit_vectors(rows: DataFrame) -> DataFrame:
+        return Normalizer(inputCol="counts", outputCol="point").transform(vectorizer.transform(rows))
+
+    learner = KMeans(
+        k=clusters,
+        featuresCol="point",
+        weightCol="count",
+        predictionCol="cluster_id",
+        maxIter=100,
+        seed=seed,
+    )
+    points = materialize(documents.groupBy("words").count().sortWithinPartitions("words"), "points")
+    model = learner.fit(unit_vectors(points))
+    return model.transform(unit_vectors(documents)).drop("counts", "point")
+
+
+def describe_clusters(clustered: DataFrame, words: int = 10) -> DataFrame:
+    """Each cluster's ``review_count`` and ``leading_words``, by the reviews that hold them."""
+    sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("review_count"))
+    uses = clustered.select("cluster_id", F.explode("words").alias("word"), F.lit(1).alias("weight"))
+    return sizes.join(_leading_words(uses, "cluster_id", words), "cluster_id")
+
+
+def discover_topics(
+    cleaned: DataFrame,
+    topics: int = 12,
+    words: int = 10,
+    passes: int = 10,
+    min_reviews: int = MIN_DOC_FREQ,
+    max_dimensions: int = MAX_DIMENSIONS,
+    seed: int = 0,
+) -> DataFrame:
+    """Latent Dirichlet allocation over all reviews: one row per ``bank_id`` and ``topic_id``.
+
+    ``topic_share`` is the topic's mean share of the bank's ``review_count`` reviews that hold a
+    frequent word, and ``leading_words`` describe the topic.
+    """
+    bags = cleaned.select("bank_id", F.sort_array("words").alias("words"))
+    documents, vectorizer = _frequent_words(bags, min_reviews, max_dimensions)
+    if vectorizer is None:
+        mixed = documents.withColumn("mix", F.array().cast("array<double>"))
+    else:
+        # Every pass sees every review, so the update can all but replace the earlier estimate.
+        learner = LDA(
+            k=topics,
+            featuresCol="counts",
+            topicDistributionCol="mix",
+            maxIter=passes,
+            subsamplingRate=1.0,
+            learningOffset=1.0,
+            learningDecay=0.01,
+            optimizeDocConcentration=False,
+            seed=seed,
+        )
+        counted = vectorizer.transform(spread(documents))
+        mixed = learner.fit(counted).transform(counted)
+        mixed = materialize(mixed.withColumn("mix", vector_to_array("mix")).drop("counts"), "topics")
+    weights = mixed.select("bank_id", "words", F.posexplode("mix").alias("topic_id", "weight"))
+    shares = weights.groupBy("bank_id", "topic_id").agg(
+        F.count("*").alias("review_count"), F.avg("weight").alias("topic_share")
+    )
+    uses = weights.withColumn("word", F.explode("words"))
+    described = shares.join(_leading_words(uses, "topic_id", words), "topic_id")
+    return described.select("bank_id", "topic_id", "leading_words", "review_count", "topic_share")
+
+
+def _frequent_words(
+    cleaned: DataFrame, min_reviews: int, max_dimensions: int
+) -> tuple[DataFrame, CountVectorizerModel | HashingTF | None]:
+    """The reviews cut down to their frequent words, and what turns those into ``counts``.
+
+    Each word has a dimension of its own while there are at most ``max_dimensions``. Beyond that
+    they are hashed into so many, which bounds the model's size and still drops no word.
+    """
+    cleaned = materialize(cleaned, "words")
+    vocabulary = materialize(
+        cleaned.select(F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .agg((F.count("*") >= min_reviews).alias("value"))
+        .where("value"),
+        "vocabulary",
+    )
+    kept = WordLookup(vocabulary).apply(
+        cleaned.withColumnRenamed("words", "_all"),
+        F.col("_all"),
+        "words",
+        each=lambda word, is_frequent: F.when(is_frequent, word),
+        then=F.array_compact,
+    )
+    documents = filter_nonempty_text(kept.drop("_all"))
+    words = vocabulary.limit(max_dimensions + 1).toArrow()["word"].to_pylist()
+    if not words:
+        return documents, None
+    if len(words) > max_dimensions:
+        return documents, HashingTF(inputCol="words", outputCol="counts", numFeatures=max_dimensions)
+    return documents, CountVectorizerModel.from_vocabulary(sorted(words), "words", "counts")
+
+
+def _leading_words(uses: DataFrame, group: str, count: int) -> DataFrame:
+    totals = uses.groupBy(group, "word").agg(F.sum("weight").alias("weight"))
+    leaders = top_rows(totals, [group], [F.desc("weight"), "word"], count, "rank")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return leaders.groupBy(group).agg(in_order.alias("leading_words"))
