@@ -1,0 +1,321 @@
+"""The command line: one command per job, and ``query`` for everything in ``starsift.queries``.
+
+Inputs may be CSV, JSON Lines or Parquet, on any file system that Spark can reach.
+"""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starsift import schemas
+from starsift.models.inference import ModelBackend, ModelCleaner
+from starsift.models.pretrained import OnnxSentiment, SpacyLemmas, TransformersSentiment
+from starsift.models.text_classifier import ToneModel
+from starsift.operators.cleaning import LexiconCleaner
+from starsift.operators.english import english_lexicon
+from starsift.operators.sentiment import SentimentBackend, WordCountBackend, WordWeightBackend
+from starsift.operators.themes import KeywordMatcher, rules_table
+from starsift.plans import history, ingest, load, publish, repair, report
+from starsift.plans.all_stages import FullRun
+from starsift.plans.enrich import Enricher, enrich_reviews
+from starsift.plans.prepare import NEWEST_REVIEWS, Selection, prepare_reviews
+from starsift.queries.catalog import all_queries
+from starsift.session import build_session
+from starsift.sources.any_format import read_any, read_feed
+from starsift.sources.database import Database
+from starsift.sources.exports import read_export_files
+from starsift.sources.feed_dumps import read_feed_lines
+from starsift.sources.tables import write_table
+from starsift.sources.warehouse import Warehouse
+from starsift.streaming.incidents import ComplaintBursts, PainPointAlerts
+from starsift.streaming.ratings import CurrentRatings, DailyRatings, TopThemes
+from starsift.streaming.runtime import Schedule, await_all, read_stream
+from starsift.streaming.stages import EnrichStream, LoadStream, PrepareStream
+
+
+def _unless(word: str, convert: Callable = str) -> Callable:
+    return lambda text: None if text == word else convert(text)
+
+
+_OPTIONS = {
+    "input": {"required": True, "help": "the file or folder to read"},
+    "output": {"required": True, "help": "the folder to write"},
+    "warehouse": {"required": True, "help": "the warehouse's folder"},
+    "apps": {"required": True, "help": "tracked apps: app_id, bank"},
+    "banks": {"required": True, "help": "banks: bank_id, bank_name, app_name"},
+    "roster": {"required": True, "help": "a list of banks: entry_no, bank_name, app_name"},
+    "abbreviations": {"help": "other names of banks: alias, bank_name"},
+    "load-id": {"default": "", "help": "a name for this load, which makes it safe to repeat"},
+    "language": {"default": NEWEST_REVIEWS.language, "type": _unless("any"), "help": "or 'any'"},
+    "country": {"default": NEWEST_REVIEWS.country, "type": _unless("any"), "help": "or 'any'"},
+    "stars": {"type": int, "help": "take only this rating"},
+    "count": {
+        "default": NEWEST_REVIEWS.count,
+        "type": _unless("all", int),
+        "help": "how many of each app's newest rows to take, or 'all'",
+    },
+    "lexicon": {"help": "word, lemma, is_stop, polarity, weight; default: a small English one"},
+    "rules": {"help": "rule_no, theme, keywords; default: five themes of banking apps"},
+    "sentiment": {
+        "default": "words",
+        "help": "words, weights, trained:FOLDER, onnx:FOLDER or transformers[:NAME]",
+    },
+    "spacy": {"metavar": "MODEL", "help": "clean texts with this spaCy model, not the lexicon"},
+    "on-load-error": {
+        "default": "raise",
+        "choices": ["raise", "mark"],
+        "help": "if a model does not load: stop, or mark every row as failed",
+    },
+    "months": {"nargs": "+", "metavar": "YYYY-MM", "help": "redo only these months"},
+    "checkpoint": {"required": True, "help": "the folder in which the stream keeps its progress"},
+    "every": {"help": "keep running at this interval, such as '1 minute'; else stop when done"},
+    "files-per-batch": {"type": int, "help": "the most landed files to take at once"},
+    "name": {"required": True, "choices": list(all_queries()), "metavar": "QUERY"},
+    "tables": {"required": True, "help": "a folder with one <table>.parquet per table"},
+    "save": {"help": "write the result as Parquet here instead of showing its first rows"},
+}
+_SELECTION = ("language", "country", "stars", "count")
+_ENRICHMENT = ("lexicon", "rules", "sentiment", "spacy", "on-load-error")
+_STREAMING = ("input", "checkpoint", "every", "files-per-batch")
+
+
+def _command(*options: str) -> Callable:
+    def declare(method: Callable) -> Callable:
+        method.options = options
+        return method
+
+    return declare
+
+
+class Commands:
+    """Each marked method is a command; ``init_warehouse`` is typed as ``init-warehouse``."""
+
+    def __init__(self, spark: SparkSession, args: argparse.Namespace):
+        self.spark = spark
+        self.args = args
+
+    @_command("input", "apps", "output", *_SELECTION)
+    def prepare(self) -> None:
+        """Stage 1: select and clean the feed, and write the clean CSV."""
+        prepare_reviews(self._feed(), self._apps(), self.args.output, self._selection())
+
+    @_command("input", "output", *_ENRICHMENT)
+    def enrich(self) -> None:
+        """Stage 2: add sentiment and themes, and write the enriched CSV."""
+        enrich_reviews(self._records(), self._enricher(), self.args.output)
+
+    @_command("roster", "warehouse")
+    def init_warehouse(self) -> None:
+        """Start a warehouse over, with the roster's banks and no reviews."""
+        load.init_warehouse(self._roster(), self._warehouse())
+
+    @_command("input", "warehouse", "abbreviations", "load-id")
+    def load(self) -> None:
+        """Stage 3: append enriched records to the warehouse under new keys."""
+        arguments = self._warehouse(), self._abbreviations(), self.args.load_id
+        load.load_reviews(self._records(), *arguments)
+
+    @_command("warehouse", "output")
+    def report(self) -> None:
+        """Stage 4: write each bank's insights and the figures behind the charts."""
+        report.write_report(*self._reviews_and_banks(), self.args.output)
+
+    @_command("input", "apps", "banks", "abbreviations", "output", *_SELECTION, *_ENRICHMENT)
+    def run_all(self) -> None:
+        """All four stages into one folder. Run it again to resume after a stop."""
+        tables = self._feed(), self._apps(), self._enricher(), self._banks(), self._abbreviations()
+        FullRun(*tables, self.args.output, self._selection()).run()
+
+    @_command("input", "output")
+    def ingest_dumps(self) -> None:
+        """Type the JSON Lines dumps of the feed, and quarantine lines that do not fit."""
+        ingest.ingest_feed_dumps(read_feed_lines(self.spark, self.args.input), self.args.output)
+
+    @_command("input", "output")
+    def ingest_exports(self) -> None:
+        """Bind CSV files of differing layouts into one table."""
+        ingest.ingest_exports(read_export_files(self.spark, self.args.input), self.args.output)
+
+    @_command("input", "apps", "output", "months")
+    def backfill(self) -> None:
+        """Clean the whole feed into a history with one folder per month."""
+        arguments = self._apps(), self.args.output, self.args.months
+        history.backfill_review_history(self._feed(), *arguments)
+
+    @_command("roster", "warehouse")
+    def upsert_banks(self) -> None:
+        """Merge a newer roster into the warehouse's banks."""
+        load.upsert_banks(self._roster(), self._warehouse())
+
+    @_command("input", "warehouse", "abbreviations", "load-id")
+    def upsert_reviews(self) -> None:
+        """Merge records into the warehouse by their own review_id; the highest row_id wins."""
+        arguments = self._warehouse(), self._abbreviations(), self.args.load_id
+        load.upsert_reviews(self._records(), *arguments)
+
+    @_command("warehouse", "lexicon", "sentiment", "on-load-error")
+    def rescore(self) -> None:
+        """Score the stored reviews whose sentiment is missing or failed."""
+        repair.rescore_failed_reviews(self._warehouse().reviews, self._backend())
+
+    @_command("warehouse", "lexicon", "rules", "spacy", "on-load-error")
+    def retag(self) -> None:
+        """Apply the current theme rules to all stored reviews."""
+        repair.retag_themes(self._warehouse().reviews, self._cleaner(), self._matcher())
+
+    @_command("warehouse", "output")
+    def export(self) -> None:
+        """Write all stored reviews with their banks' names, in date order."""
+        report.export_report_view(*self._reviews_and_banks(), self.args.output)
+
+    @_command("warehouse")
+    def publish(self) -> None:
+        """Replace banks and reviews in the database that spark.starsift.jdbc.url names."""
+        reviews, banks = self._reviews_and_banks()
+        publish.publish_warehouse(banks, reviews, Database.from_session(self.spark))
+
+    @_command(*_STREAMING, "apps", "output", "language", "country")
+    def stream_prepare(self) -> None:
+        """Clean the feed as it lands."""
+        job, locale = PrepareStream(self.spark, self.args.output), self._selection_locale()
+        await_all(job.start(self._stream("review_feed"), self._apps(), self._schedule(), *locale))
+
+    @_command(*_STREAMING, "output", *_ENRICHMENT)
+    def stream_enrich(self) -> None:
+        """Add sentiment and themes to collected reviews as they land."""
+        job = EnrichStream(self.spark, self.args.output)
+        await_all(job.start(self._stream("collected_reviews"), self._enricher(), self._schedule()))
+
+    @_command(*_STREAMING, "warehouse", "abbreviations")
+    def stream_load(self) -> None:
+        """Load enriched records into the warehouse as they land."""
+        job, staged = LoadStream(self._warehouse()), self._stream("staged_reviews")
+        await_all(job.start(staged, self._abbreviations(), self._schedule()))
+
+    @_command(*_STREAMING, "apps", "output")
+    def stream_monitor(self) -> None:
+        """Keep live and daily ratings, alerts and complaint bursts current from the feed."""
+        feed, schedule, place = self._stream("review_feed"), self._schedule(), self.args.output
+        await_all(
+            CurrentRatings(self.spark, place).start(feed, schedule)
+            + DailyRatings(self.spark, place).start(feed, self._apps(), schedule)
+            + PainPointAlerts(self.spark, place).start(feed, schedule)
+            + ComplaintBursts(self.spark, place).start(feed, schedule)
+        )
+
+    @_command(*_STREAMING, "banks", "output")
+    def stream_top_themes(self) -> None:
+        """Keep each bank's drivers and pain points current as fact rows land."""
+        job = TopThemes(self.spark, self.args.output)
+        await_all(job.start(self._stream("reviews"), self._banks(), self._schedule()))
+
+    @_command("name", "tables", "save")
+    def query(self) -> None:
+        """Run one of the queries that 'list' names over a folder of tables."""
+        result = all_queries()[self.args.name](self.spark, self.args.tables)
+        if self.args.save:
+            write_table(result, self.args.save)
+        else:
+            result.show(50, truncate=60)
+
+    def _feed(self) -> DataFrame:
+        return read_feed(self.spark, self.args.input)
+
+    def _records(self) -> DataFrame:
+        return read_any(self.spark, self.args.input)
+
+    def _stream(self, table: str) -> DataFrame:
+        schema = schemas.TABLES[table]
+        return read_stream(self.spark, self.args.input, schema, self.args.files_per_batch)
+
+    def _schedule(self) -> Schedule:
+        return Schedule(self.args.checkpoint, self.args.every)
+
+    def _apps(self) -> DataFrame:
+        return read_any(self.spark, self.args.apps, schemas.APPS)
+
+    def _banks(self) -> DataFrame:
+        return read_any(self.spark, self.args.banks, schemas.BANKS)
+
+    def _roster(self) -> DataFrame:
+        return read_any(self.spark, self.args.roster, schemas.BANK_ROSTER)
+
+    def _abbreviations(self) -> DataFrame:
+        if not self.args.abbreviations:
+            return schemas.empty_table(self.spark, schemas.ABBREVIATIONS)
+        return read_any(self.spark, self.args.abbreviations, schemas.ABBREVIATIONS)
+
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.args.warehouse)
+
+    def _reviews_and_banks(self) -> tuple[DataFrame, DataFrame]:
+        warehouse = self._warehouse()
+        if not warehouse.banks.history():
+            raise FileNotFoundError(f"there is no warehouse at {warehouse.path}")
+        return warehouse.reviews.read(), warehouse.banks.read()
+
+    def _selection_locale(self) -> tuple[str | None, str | None]:
+        return self.args.language, self.args.country
+
+    def _selection(self) -> Selection:
+        return Selection(*self._selection_locale(), self.args.stars, self.args.count)
+
+    def _lexicon(self) -> DataFrame:
+        if not self.args.lexicon:
+            return english_lexicon(self.spark)
+        return read_any(self.spark, self.args.lexicon, schemas.LEXICON)
+
+    def _enricher(self) -> Enricher:
+        return Enricher(self._backend(), self._cleaner(), self._matcher())
+
+    def _backend(self) -> SentimentBackend:
+        on_error = {"on_load_error": self.args.on_load_error}
+        match self.args.sentiment.split(":", 1):
+            case ["words"]:
+                return WordCountBackend(self._lexicon())
+            case ["weights"]:
+                return WordWeightBackend(self._lexicon())
+            case ["trained", folder]:
+                return ToneModel.load(folder)
+            case ["onnx", folder]:
+                return ModelBackend(OnnxSentiment(folder), **on_error)
+            case ["transformers", *name]:
+                return ModelBackend(TransformersSentiment(*name), **on_error)
+        raise ValueError(f"--sentiment takes {_OPTIONS['sentiment']['help']}")
+
+    def _cleaner(self) -> LexiconCleaner | ModelCleaner:
+        if self.args.spacy:
+            return ModelCleaner(SpacyLemmas(self.args.spacy), on_load_error=self.args.on_load_error)
+        return LexiconCleaner(self._lexicon())
+
+    def _matcher(self) -> KeywordMatcher:
+        if not self.args.rules:
+            return KeywordMatcher(rules_table(self.spark))
+        return KeywordMatcher(read_any(self.spark, self.args.rules, schemas.THEME_RULES))
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="starsift", description="Review analytics on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, method in vars(Commands).items():
+        if hasattr(method, "options"):
+            text = method.__doc__
+            command = commands.add_parser(name.replace("_", "-"), help=text, description=text)
+            command.set_defaults(run=method)
+            for option in method.options:
+                command.add_argument(f"--{option}", **_OPTIONS[option])
+    commands.add_parser("list", help="Name every query and what it returns.")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    if args.command == "list":
+        for name, query in all_queries().items():
+            print(f"{name:<30} {query.__doc__.splitlines()[0]}")
+        return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("starsift").setLevel(logging.INFO)
+    args.run(Commands(SparkSession.getActiveSession() or build_session(), args))

@@ -6,13 +6,13 @@ shipped with ``spark-submit --archives``.
 
 import json
 import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 from pyspark import cloudpickle
 
-from starsift.functions.sentiment import NEGATIVE, POSITIVE
 from starsift.models.inference import Model
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -21,46 +21,61 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ENGLISH_SENTIMENT_MODEL = "distilbert-base-uncased-finetuned-sst-2-english"
 ENGLISH_LANGUAGE_MODEL = "en_core_web_sm"
 
+# The inputs that exported networks ask for, and the part of a tokenizer's output that each gets.
+_NETWORK_INPUTS = {
+    "input_ids": "ids",
+    "attention_mask": "attention_mask",
+    "token_type_ids": "type_ids",
+}
+
+
+def onnx_classifier(
+    network: str | bytes, tokenizer_json: str, labels: Sequence[str], max_tokens: int
+) -> Model:
+    """A classifier from an ONNX network (its path or its bytes) that puts out one logit per label.
+
+    It uses one thread, because Spark already runs a task on every core.
+    """
+    import onnxruntime
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.enable_truncation(max_tokens)
+    tokenizer.enable_padding(**{**(tokenizer.padding or {}), "length": None})
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    session = onnxruntime.InferenceSession(network, options)
+    wanted = {entry.name: _NETWORK_INPUTS[entry.name] for entry in session.get_inputs()}
+
+    def classify(texts: list[str]) -> list[tuple[str, float]]:
+        encoded = tokenizer.encode_batch(texts)
+        inputs = {
+            name: np.array([getattr(row, part) for row in encoded], np.int64)
+            for name, part in wanted.items()
+        }
+        logits = session.run(None, inputs)[0].astype(np.float64)
+        confidences = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
+        return [(labels[best], float(c)) for best, c in zip(logits.argmax(axis=1), confidences)]
+
+    return classify
+
 
 @dataclass(frozen=True)
 class OnnxSentiment:
-    """A text classifier exported to a folder as ``model.onnx`` and ``tokenizer.json``.
+    """A classifier exported to a folder as ``model.onnx``, ``tokenizer.json`` and ``config.json``.
 
-    Label names come from ``config.json`` if there is one. The network takes at most ``max_tokens``
-    tokens. It uses one thread, because Spark already runs a task on every core.
+    The network takes at most ``max_tokens`` tokens of a text.
     """
 
     folder: str
     max_tokens: int = 512
 
     def __call__(self) -> Model:
-        import onnxruntime
-        from tokenizers import Tokenizer
-
         folder = Path(self.folder)
-        tokenizer = Tokenizer.from_file(str(folder / "tokenizer.json"))
-        tokenizer.enable_truncation(self.max_tokens)
-        tokenizer.enable_padding(**{**(tokenizer.padding or {}), "length": None})
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        network = onnxruntime.InferenceSession(folder / "model.onnx", options)
-        labels = {"0": NEGATIVE, "1": POSITIVE}
-        if (folder / "config.json").exists():
-            labels = json.loads((folder / "config.json").read_text()).get("id2label", labels)
-        parts = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
-
-        def classify(texts: list[str]) -> list[tuple[str, float]]:
-            encoded = tokenizer.encode_batch(texts)
-            inputs = {
-                entry.name: np.array([getattr(row, parts[entry.name]) for row in encoded], np.int64)
-                for entry in network.get_inputs()
-            }
-            logits = network.run(None, inputs)[0].astype(np.float64)
-            confidences = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
-            names = (labels[str(best)].upper() for best in logits.argmax(axis=1))
-            return list(zip(names, confidences.tolist()))
-
-        return classify
+        names = json.loads((folder / "config.json").read_text("utf-8"))["id2label"]
+        labels = [names[str(number)].upper() for number in range(len(names))]
+        tokenizer_json = (folder / "tokenizer.json").read_text("utf-8")
+        return onnx_classifier(str(folder / "model.onnx"), tokenizer_json, labels, self.max_tokens)
 
 
 @dataclass(frozen=True)

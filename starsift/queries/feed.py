@@ -7,6 +7,7 @@ from starsift.operators.scaling import split_by_range
 from starsift.plans import history as history_jobs
 from starsift.plans import prepare
 from starsift.queries.sql_parts import IN_LOCALE, IS_COMPLETE, TAGGED_FEED, top
+from starsift.sources.feed_dumps import good_records, parse_feed_lines
 from starsift.sources.scratch import scratch_path
 from starsift.sources.tables import read_table, read_tables
 
@@ -28,6 +29,12 @@ PREPARE_REVIEWS_SQL = f"""
     WHERE {IS_COMPLETE} GROUP BY review, rating, posted_at, bank, source"""
 
 
+def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed feed together with the good records of the raw dumps."""
+    landed, lines = read_tables(spark, data_dir, "review_feed", "feed_lines")
+    return feed.union_feeds([landed.drop("fetched_at"), good_records(parse_feed_lines(lines))])
+
+
 def filter_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows of the default language and country."""
     return feed.filter_feed(read_table(spark, data_dir, "review_feed"))

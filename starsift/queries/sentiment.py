@@ -66,6 +66,20 @@ SCORE_SENTIMENT_MODEL_SQL = f"""
     FROM collected_reviews LEFT JOIN logits USING (review_id)"""
 
 
+def normalize_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That model's confidence in each label, beside the score that it is turned into."""
+    backend = sentiment.WordWeightBackend(read_table(spark, data_dir, "lexicon"))
+    answers = backend.with_answers(collected_texts(spark, data_dir), "review")
+    normalized = sentiment.normalize_sentiment(answers.where("confidence IS NOT NULL"))
+    return normalized.select("review_id", "sentiment_label", "confidence", "sentiment_score")
+
+
+NORMALIZE_SENTIMENT_SQL = f"""
+    SELECT review_id, sentiment_label, greatest(sentiment_score, 1 - sentiment_score) AS confidence,
+           sentiment_score
+    FROM ({SCORE_SENTIMENT_MODEL_SQL}) WHERE sentiment_label != 'UNCERTAIN'"""
+
+
 def filter_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reviews whose score is a real answer."""
     return sentiment.filter_scored(read_table(spark, data_dir, "reviews"))

@@ -21,14 +21,12 @@ from starsift.queries.sql_parts import (
     theme_steps,
 )
 from starsift.schemas import REVIEWS
-from starsift.sources.database import Database
+from starsift.sources.database import URL_SETTING, Database
 from starsift.sources.scratch import runs_on_one_machine, scratch_path
 from starsift.sources.stored_table import StoredTable
 from starsift.sources.tables import read_records, read_table, read_tables
 from starsift.sources.warehouse import Warehouse
 
-DATABASE_SETTINGS = "spark.starsift.jdbc"
-
 _FACT_VALUES = ", ".join(name for name in REVIEWS if name != "review_id")
 _ROSTER_FAULT = """CASE WHEN bank_name IS NULL THEN 'null_name'
     WHEN length(bank_name) > 100 OR length(app_name) > 100 THEN 'too_long' END"""
@@ -70,6 +68,14 @@ UPSERT_BANKS_SQL = f"""
     FROM banks b FULL JOIN winners w USING (bank_name)"""
 
 
+def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table, checked against its declared columns."""
+    return read_table(spark, data_dir, "reviews")
+
+
+SCAN_TABLE_SQL = "SELECT * FROM reviews"
+
+
 def build_alias_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name of a bank with the bank that it stands for, and how many banks claim it."""
     return aliases.build_alias_map(*read_tables(spark, data_dir, "banks", "abbreviations"))
@@ -251,10 +257,6 @@ def _reviews_copy(spark: SparkSession, data_dir: str) -> StoredTable:
 
 
 def _session_database(spark: SparkSession) -> Database:
-    given = {key: spark.conf.get(f"{DATABASE_SETTINGS}.{key}", None) for key in ("user", "password")}
-    url = spark.conf.get(f"{DATABASE_SETTINGS}.url", None)
-    if url:
-        return Database(spark, url, {key: value for key, value in given.items() if value})
-    if not runs_on_one_machine(spark):
-        raise RuntimeError(f"set {DATABASE_SETTINGS}.url to a database that all executors reach")
+    if spark.conf.get(URL_SETTING, None) or not runs_on_one_machine(spark):
+        return Database.from_session(spark)
     return Database(spark, f"jdbc:derby:memory:starsift_{uuid.uuid4().hex};create=true")

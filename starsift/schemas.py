@@ -5,6 +5,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.literals import constant
+
 Schema = Mapping[str, str]
 
 FEED_RECORD = {
@@ -134,6 +136,13 @@ def single_row(spark: SparkSession, **values) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(*(F.lit(v).alias(name) for name, v in values.items()))
 
 
+def constant_table(spark: SparkSession, schema: Schema, rows: Iterable[tuple]) -> DataFrame:
+    """A table of a few configured rows. Unlike ``createDataFrame`` it needs no Python worker."""
+    records = [dict(zip(schema, row, strict=True)) for row in rows]
+    listed = constant(records, f"array<struct<{ddl(schema)}>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(listed))
+
+
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """A typed DataFrame without rows."""
     columns = (f"CAST(NULL AS {kind}) `{name}`" for name, kind in schema.items())

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.sources.scratch import materialize
 
+URL_SETTING = "spark.starsift.jdbc.url"
+
 _WRITE_ATTEMPTS = 4
 _ROWS_PER_EXCHANGE = "10000"
 
@@ -26,6 +28,16 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> "Database":
+        """The database of ``spark.starsift.jdbc.url``. Its sibling settings become properties."""
+        prefix = URL_SETTING.removesuffix("url")
+        given = spark.conf.getAll.items()
+        properties = {key.removeprefix(prefix): v for key, v in given if key.startswith(prefix)}
+        if "url" not in properties:
+            raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
+        return cls(spark, properties.pop("url"), properties)
+
     @property
     def is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
