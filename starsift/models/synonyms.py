@@ -8,7 +8,7 @@ a table, and the same reviews always give the same answer.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.text import ngrams, term_length
+from starsift.functions.text import contains_phrase, ngrams, term_length
 from starsift.operators.keywords import MAX_TERM_LENGTH
 from starsift.operators.scaling import broadcast_if_small, top_rows, with_group_totals
 from starsift.operators.themes import rule_keywords
@@ -55,6 +55,7 @@ def learn_keyword_synonyms(
     suggestions = (
         alike.join(keywords.join(rules.select("theme", "keywords"), "theme"), "keyword")
         .where(~F.exists(F.array_compact("keywords"), lambda caught: word.contains(caught)))
+        .where(~contains_phrase(keyword, word))
         .withColumn("kind", kind)
         .where("kind IS NOT NULL")
     )

@@ -8,6 +8,12 @@ def stripped(text: str) -> str:
     return f"regexp_replace({text}, '^[{_SPACE}]+|[{_SPACE}]+$', '', 'g')"
 
 
+def lowered(text: str) -> str:
+    """Unicode's lower-casing. DuckDB's lacks its rules for a final sigma and a dotted capital I."""
+    final_sigmas = rf"regexp_replace({text}, '(\p{{L}})Σ(\P{{L}}|$)', '\1ς\2', 'g')"
+    return f"lower(replace({final_sigmas}, 'İ', 'i' || chr(775)))"
+
+
 def is_blank(text: str) -> str:
     return f"coalesce(regexp_full_match({text}, '[{_SPACE}]*'), true)"
 
@@ -49,8 +55,7 @@ def text_steps(table: str, text: str, lexicon: str = "lexicon") -> str:
     return rf"""
     runs AS (
         SELECT review_id, unnest(found) AS word, generate_subscripts(found, 1) AS place
-        FROM (SELECT review_id, regexp_extract_all(
-                  lower(replace({text}, chr(304), 'i' || chr(775))), '[\p{{L}}\p{{N}}]+') AS found
+        FROM (SELECT review_id, regexp_extract_all({lowered(text)}, '[\p{{L}}\p{{N}}]+') AS found
               FROM {table})),
     tokens AS (
         SELECT * FROM runs LEFT JOIN {lexicon} USING (word)

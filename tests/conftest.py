@@ -1,25 +1,93 @@
-"""One local Spark session and the folders of test tables."""
+"""One local Spark session, and the folders of tables that the tests run on."""
 
 import os
+from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
+from starsift.schemas import TABLES
 from starsift.session import build_session
+from starsift.sources.filesystem import Folder
+from starsift.sources.tables import read_tables
+from tests.awkward_tables import awkward_tables, write_tables
+from tests.helpers import Stopped
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # A zone with daylight saving time shows up any zoneless time that is converted by mistake.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
+    database_log = tmp_path_factory.mktemp("database") / "derby.log"
+    session._jvm.System.setProperty("derby.stream.error.file", str(database_log))
     return session
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def data_dir() -> str:
+    """Realistic tables with a few thousand reviews each."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def awkward_dir(spark, tmp_path_factory) -> str:
+    """Small tables full of nulls, copies, hot keys and broken values."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, awkward_dir) -> SimpleNamespace:
+    """The awkward tables as DataFrames, by name."""
+    return SimpleNamespace(**dict(zip(TABLES, read_tables(spark, awkward_dir, *TABLES))))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """Tables without a single row, but for one bank."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {"banks": [(1, "Alpha Bank", None)]})
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes a session setting for the length of one test."""
+    before = {}
+
+    def change(key: str, value: str) -> None:
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Stops a job once, after it has written a table's files but before they count."""
+
+    def arm(table_name: str, after: int = 0) -> None:
+        create_marker, calls = Folder.create_marker, count()
+
+        def stop_once(folder: Folder, name: str) -> None:
+            if folder.path.endswith(f"/{table_name}/commits") and next(calls) == after:
+                raise Stopped
+            create_marker(folder, name)
+
+        monkeypatch.setattr(Folder, "create_marker", stop_once)
+
+    return arm

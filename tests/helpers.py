@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 from starsift.schemas import TABLES, Schema, ddl
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
 def arrow_table(schema: Schema | str, rows: Iterable) -> pa.Table:
     """Rows are tuples, or dicts that leave out their null columns."""
     fields = to_arrow_schema(StructType.fromDDL(schema if isinstance(schema, str) else ddl(schema)))
@@ -52,9 +56,13 @@ def sql_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    return sql_tables(data_dir).sql(statement).fetchall()
+
+
+def assert_matches_sql(actual: pa.Table, statement: str, data_dir: str) -> None:
     """The same columns, types and rows, in any row order."""
-    actual, expected = result.toArrow(), sql_tables(data_dir).sql(statement).to_arrow_table()
+    expected = sql_tables(data_dir).sql(statement).to_arrow_table()
     assert _column_types(actual) == _column_types(expected)
     assert_same_rows(*([tuple(row.values()) for row in t.to_pylist()] for t in (actual, expected)))
 
