@@ -165,6 +165,13 @@ class Commands:
         """Apply the current theme rules to all stored reviews."""
         repair.retag_themes(self._warehouse().reviews, self._cleaner(), self._matcher())
 
+    @_command("warehouse")
+    def compact(self) -> None:
+        """Fold loads and corrections into one folder, and print the folders that may now go."""
+        reviews = self._warehouse().reviews
+        reviews.compact()
+        print("\n".join(reviews.obsolete_folders()))
+
     @_command("warehouse", "output")
     def export(self) -> None:
         """Write all stored reviews with their banks' names, in date order."""

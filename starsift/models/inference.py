@@ -6,12 +6,10 @@ a function from a list of texts to one answer per text. Each task loads it once.
 """
 
 import logging
-import sys
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any, Literal
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +17,9 @@ from starsift.functions.sentiment import FAILED, NO_ANSWER
 from starsift.functions.text import is_blank
 from starsift.operators.scaling import compute_once
 from starsift.operators.sentiment import normalize_sentiment
+from starsift.session import ship_with_tasks
 
-# Tasks carry this module's functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 log = logging.getLogger(__name__)
 

@@ -5,17 +5,16 @@ shipped with ``spark-submit --archives``.
 """
 
 import json
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
-from pyspark import cloudpickle
 
 from starsift.models.inference import Model
+from starsift.session import ship_with_tasks
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # Public English models that suit short reviews.
 ENGLISH_SENTIMENT_MODEL = "distilbert-base-uncased-finetuned-sst-2-english"

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import contains_phrase, ngrams, term_length
-from starsift.operators.keywords import MAX_TERM_LENGTH
 from starsift.operators.scaling import broadcast_if_small, top_rows, with_group_totals
+from starsift.operators.terms import MAX_TERM_LENGTH
 from starsift.operators.themes import rule_keywords
 from starsift.sources.scratch import materialize
 

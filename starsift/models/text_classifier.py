@@ -38,11 +38,11 @@ class ToneModel:
         penalty: float = 1e-4,
     ) -> "ToneModel":
         """Learn ``tone``, which may lie anywhere from 0 to 1, from all reviews with a text."""
-        examples = reviews.where(~is_blank(text)).select(F.col(text).alias("text"), tone.alias("tone"))
+        examples = reviews.where(~is_blank(text)).select(text, tone.alias("tone"))
         # One undecided example keeps the fit defined when the rest is empty or of one mind.
-        examples = examples.unionByName(single_row(reviews.sparkSession, text="", tone=0.5))
+        examples = examples.union(single_row(reviews.sparkSession, text="", tone=0.5))
         sides = "stack(2, 1D, double(tone), 0D, double(1 - tone)) AS (label, weight)"
-        weighted = _featurize(examples, "text", features).selectExpr("_features", sides)
+        weighted = _featurize(examples, text, features).selectExpr("_features", sides)
         learner = LogisticRegression(
             featuresCol="_features",
             weightCol="weight",
@@ -88,7 +88,7 @@ def fit_rating_model(reviews: DataFrame, text: str = "review_text", **options) -
 
 
 def fill_missing_ratings(reviews: DataFrame, model: ToneModel, text: str = "review") -> DataFrame:
-    """Add ``given_rating`` (if 1 to 5), ``predicted_rating``, and ``filled_rating`` from the two."""
+    """Add ``given_rating`` (if 1 to 5), ``predicted_rating`` and, from them, ``filled_rating``."""
     rated = compute_once(reviews, "given_rating", to_truncated_int(as_text("rating")))
     given = F.col("given_rating")
     return (

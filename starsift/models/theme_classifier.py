@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import is_blank, ngrams, tokenize
 from starsift.functions.themes import NO_THEME, PLACEHOLDERS, theme_set
-from starsift.operators.keywords import EVERY_REVIEW
 from starsift.operators.lookup import WordLookup
 from starsift.operators.scaling import compute_once
+from starsift.operators.terms import EVERY_REVIEW, explode_terms
 from starsift.sources.scratch import checkpoint
 
 
@@ -37,8 +37,9 @@ def learn_theme_cues(
     holders = F.max("tagged").over(Window.partitionBy("term"))
     is_size = F.col("term") == EVERY_REVIEW
     counts = checkpoint(
-        compute_once(tagged, "_tokens", tokenize(text))
-        .select("tags", F.explode(F.array_append(_terms(), EVERY_REVIEW)).alias("term"))
+        compute_once(tagged, "words", tokenize(text))
+        .transform(explode_terms, "tags", max_length=2)
+        .where("is_first")
         .select("term", F.explode("tags").alias("theme"))
         .groupBy("term", "theme")
         .agg(F.count("*").alias("tagged"))

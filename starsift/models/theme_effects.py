@@ -37,8 +37,8 @@ def theme_rating_regression(
     )
     few = themes.limit(direct_themes + 1).collect()
     if len(few) <= direct_themes:
-        effects = _solve_directly(baskets, few)
-        solved = themes.withColumn("effect", constant(effects, "map<string,double>")[F.col("theme")])
+        effects = constant(_solve_directly(baskets, few), "map<string,double>")
+        solved = themes.withColumn("effect", effects[F.col("theme")])
     else:
         solved = _solve_iteratively(baskets, themes)
     intercept = solved.where(is_intercept).agg(F.max("effect")).scalar().alias("intercept")

@@ -2,7 +2,7 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import tokenize
@@ -40,13 +40,24 @@ class LexiconCleaner:
     def with_words(self, reviews: DataFrame, text: str) -> DataFrame:
         return self._replacements.apply(
             reviews,
-            tokenize(text),
+            tokens_of(reviews, text),
             "words",
             each=lambda word, replacement: F.coalesce(replacement, word),
             then=lambda words: F.array_remove(words, _STOP_MARK),
         )
 
 
+def tokens_column(text: str) -> str:
+    """Where to put ``tokenize(text)`` so that sentiment and cleaning can share it."""
+    return f"_{text}_tokens"
+
+
+def tokens_of(reviews: DataFrame, text: str) -> Column:
+    """A text's tokens: the shared ones if ``reviews`` has them."""
+    shared = tokens_column(text)
+    return F.col(shared) if shared in reviews.columns else tokenize(text)
+
+
 def lemmatize_tokens(reviews: DataFrame, cleaner: Cleaner, text: str = "review") -> DataFrame:
     """Add ``words``: the lemmas of the text's tokens that are no stop words."""
     return cleaner.with_words(reviews, text)

@@ -19,6 +19,8 @@ MAX_SOURCE_LENGTH = 50
 
 REQUIRED_FOR_LOAD = ("review", "rating", "sentiment_label", "sentiment_score", "identified_themes")
 
+_IDS = ("row_id", "review_id")
+
 
 def check_records(records: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add ``bank_id`` and ``reasons``: every rule but the key rules that a record breaks.
@@ -26,6 +28,9 @@ def check_records(records: DataFrame, aliases: DataFrame) -> DataFrame:
     The record's own fields stay as offered. A bad date or a rating outside 1 to 5 breaks no rule.
     """
     records = require_columns(pick_entity_column(records), REQUIRED_FOR_LOAD).drop("bank_id")
+    # A CSV brings its ids as text, in which "9" would sort after "10".
+    ids = {name: F.col(name).try_cast("bigint") for name in _IDS if name in records.columns}
+    records = records.withColumns(ids)
     rating, score = as_text("rating"), as_text("sentiment_score")
     rules = {
         "unknown_bank": F.col("bank_id").isNull(),

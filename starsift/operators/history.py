@@ -18,7 +18,7 @@ REVIEW_STATES = {
     "last_fetched_at": "timestamp_ntz",
 }
 
-_FETCHES_PER_TASK = 1_000_000
+_FETCHES_PER_TASK = 10_000
 
 
 def latest_states(feed: DataFrame) -> DataFrame:

@@ -11,38 +11,28 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import month_start, month_text
 from starsift.functions.numbers import ratio_descending
 from starsift.functions.sentiment import NEGATIVE, POSITIVE
-from starsift.functions.text import ngrams, term_length
+from starsift.functions.text import term_length
 from starsift.functions.themes import DRIVER, PAIN_POINT, is_high, is_low
 from starsift.operators.cleaning import filter_nonempty_text
-from starsift.operators.scaling import compute_once, top_rows
+from starsift.operators.scaling import top_rows
+from starsift.operators.terms import (
+    EVERY_REVIEW,
+    MAX_TERM_LENGTH,
+    drop_short_words,
+    explode_terms,
+    term_occurrences,
+)
 from starsift.operators.themes import KeywordMatcher
 from starsift.sources.scratch import checkpoint, materialize
 
-# A term has up to this many words, and enters the vocabulary once this many reviews hold it.
-MAX_TERM_LENGTH = 3
+# A term enters the vocabulary once this many reviews hold it.
 MIN_DOC_FREQ = 5
 
-# Every review with a clean word is made to hold this term. Its frequency is then the corpus size,
-# which thus needs no second pass over the texts and adds up when counts are merged.
-EVERY_REVIEW = ""
-
-
-def extract_ngrams(cleaned: DataFrame, max_length: int = MAX_TERM_LENGTH) -> DataFrame:
-    """Add ``terms``: all runs of up to ``max_length`` words, once one-letter words are gone."""
-    kept = F.col("_kept")
-    terms = F.concat(*(ngrams(kept, length) for length in range(1, max_length + 1)))
-    long_words = compute_once(cleaned, "_kept", F.filter("words", lambda word: F.length(word) > 1))
-    return long_words.withColumn("terms", terms).drop("_kept")
-
 
 def document_frequencies(cleaned: DataFrame, max_length: int = MAX_TERM_LENGTH) -> DataFrame:
     """Each term's ``doc_freq``, however low, and the corpus size under ``EVERY_REVIEW``."""
-    return (
-        _documents(cleaned, max_length)
-        .select(F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("doc_freq"))
-    )
+    terms = explode_terms(_documents(cleaned), max_length=max_length)
+    return terms.groupBy("term").agg(_holders().alias("doc_freq"))
 
 
 def weigh_stored_terms(frequencies: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
@@ -95,7 +85,7 @@ def tfidf_vectors(
     raw_weight = F.col("term_count") * F.col("idf")
     length = F.sqrt(F.sum(raw_weight * raw_weight).over(Window.partitionBy("review_id")))
     return (
-        term_occurrences(cleaned, "review_id", max_length=max_length)
+        term_occurrences(drop_short_words(cleaned), "review_id", max_length=max_length)
         .join(vocabulary.select("term", "idf"), "term")
         .repartition("review_id")
         .groupBy("review_id", "term", "idf")
@@ -104,19 +94,15 @@ def tfidf_vectors(
     )
 
 
-def term_occurrences(
-    cleaned: DataFrame, *columns: str, max_length: int = MAX_TERM_LENGTH
-) -> DataFrame:
-    """One row with ``columns`` and ``term`` for each occurrence of a term."""
-    terms = extract_ngrams(cleaned, max_length)
-    return terms.select(*columns, F.explode_outer("terms").alias("term")).where("term IS NOT NULL")
-
-
 def top_keywords_by_bank(
     cleaned: DataFrame, count: int = 10, min_doc_freq: int = MIN_DOC_FREQ
 ) -> DataFrame:
     """Each bank's terms with the highest count times idf. One pass serves the fit and the count."""
-    per_bank = _count_in_groups(_documents(cleaned, MAX_TERM_LENGTH), "bank", "terms", "term")
+    per_bank = (
+        explode_terms(_documents(cleaned), "bank")
+        .groupBy("bank", "term")
+        .agg(F.count("*").alias("term_count"), _holders().alias("review_count"))
+    )
     doc_freq = F.sum("review_count").over(Window.partitionBy("term"))
     scored = (
         _weigh_terms(per_bank.withColumn("doc_freq", doc_freq), min_doc_freq)
@@ -130,7 +116,12 @@ def top_keywords_by_bank(
 def word_cloud_counts(cleaned: DataFrame, count: int = 100) -> DataFrame:
     """The commonest words of the positive and of the negative reviews."""
     labelled = cleaned.where(F.col("sentiment_label").isin(POSITIVE, NEGATIVE))
-    counts = _count_in_groups(labelled, "sentiment_label", "words", "word")
+    counts = (
+        explode_terms(labelled, "sentiment_label", max_length=1)
+        .where(F.col("term") != EVERY_REVIEW)
+        .groupBy("sentiment_label", F.col("term").alias("word"))
+        .agg(F.count("*").alias("word_count"), _holders().alias("review_count"))
+    )
     order = [F.desc("word_count"), "word"]
     return top_rows(counts, ["sentiment_label"], order, count, "word_rank").select(
         "sentiment_label", "word_rank", "word", "word_count", "review_count"
@@ -156,9 +147,9 @@ def driver_and_pain_terms(
     both_sides = F.array(side(DRIVER, "high", "low"), side(PAIN_POINT, "low", "high"))
     counts = (
         cleaned.where(is_high(rating) | is_low(rating))
-        .select("bank_id", rating, _each_once_and_marker("words").alias("word"))
-        .groupBy("bank_id", "word")
-        .agg(F.count_if(is_high(rating)).alias("high"), F.count_if(is_low(rating)).alias("low"))
+        .transform(explode_terms, "bank_id", "rating", max_length=1)
+        .groupBy("bank_id", F.col("term").alias("word"))
+        .agg(_holders(is_high(rating)).alias("high"), _holders(is_low(rating)).alias("low"))
         .select("bank_id", "word", F.inline(both_sides))
     )
     keys = ["bank_id", "theme_type"]
@@ -174,11 +165,11 @@ def emerging_terms(
     follows_on = F.lag("month").over(by_month) == F.add_months("month", -1)
     previous = F.when(follows_on, F.lag("doc_freq").over(by_month)).otherwise(0)
     counts = (
-        extract_ngrams(cleaned.where("review_date IS NOT NULL"))
+        drop_short_words(cleaned.where("review_date IS NOT NULL"))
         .withColumn("month", month_start(F.col("review_date")))
-        .select("month", _each_once_and_marker("terms").alias("term"))
+        .transform(explode_terms, "month")
         .groupBy("month", "term")
-        .agg(F.count("*").alias("doc_freq"))
+        .agg(_holders().alias("doc_freq"))
         .withColumn("previous_doc_freq", previous)
     )
     own, other = "doc_freq", "previous_doc_freq"
@@ -197,20 +188,24 @@ def untagged_frequent_terms(
 ) -> DataFrame:
     """The commonest terms of the reviews that no rule catches: candidates for new keywords."""
     counts = (
-        extract_ngrams(matcher.with_hits(cleaned).withColumn("untagged", F.size("hits") == 0))
-        .select("untagged", F.explode(F.array_distinct("terms")).alias("term"))
+        drop_short_words(matcher.with_hits(cleaned).withColumn("untagged", F.size("hits") == 0))
+        .transform(explode_terms, "untagged")
         .groupBy("term")
-        .agg(F.count_if("untagged").alias("untagged_count"), F.count("*").alias("doc_freq"))
-        .where(F.col("untagged_count") >= min_reviews)
+        .agg(_holders(F.col("untagged")).alias("untagged_count"), _holders().alias("doc_freq"))
+        .where((F.col("term") != EVERY_REVIEW) & (F.col("untagged_count") >= min_reviews))
     )
     ranked = top_rows(counts, [], [F.desc("untagged_count"), "term"], count, "term_rank")
     return ranked.select("term_rank", *counts.columns)
 
 
-def _documents(cleaned: DataFrame, max_length: int) -> DataFrame:
-    """The reviews that count toward the corpus size, with ``EVERY_REVIEW`` among their terms."""
-    documents = extract_ngrams(filter_nonempty_text(cleaned), max_length)
-    return documents.withColumn("terms", F.array_append("terms", EVERY_REVIEW))
+def _documents(cleaned: DataFrame) -> DataFrame:
+    """A review counts toward the corpus size even if its only words are too short for terms."""
+    return drop_short_words(filter_nonempty_text(cleaned))
+
+
+def _holders(condition: Column | None = None) -> Column:
+    """The number of reviews among a term's occurrences."""
+    return F.count_if("is_first" if condition is None else F.col("is_first") & condition)
 
 
 def _weigh_terms(frequencies: DataFrame, min_doc_freq: int) -> DataFrame:
@@ -219,25 +214,6 @@ def _weigh_terms(frequencies: DataFrame, min_doc_freq: int) -> DataFrame:
     return weigh_stored_terms(frequent, min_doc_freq)
 
 
-def _each_once_and_marker(items: str) -> Column:
-    return F.explode(F.array_distinct(F.array_append(items, EVERY_REVIEW)))
-
-
-def _count_in_groups(reviews: DataFrame, group: str, items: str, item: str) -> DataFrame:
-    """Per group and item, its occurrences (``<item>_count``) and its reviews (``review_count``).
-
-    Sorting a review's items puts repeats side by side, so reviews are counted without the extra
-    shuffle of a distinct count.
-    """
-    is_first = ~F.col(item).eqNullSafe(F.get("_sorted", F.col("place") - 1))
-    return (
-        compute_once(reviews, "_sorted", F.sort_array(items))
-        .select(group, "_sorted", F.posexplode("_sorted").alias("place", item))
-        .groupBy(group, item)
-        .agg(F.count("*").alias(f"{item}_count"), F.count_if(is_first).alias("review_count"))
-    )
-
-
 def _top_lifts(
     counts: DataFrame, keys: list[str], item: str, own: str, other: str, count: int, minimum: int
 ) -> DataFrame:

@@ -13,14 +13,15 @@ from starsift.sources.scratch import checkpoint
 
 INLINE_ENTRIES = 100_000
 
+_INLINE_BYTES = 4 * 1024 * 1024
 _ENTRIES_PER_BUCKET = 4
 
 
 class WordLookup:
     """A table of unique ``word`` and ``value``, applied to arrays of words.
 
-    Up to ``inline_entries`` rows, the table becomes a constant of the query and texts are not
-    shuffled at all. A larger one is joined to the exploded words, with the same result.
+    Up to ``inline_entries`` rows and 4 MB, the table becomes a constant of the query and texts are
+    not shuffled at all. A larger one is joined to the exploded words, with the same result.
     """
 
     def __init__(self, entries: DataFrame, inline_entries: int = INLINE_ENTRIES):
@@ -52,7 +53,7 @@ class WordLookup:
     def _buckets(self) -> tuple[Column, int] | None:
         """The entries as many small maps, because Spark searches a map from end to end."""
         table = self._entries.limit(self._inline_entries + 1).toArrow()
-        if len(table) > self._inline_entries:
+        if len(table) > self._inline_entries or table.nbytes > _INLINE_BYTES:
             return None
         buckets = [{} for _ in range(len(table) // _ENTRIES_PER_BUCKET + 1)]
         for word, value in zip(table["word"].to_pylist(), table["value"].to_pylist()):
@@ -63,7 +64,8 @@ class WordLookup:
     def _joined(self, df: DataFrame, words: Column) -> DataFrame:
         # With both sides stored, the join is between plain shuffles, and adaptive execution can
         # split the partitions of the commonest words.
-        rows = checkpoint(df.withColumns({"_words": words, "_row": F.monotonically_increasing_id()}))
+        numbered = df.withColumn("_row", F.monotonically_increasing_id())
+        rows = checkpoint(numbered.withColumn("_words", words))
         values = (
             rows.select("_row", F.posexplode("_words").alias("place", "word"))
             .join(checkpoint(self._entries), "word", "left")

@@ -43,7 +43,8 @@ def spread(df: DataFrame) -> DataFrame:
         return df
     size, cores = estimated_bytes(df), df.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return df.repartition(tasks) if tasks > 1 and size < cores * _BYTES_THAT_FILL_A_CORE else df
+    is_small = size < cores * _BYTES_THAT_FILL_A_CORE
+    return df.repartition(tasks) if is_small and tasks > max(len(df.inputFiles()), 1) else df
 
 
 def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:

@@ -14,8 +14,9 @@ from starsift.functions.sentiment import (
     is_answer,
     polarity,
 )
-from starsift.functions.text import alphanumeric_runs, is_blank, tokenize
+from starsift.functions.text import alphanumeric_runs, is_blank
 from starsift.functions.themes import is_high, is_low
+from starsift.operators.cleaning import tokens_of
 from starsift.operators.lookup import INLINE_ENTRIES, WordLookup
 from starsift.operators.scaling import with_overall_row
 from starsift.schemas import require_columns
@@ -39,7 +40,8 @@ class WordCountBackend:
         self._is_positive = WordLookup(entries, inline_entries)
 
     def with_sentiment(self, reviews: DataFrame, text: str) -> DataFrame:
-        voted = self._is_positive.apply(reviews, tokenize(text), "_votes", then=F.array_compact)
+        tokens = tokens_of(reviews, text)
+        voted = self._is_positive.apply(reviews, tokens, "_votes", then=F.array_compact)
         score = (F.size(F.array_remove("_votes", False)) + 1) / (F.size("_votes") + 2)
         label = F.when(score > NO_ANSWER, POSITIVE).when(score < NO_ANSWER, NEGATIVE)
         return voted.withColumns(

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import month_start, month_text
 from starsift.functions.text import term_length
-from starsift.operators.keywords import term_occurrences
 from starsift.operators.scaling import SALT
 from starsift.operators.sentiment import filter_scored
+from starsift.operators.terms import drop_short_words, term_occurrences
 
 # 2**14 HyperLogLog registers give a standard error below 1%.
 _REGISTER_BITS = 14
@@ -27,7 +27,8 @@ def approx_distinct_reviews(feed: DataFrame) -> DataFrame:
 
 def approx_vocabulary_by_bank(cleaned: DataFrame) -> DataFrame:
     """Exact occurrences and estimated distinct terms per length, by bank and (null id) overall."""
-    terms = term_occurrences(cleaned, "bank_id").withColumn("term_length", term_length("term"))
+    terms = term_occurrences(drop_short_words(cleaned), "bank_id")
+    terms = terms.withColumn("term_length", term_length("term"))
     return _distinct_with_subtotal(terms, "term", kept="term_length", rolled_up="bank_id").select(
         "bank_id",
         "term_length",
@@ -47,7 +48,7 @@ def approx_frequent_terms(cleaned: DataFrame, one_in: int = 500) -> DataFrame:
     total = F.sum("total_count").alias("total_count")
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     sketches = (
-        term_occurrences(cleaned)
+        term_occurrences(drop_short_words(cleaned))
         .withColumn(SALT, F.spark_partition_id() % _MERGE_FAN_IN)
         .groupBy(term_length("term").alias("term_length"), SALT)
         .agg(

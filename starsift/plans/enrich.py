@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from starsift.concurrency import run_together
-from starsift.operators.cleaning import Cleaner, LexiconCleaner, clean_text
+from starsift.functions.text import tokenize
+from starsift.operators.cleaning import Cleaner, LexiconCleaner, clean_text, tokens_column
 from starsift.operators.keywords import vocabulary_size
 from starsift.operators.quality import MIN_SCORED_PERCENT, coverage_counts
 from starsift.operators.records import coerce_review_types
@@ -43,10 +44,11 @@ class Enricher:
         """Type the reviews, and add sentiment, clean ``words`` and ``identified_themes``."""
         return (
             coerce_review_types(reviews)
+            .withColumn(tokens_column("review"), tokenize("review"))
             .transform(score_sentiment, self.backend)
             .transform(clean_text, self.cleaner)
             .transform(assign_themes, self.matcher)
-            .drop("clean_review")
+            .drop("clean_review", tokens_column("review"))
         )
 
 

@@ -34,9 +34,9 @@ def backfill_review_history(
         first, last = (F.lit(f"{name}-01").cast("date") for name in (min(months), max(months)))
         span = (day.cast("timestamp_ntz") for day in (first, F.add_months(last, 1)))
         feed = feed.where(F.col("posted_at").between(*span) & month.isin(*months))
-    history = dedup_reviews(drop_incomplete(tag_reviews(feed, apps))).select(
-        *REVIEW_IDENTITY, "review_id", F.col("posted_at").cast("date").alias("review_date"), "copies"
-    )
+    clean = dedup_reviews(drop_incomplete(tag_reviews(feed, apps)))
+    day = F.col("posted_at").cast("date").alias("review_date")
+    history = clean.select(*REVIEW_IDENTITY, "review_id", day, "copies")
 
     def write_months(rows: DataFrame, path: str) -> DataFrame:
         # Rebalancing gives each month few files, yet splits a busy month over many tasks.
@@ -64,5 +64,5 @@ def merge_feed_fetches(batches: Mapping[str, DataFrame], states: StoredTable) ->
         if states.has(name):
             log.info("batch %s is merged already", name)
         else:
-            states.upsert(changed_states(fetches, states.read()), label=name)
+            states.upsert(changed_states(fetches, states.read_matching(fetches)), label=name)
     return states.read()

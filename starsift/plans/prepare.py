@@ -56,15 +56,16 @@ def prepare_reviews(
     """Select, tag, de-duplicate and clean the feed, and overwrite the CSV at ``output``."""
     distinct = checkpoint(distinct_reviews(feed, apps, selection))
     clean = steps.normalize_date(steps.drop_incomplete(distinct))
+    cells = F.count("*") * len(MEASURED_CELLS)
     figures = distinct.agg(
         F.count("*").alias("distinct_rows"),
         F.count_if(steps.is_complete()).alias("clean_rows"),
-        percentage(F.sum(null_cells()), F.count("*") * len(MEASURED_CELLS)).alias("missing_percent"),
+        percentage(F.sum(null_cells()), cells).alias("missing_percent"),
     )
     counted, _ = run_together(
         feed.sparkSession, figures.first, lambda: write_clean_csv(clean, output)
     )
     result = Prepared(clean.select("review_id", *column_names(CLEAN_HEADER)), **counted.asDict())
     log.info("%d rows after de-duplication, %d complete", result.distinct_rows, result.clean_rows)
-    log.info("missing cells: %s%% (target: below %s%%)", result.missing_percent, MAX_MISSING_PERCENT)
+    log.info("null cells: %s%% (target: below %s%%)", result.missing_percent, MAX_MISSING_PERCENT)
     return result

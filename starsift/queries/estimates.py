@@ -32,8 +32,9 @@ def approx_sentiment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_reviews_per_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 400 stored reviews per bank, to check labels and themes by hand."""
-    reviews = read_table(spark, data_dir, "reviews").drop("review_date", "sentiment_score", "source")
-    return sampling.sample_reviews_per_bank(reviews)
+    reviews = read_table(spark, data_dir, "reviews")
+    sample = sampling.sample_reviews_per_bank(reviews)
+    return sample.drop("review_date", "sentiment_score", "source")
 
 
 def bootstrap_bank_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ def check_export_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHECK_EXPORT_LAYOUTS_SQL = r"""
     SELECT file_id, file_name,
-           list_filter(['bank', 'app_name', 'bank_name'], lambda n: n IN header)[1] AS entity_column,
+           list_filter(['bank', 'app_name', 'bank_name'], lambda n: n IN header)[1]
+               AS entity_column,
            list_filter(['review', 'bank', 'rating', 'date', 'sentiment_label', 'sentiment_score',
                         'identified_theme(s)'], lambda n: n IN header) AS output_columns,
            list_has_all(header, ['review', 'bank', 'rating']) AS can_enrich,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.operators import keywords, word_graphs
+from starsift.operators import keywords, terms, word_graphs
 from starsift.operators.cleaning import LexiconCleaner, clean_text
 from starsift.operators.themes import KeywordMatcher
 from starsift.plans.vocabulary import StoredVocabulary
@@ -21,7 +21,7 @@ from starsift.sources.tables import read_table
 
 def extract_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collected review's terms: its words, then its pairs, then its triples."""
-    return keywords.extract_ngrams(cleaned_collected(spark, data_dir)).select("review_id", "terms")
+    return terms.extract_ngrams(cleaned_collected(spark, data_dir)).select("review_id", "terms")
 
 
 EXTRACT_NGRAMS_SQL = f"""

@@ -79,7 +79,8 @@ def text_steps(table: str, text: str, lexicon: str = "lexicon") -> str:
                   WINDOW w AS (PARTITION BY review_id ORDER BY place)))
         WHERE term IS NOT NULL),
     vocabulary AS (
-        SELECT *, ln((1 + (SELECT count(DISTINCT review_id) FROM words)) / (1 + doc_freq)) + 1 AS idf
+        SELECT *,
+               ln((1 + (SELECT count(DISTINCT review_id) FROM words)) / (1 + doc_freq)) + 1 AS idf
         FROM (SELECT term, term_length, count(DISTINCT review_id) AS doc_freq
               FROM terms GROUP BY ALL HAVING doc_freq >= 5)),
     scored AS (
@@ -94,7 +95,9 @@ def text_steps(table: str, text: str, lexicon: str = "lexicon") -> str:
                   FROM tokens GROUP BY review_id) v USING (review_id)))"""
 
 
-def theme_steps(rules: str = "theme_rules", matches: str = "contains(clean_review, keyword)") -> str:
+def theme_steps(
+    rules: str = "theme_rules", matches: str = "contains(clean_review, keyword)"
+) -> str:
     """``keywords``, their ``hits`` in ``cleaned``, and ``tagged``, with a row per review."""
     return f"""
     keywords AS (
@@ -113,7 +116,8 @@ COLLECTED_TEXT_STEPS = text_steps("collected_reviews", "review")
 STORED_TEXT_STEPS = text_steps("reviews", "review_text")
 
 COERCED_RATING = f"coalesce({truncated_int('rating')}, 0)"
-THEME_TYPE = "CASE WHEN rating >= 4 THEN 'Driver' WHEN rating <= 2 THEN 'Pain Point' ELSE 'Neutral' END"
+THEME_TYPE = """
+    CASE WHEN rating >= 4 THEN 'Driver' WHEN rating <= 2 THEN 'Pain Point' ELSE 'Neutral' END"""
 IN_LOCALE = "lang = 'en' AND country = 'et'"
 IS_COMPLETE = "review IS NOT NULL AND rating IS NOT NULL AND posted_at IS NOT NULL"
 

@@ -167,6 +167,7 @@ def theme_example_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return theme_analysis.theme_example_reviews(read_table(spark, data_dir, "reviews"))
 
 
+_QUOTE_GROUP = "bank_id, theme, theme_type"
 _STRONGEST_FIRST = "if(rating >= 4, -sentiment_score, sentiment_score), review_id"
 
 THEME_EXAMPLE_REVIEWS_SQL = f"""
@@ -174,6 +175,6 @@ THEME_EXAMPLE_REVIEWS_SQL = f"""
     candidates AS (
         SELECT * FROM review_themes
         WHERE rating != 3 AND sentiment_score != 0.5 AND NOT {is_blank("review_text")}),
-    texts AS {top("candidates", "bank_id, theme, theme_type, review_text", _STRONGEST_FIRST, 1, "n")}
+    texts AS {top("candidates", _QUOTE_GROUP + ", review_text", _STRONGEST_FIRST, 1, "n")}
     SELECT bank_id, theme, theme_type, example_rank, review_id, review_text, sentiment_score
-    FROM {top("texts", "bank_id, theme, theme_type", _STRONGEST_FIRST, 3, "example_rank")}"""
+    FROM {top("texts", _QUOTE_GROUP, _STRONGEST_FIRST, 3, "example_rank")}"""

@@ -3,7 +3,7 @@
 Jobs that change stored rows work on a copy of the folder's ``banks`` and ``reviews``.
 """
 
-import uuid
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +21,7 @@ from starsift.queries.sql_parts import (
     theme_steps,
 )
 from starsift.schemas import REVIEWS
-from starsift.sources.database import URL_SETTING, Database
+from starsift.sources.database import URL_SETTING, Database, embedded_database
 from starsift.sources.scratch import runs_on_one_machine, scratch_path
 from starsift.sources.stored_table import StoredTable
 from starsift.sources.tables import read_records, read_table, read_tables
@@ -166,14 +166,12 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_reviews(staged, _warehouse_copy(spark, data_dir), abbreviations).outcomes
 
 
-LOAD_WAREHOUSE_SQL = rf"""
+# The result of load_warehouse but for the new keys, which may be any unused ones.
+LOAD_OUTCOMES_SQL = rf"""
     WITH {OFFERED}
-    SELECT row_id, status, CASE WHEN status = 'loaded' THEN COLUMNS(* EXCLUDE (row_id, status)) END
-           AS "\0"
-    FROM (SELECT row_id, if(valid, 'loaded', if(bank_id IS NULL, 'unmatched', 'rejected')) AS status,
-                 (SELECT greatest(max(review_id), 0) FROM reviews)
-                     + row_number() OVER (ORDER BY row_id) AS review_id, {_FACT_VALUES}
-          FROM offered)"""
+    SELECT row_id, if(valid, 'loaded', if(bank_id IS NULL, 'unmatched', 'rejected')) AS status,
+           CASE WHEN valid THEN COLUMNS(* EXCLUDE (row_id, valid)) END AS "\0"
+    FROM (SELECT row_id, valid, {_FACT_VALUES} FROM offered)"""
 
 
 def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,10 +227,10 @@ def publish_warehouse_database(spark: SparkSession, data_dir: str) -> DataFrame:
     The session names the database in ``spark.starsift.jdbc.url`` (and ``.user``, ``.password``). A
     local session may leave that out and gets an embedded Derby database inside its own process.
     """
-    database = _session_database(spark)
     banks, reviews = read_tables(spark, data_dir, "banks", "reviews")
-    publish.publish_warehouse(banks, reviews, database)
-    return publish.fetch_report_rows(database, scratch_path(spark, "report-rows"))
+    with _session_database(spark) as database:
+        publish.publish_warehouse(banks, reviews, database)
+        return publish.fetch_report_rows(database, scratch_path(spark, "report-rows"))
 
 
 PUBLISH_WAREHOUSE_DATABASE_SQL = """
@@ -256,7 +254,7 @@ def _reviews_copy(spark: SparkSession, data_dir: str) -> StoredTable:
     return reviews
 
 
-def _session_database(spark: SparkSession) -> Database:
+def _session_database(spark: SparkSession) -> AbstractContextManager[Database]:
     if spark.conf.get(URL_SETTING, None) or not runs_on_one_machine(spark):
-        return Database.from_session(spark)
-    return Database(spark, f"jdbc:derby:memory:starsift_{uuid.uuid4().hex};create=true")
+        return nullcontext(Database.from_session(spark))
+    return embedded_database(spark)

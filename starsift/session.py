@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs."""
 
+import sys
 from collections.abc import Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -26,3 +28,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Have tasks carry a module's functions, so that executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

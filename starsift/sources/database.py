@@ -3,9 +3,12 @@
 PostgreSQL and Apache Derby are supported: both can replace tables inside a transaction.
 """
 
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.sources.scratch import materialize
@@ -123,3 +126,18 @@ class Database:
         )
         dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         return dialect.createConnectionFactory(options).apply(-1)
+
+
+@contextmanager
+def embedded_database(spark: SparkSession, connections: int = 8) -> Iterator[Database]:
+    """An empty Derby database in this JVM's memory, for trials. Only a local session can use it."""
+    settings = spark._jvm.System.getProperties()
+    # Errors arrive as exceptions, so Derby need not start a log file in the working folder.
+    settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:starsift_{uuid.uuid4().hex}"
+    try:
+        yield Database(spark, f"{url};create=true", connections=connections)
+    finally:
+        # Derby reports even a successful drop by raising.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")

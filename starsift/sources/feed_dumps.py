@@ -51,7 +51,8 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     fields = {name: value(f"$[0].{name}", "string") for name in FEED_RECORD}
     fields["review_id"], fields["score"] = integer("review_id"), integer("score")
     fields["posted_at"] = strict_timestamp(value("$[0].at", "string"))
-    is_one_object = F.col("raw_line").rlike(r"\A\s*\{") & value("$[1]", "bigint").eqNullSafe(end_mark)
+    is_one_value = value("$[1]", "bigint").eqNullSafe(end_mark)
+    is_one_object = is_one_value & F.col("raw_line").rlike(r"\A\s*\{")
     has_wrong_type = (
         is_unreadable("review_id", "review_id")
         | is_unreadable("score", "score")

@@ -11,16 +11,20 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._to_path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._files.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # The listing leaves the JVM as one string; entry by entry would take three calls each.
+        paths = self._hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
     def create_marker(self, name: str) -> None:
         """Create an empty file, which appears whole or not at all."""
-        self._files.create(self._to_path(self._path, name), False).close()
+        self._files.create(self._hadoop.fs.Path(self._path, name), False).close()

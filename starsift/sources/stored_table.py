@@ -61,6 +61,7 @@ class StoredTable:
         self.path = path
         self.schema = schema
         self.keys = list(keys)
+        self._markers = Folder(spark, f"{path}/commits")
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written yet."""
@@ -78,6 +79,13 @@ class StoredTable:
             changes = changes.where("_age = 1")
         return changes.where(f"{DELETED} IS NOT TRUE").select(*self.schema).unionByName(untouched)
 
+    def read_matching(self, batch: DataFrame) -> DataFrame:
+        """The current rows with the keys that occur in ``batch``.
+
+        Spark applies a small batch's keys as it scans, so the rest of the table is not shuffled.
+        """
+        return self.read().join(batch.select(*self.keys).distinct(), self.keys, "left_semi")
+
     def history(self) -> list[Commit]:
         """The writes since the table was last replaced, oldest first."""
         return _since_last([Commit.from_marker(name) for name in self._markers.names()], "replace")
@@ -122,15 +130,11 @@ class StoredTable:
         names = Folder(self.spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in names if name not in live]
 
-    @property
-    def _markers(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/commits")
-
     def _write(self, kind: str, rows: DataFrame, label: str) -> DataFrame:
         history = self.history()
-        earlier = [commit for commit in history if label and commit.label == label]
-        if earlier:
-            return self.written_by(earlier)
+        if label and any(commit.label == label for commit in history):
+            live = _since_last(history, "compact")
+            return self.written_by([commit for commit in live if commit.label == label])
         version = history[-1].version + 1 if history else 1
         commit = Commit(version, kind, uuid.uuid4().hex[:12], label)
         schema = self.schema

@@ -108,6 +108,7 @@ class ComplaintBursts:
         in_order = Window.partitionBy("app_id").orderBy("first_posted_at", "is_new")
         reach = F.max("last_posted_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         breaks = seconds_between(reach, F.col("first_posted_at")) > self._gap_seconds
+        stored_key = F.when(~F.col("is_new"), F.col("first_posted_at"))
         runs = (
             pieces.withColumn("breaks", breaks)
             .withColumn("run_no", F.count_if("breaks").over(in_order))
@@ -117,7 +118,7 @@ class ComplaintBursts:
                 F.max("last_posted_at").alias("last_posted_at"),
                 F.sum("complaint_count").alias("complaint_count"),
                 F.max("is_new").alias("grew"),
-                F.collect_list(F.when(~F.col("is_new"), F.col("first_posted_at"))).alias("old_keys"),
+                F.collect_list(stored_key).alias("old_keys"),
             )
             .where("grew")
         )

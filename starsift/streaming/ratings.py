@@ -35,6 +35,7 @@ DAILY_RATINGS = {
     "late_count": "bigint",
     "rating_sum": "bigint",
 }
+LATE_ROWS = {**REVIEW_FEED, "bank": "string"}
 THEME_RANKING = {
     "bank_name": "string",
     "theme_type": "string",
@@ -60,15 +61,16 @@ class CurrentRatings:
 
     def _update(self, fetches: DataFrame, label: str) -> None:
         state = F.struct("fetched_at", "app_id", "score")
+        stored = self.scores.read_matching(fetches).select("review_id", state.alias("old"))
         changes = checkpoint(
             fetches.groupBy("review_id")
             .agg(F.max(state).alias("new"))
-            .join(self.scores.read().select("review_id", state.alias("old")), "review_id", "left")
+            .join(stored, "review_id", "left")
             .where("old IS NULL OR new.fetched_at > old.fetched_at")
         )
         sign, score = F.col("sign"), F.col("state.score")
         differences = (
-            changes.selectExpr("inline(array(struct(new, 1), struct(old AS new, -1))) (state, sign)")
+            changes.selectExpr("stack(2, new, 1, old, -1) AS (state, sign)")
             .where("state IS NOT NULL")
             .groupBy("state.app_id")
             .agg(
@@ -97,7 +99,7 @@ class DailyRatings:
     def __init__(self, spark: SparkSession, folder: str, grace_hours: int = 168):
         keys = ["bank", "review_date"]
         self.figures = StoredTable(spark, f"{folder}/daily_ratings", DAILY_RATINGS, keys)
-        self.late_rows = StoredTable(spark, f"{folder}/late_rows", {**REVIEW_FEED, "bank": "string"})
+        self.late_rows = StoredTable(spark, f"{folder}/late_rows", LATE_ROWS)
         self._grace_seconds = grace_hours * 3600
 
     def start(self, feed: DataFrame, apps: DataFrame, schedule: Schedule) -> list[StreamingQuery]:
@@ -116,7 +118,8 @@ class DailyRatings:
 
     def _update(self, news: DataFrame, label: str) -> None:
         on_time = F.col("on_time")
-        differences = news.groupBy("bank", F.col("posted_at").cast("date").alias("review_date")).agg(
+        day = F.col("posted_at").cast("date").alias("review_date")
+        differences = news.groupBy("bank", day).agg(
             F.count_if(on_time).alias("review_count"),
             F.sum(F.when(on_time, F.col("score")).otherwise(0)).alias("rating_sum"),
             F.sum(F.when(on_time, -1).otherwise(1)).alias("late_count"),

@@ -25,8 +25,9 @@ WORDS = [
     f"cafe{ACCENT}",
 ]
 ODD_TEXTS = [
-    *[None, "", " ", NO_BREAK + WIDE_SPACE, "\t\n", "N/A", "nan", "👍", "good", " good ", '"', '""'],
-    *["a,b", "line\nbreak", "line\r\nbreak", "lone\rreturn", "slash\\", '\\"', "#hash", "nul\0byte"],
+    *[None, "", " ", NO_BREAK + WIDE_SPACE, "\t\n", "N/A", "nan", "👍", "good", " good "],
+    *['"', '""', '\\"', "slash\\", "#hash", "nul\0byte"],
+    *["a,b", "line\nbreak", "line\r\nbreak", "lone\rreturn"],
     "good " * 512 + "bad " * 600,
 ]
 THEMES = [
@@ -45,12 +46,13 @@ SCORES = [
 ]
 DATES = [
     *["2024-01-05", "2024-1-5", " 2024-01-05 ", f"{NO_BREAK}2024-02-29\t10", "2023-02-29", None],
-    *["2024-01-05 10:00:00", "2024-01-05T10:00:00", "2024-01-05 24:00:00", "2024", "05/01/2024", ""],
+    *["2024-01-05 10:00:00", "2024-01-05T10:00:00", "2024-01-05 24:00:00", "2024", "05/01/2024"],
+    "",
 ]
 BANK_NAMES = [
     *["ALP"] * 12,
-    *[" ALP ", "alp", "BET", "Beta Bank", f"{NO_BREAK}Shared App", "Gamma", "Bta Bnk", "Gama", "AL"],
-    *["Alpha Bnak", "DEL", "Nobody at all", None, "", " "],
+    *[" ALP ", "alp", "BET", "Beta Bank", f"{NO_BREAK}Shared App", "Gamma", "Bta Bnk", "Gama"],
+    *["AL", "Alpha Bnak", "DEL", "Nobody at all", None, "", " "],
 ]
 LABELS = [*["POSITIVE", "NEGATIVE"] * 4, "UNCERTAIN", "FAILED", None, "nan", "positive"]
 APP_IDS = ["alpha.main", "alpha.main", "alpha.lite", "beta", "lost", "untracked"]

@@ -16,7 +16,7 @@ from tests.helpers import Stopped
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
@@ -25,8 +25,6 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    database_log = tmp_path_factory.mktemp("database") / "derby.log"
-    session._jvm.System.setProperty("derby.stream.error.file", str(database_log))
     return session
 
 

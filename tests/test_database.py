@@ -1,20 +1,19 @@
 """Publishing, against an embedded database that lives inside the test's own process."""
 
-import uuid
-
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starsift.plans.publish import publish_warehouse
-from starsift.sources.database import Database
+from starsift.sources.database import Database, embedded_database
 from tests.helpers import rows
 
 
 @pytest.fixture
-def database(spark) -> Database:
-    return Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", connections=3)
+def database(spark):
+    with embedded_database(spark, connections=3) as empty:
+        yield empty
 
 
 def table_names(database: Database) -> list[str]:

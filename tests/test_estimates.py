@@ -103,7 +103,9 @@ def test_bootstrap_intervals_match_the_standard_error(spark, any_dir):
         assert best_share <= 0.02 or mean + 3 * error >= surely_reached
 
 
-@pytest.mark.parametrize("draw", [sampling.sample_reviews_per_bank, sampling.bootstrap_bank_ratings])
+@pytest.mark.parametrize(
+    "draw", [sampling.sample_reviews_per_bank, sampling.bootstrap_bank_ratings]
+)
 def test_draws_depend_on_the_seed_and_not_on_the_row_order(spark, data_dir, draw):
     reviews = read_table(spark, data_dir, "reviews")
     first = rows(draw(reviews, seed=1))

@@ -120,7 +120,8 @@ def test_odd_texts_survive_in_the_csv_and_come_back(spark, tmp_path):
         assert header == ["review", "rating", "date", "bank", "source"]
         written |= {int(record[1]): record[0] for record in records}
     assert written == {number: text or "" for number, text in enumerate(ODD_TEXTS)}
-    expected = [(t or None, str(n), "2024-01-05", " A ", t or None) for n, t in enumerate(ODD_TEXTS)]
+    kept = [text or None for text in ODD_TEXTS]
+    expected = [(text, str(n), "2024-01-05", " A ", text) for n, text in enumerate(kept)]
     assert_same_rows(rows(csv_files.read_reviews_csv(spark, str(path))), expected)
 
 

@@ -84,6 +84,16 @@ def test_merging_a_roster_again_changes_nothing(awkward, warehouse):
     assert rows(warehouse.refused_banks.read(), "entry_no") == [(1,), (2,), (7,)]
 
 
+def test_loaded_records_get_unique_keys_above_the_stored_ones(spark, any_dir):
+    outcomes = warehouse_queries.load_warehouse(spark, any_dir)
+    unkeyed = outcomes.drop("review_id").toArrow()
+    assert_matches_sql(unkeyed, warehouse_queries.LOAD_OUTCOMES_SQL, any_dir)
+    assert outcomes.where("(status = 'loaded') = (review_id IS NULL)").isEmpty()
+    keys = column(outcomes.where("status = 'loaded'"), "review_id")
+    assert len(set(keys)) == len(keys)
+    assert keys[0] > sql_rows("SELECT max(review_id) FROM reviews", any_dir)[0][0]
+
+
 def test_a_stopped_load_leaves_no_rows_and_is_finished_once(awkward, warehouse, stop_before_commit):
     arguments = awkward.staged_reviews, warehouse, awkward.abbreviations, "monday"
     before = rows(awkward.reviews)
@@ -97,7 +107,7 @@ def test_a_stopped_load_leaves_no_rows_and_is_finished_once(awkward, warehouse,
     loaded = rows(done.outcomes.where("status = 'loaded'"), *REVIEWS)
     assert rows(warehouse.reviews.read()) == before + loaded
     assert done.inserted_rows == len(loaded)
-    quarantined = warehouse.quarantine.read().where("size(reasons) > 0").count()
+    quarantined = warehouse.quarantined().where("size(reasons) > 0").count()
     assert done.offered_rows == len(loaded) + quarantined == awkward.staged_reviews.count()
 
 
@@ -148,7 +158,7 @@ def test_merging_records_survives_a_stop_and_a_repeat(awkward, warehouse, stop_b
         load.upsert_reviews(*arguments, "fixes")
     assert rows(warehouse.reviews.read()) == rows(awkward.reviews)
     merged = rows(load.upsert_reviews(*arguments, "fixes"), *REVIEWS)
-    keyless = warehouse.quarantine.read().where("array_contains(reasons, 'key_null')")
+    keyless = warehouse.quarantined().where("array_contains(reasons, 'key_null')")
     assert keyless.count() == awkward.staged_reviews.where("review_id IS NULL").count()
     again = load.upsert_reviews(*arguments)
     assert rows(again, *REVIEWS) == merged
@@ -201,7 +211,7 @@ def test_a_restarted_run_skips_finished_stages_and_loads_nothing_twice(
     result = replace(run, apps=None, enricher=None).run()
     assert_matches_sql(result.toArrow(), RUN_ALL_STAGES_SQL, awkward_dir)
     counts = {stage: tuple(counts) for stage, *counts in rows(run.stage_log.read())}
-    clean, unknown_bank = counts["prepare"][1], run.warehouse.quarantine.read().count()
+    clean, unknown_bank = counts["prepare"][1], run.warehouse.quarantined().count()
     assert unknown_bank > 0
     assert counts == {
         "prepare": (awkward.review_feed.count(), clean),
@@ -236,7 +246,7 @@ def test_fetches_merge_alike_in_any_order_twice_and_after_a_stop(
     assert_matches_sql(merged.toArrow(), feed.MERGE_FEED_FETCHES_SQL, awkward_dir)
 
 
-def test_no_load_enters_the_summary_twice(spark, awkward, awkward_dir, tmp_path, stop_before_commit):
+def test_the_summary_counts_a_load_once(spark, awkward, awkward_dir, tmp_path, stop_before_commit):
     loads = dict(zip("abcd", split_by_range(awkward.reviews, "review_id", 4)))
     summary = totals.monthly_summary_table(spark, f"{tmp_path}/summary")
     stop_before_commit("summary", after=2)

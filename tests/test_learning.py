@@ -8,9 +8,11 @@ from statistics import mean
 import numpy as np
 import pytest
 
-from starsift.models import discovery, text_classifier, theme_classifier
+from starsift.models import text_classifier, theme_classifier
+from starsift.models.clusters import cluster_reviews, describe_clusters
 from starsift.models.synonyms import learn_keyword_synonyms
 from starsift.models.theme_effects import theme_rating_regression
+from starsift.models.topics import discover_topics
 from starsift.operators.sentiment import score_sentiment
 from starsift.operators.themes import rules_table
 from starsift.queries import learning
@@ -144,11 +146,11 @@ def test_planted_subjects_are_found_with_exact_and_with_hashed_words(spark, max_
     planted = [(n, n % 2, draw.choices(SUBJECTS[n % 2], k=12)) for n in range(200)]
     odd = [(200, 0, []), (201, 1, ["once"])]
     cleaned = table(spark, "review_id bigint, bank_id bigint, words array<string>", planted + odd)
-    topics = discovery.discover_topics(cleaned, topics=2, words=4, max_dimensions=max_dimensions)
+    topics = discover_topics(cleaned, topics=2, words=4, max_dimensions=max_dimensions)
     main = rows(topics.where("topic_share > 0.7"), "bank_id", "leading_words", "review_count")
-    assert [(sorted(words), size) for _, words, size in main] == [(sorted(s), 100) for s in SUBJECTS]
-    clustered = discovery.cluster_reviews(cleaned, clusters=2, max_dimensions=max_dimensions)
-    described = rows(discovery.describe_clusters(clustered, words=4), "leading_words")
+    assert [(set(words), size) for _, words, size in main] == [(set(s), 100) for s in SUBJECTS]
+    clustered = cluster_reviews(cleaned, clusters=2, max_dimensions=max_dimensions)
+    described = rows(describe_clusters(clustered, words=4), "leading_words")
     assert sorted(sorted(words) for (words,) in described) == sorted(map(sorted, SUBJECTS))
 
 

@@ -96,7 +96,8 @@ def test_the_built_in_lexicon_enriches_plain_english(spark):
     reviews = texts(spark, "It stopped working, crashes daily", "Doesn't lag. Loved it, great!")
     enricher = Enricher.from_lexicon(english_lexicon(spark))
     enriched = enricher.enrich(reviews.selectExpr("*", "'ALP' AS bank", "'5' AS rating"))
-    assert column(enriched, "words") == [["stop", "work", "crash", "daily"], ["lag", "love", "great"]]
+    cleaned = [" ".join(words) for words in column(enriched, "words")]
+    assert cleaned == ["stop work crash daily", "lag love great"]
     assert column(enriched, "sentiment_label") == ["NEGATIVE", "POSITIVE"]
     assert column(enriched, "identified_themes") == ["Reliability & Bugs", "General/Other"]
 

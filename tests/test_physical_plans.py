@@ -18,6 +18,7 @@ def test_enrichment_neither_shuffles_nor_leaves_the_jvm(awkward):
     enricher = Enricher.from_lexicon(awkward.lexicon, awkward.theme_rules)
     plan = physical_plan(enricher.enrich(awkward.collected_reviews))
     assert not re.search("Exchange|Python|Pandas", plan)
+    assert plan.count("lower(") == 1
 
 
 @pytest.mark.parametrize(

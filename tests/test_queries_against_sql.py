@@ -15,7 +15,8 @@ UNSTATED = [name for name in QUERIES if name not in STATED]
 @pytest.fixture(scope="module")
 def results(spark, request):
     """The selected cases' results. Small queries mostly wait, so several run at once."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
 
     def run(name: str, folder: str):
         return QUERIES[name](spark, folder).toArrow()

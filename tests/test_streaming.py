@@ -66,7 +66,8 @@ def assert_each_review_once(clean, data_dir: str) -> None:
     groups = sql_rows(
         f"""WITH {sql_parts.TAGGED_FEED}
             SELECT bank, review, rating, posted_at, posted_at::DATE::TEXT, source, list(review_id)
-            FROM tagged_feed WHERE {sql_parts.IN_LOCALE} AND {sql_parts.IS_COMPLETE} GROUP BY ALL""",
+            FROM tagged_feed WHERE {sql_parts.IN_LOCALE} AND {sql_parts.IS_COMPLETE}
+            GROUP BY ALL""",
         data_dir,
     )
     ids_of = {group[:-1]: group[-1] for group in groups}
