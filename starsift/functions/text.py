@@ -64,5 +64,11 @@ def contains_phrase(text: Column, phrase: Column) -> Column:
     return F.concat(space, text, space).contains(F.concat(space, phrase, space))
 
 
+def fingerprint(text: Column) -> Column:
+    """At most 32 bytes that stand in for a text where only equality matters; null for null."""
+    digest = F.unhex(F.sha2(text, 256))
+    return F.when(F.octet_length(text) < 32, text.cast("binary")).otherwise(digest)
+
+
 def _lowered(text: Column | str) -> Column:
     return F.lower(F.coalesce(text, F.lit("")))

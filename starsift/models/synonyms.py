@@ -5,10 +5,10 @@ A word is described by the words around it, weighted by positive pointwise mutua
 a table, and the same reviews always give the same answer.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.text import contains_phrase, ngrams, term_length
+from starsift.functions.text import contains_phrase, term_length
 from starsift.operators.scaling import broadcast_if_small, top_rows, with_group_totals
 from starsift.operators.terms import MAX_TERM_LENGTH
 from starsift.operators.themes import rule_keywords
@@ -67,18 +67,21 @@ def learn_keyword_synonyms(
 
 def _context_vectors(cleaned: DataFrame, phrases: DataFrame) -> DataFrame:
     """``word``, its ``uses``, a ``context`` and that context's ``weight`` in a unit vector."""
-    places = F.concat(*(_starts(length) for length in range(1, MAX_TERM_LENGTH + 1)))
-    uses = (
-        cleaned.select("words", F.inline(places))
-        .join(phrases.withColumn("is_keyword", F.lit(True)), "word", "left")
-        .where("first = last OR is_keyword")
-    )
     steps = range(1, _REACH + 1)
     before = (F.concat(F.get("words", F.col("first") - n), F.lit(" _" * n)) for n in steps)
     after = (F.concat(F.lit("_ " * n), F.get("words", F.col("last") + n)) for n in steps)
     # The empty context is seen once per use, which counts the uses in the same pass.
+    contexts = F.array(F.lit(""), *before, *after)
     counts = materialize(
-        uses.select("word", F.explode(F.array(F.lit(""), *before, *after)).alias("context"))
+        cleaned.select("words", F.posexplode("words").alias("first", "word"))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(MAX_TERM_LENGTH))))
+        .withColumn("last", F.col("first") + F.col("length") - 1)
+        .where("last < size(words)")
+        .withColumn("word", F.array_join(F.slice("words", F.col("first") + 1, "length"), " "))
+        .select("word", "length", contexts.alias("contexts"))
+        .join(phrases.withColumn("is_keyword", F.lit(True)), "word", "left")
+        .where("length = 1 OR is_keyword")
+        .select("word", F.explode_outer("contexts").alias("context"))
         .where("context IS NOT NULL")
         .groupBy("word", "context")
         .count(),
@@ -94,13 +97,3 @@ def _context_vectors(cleaned: DataFrame, phrases: DataFrame) -> DataFrame:
     weights = materialize(weights.where("raw > 0"), "context-weights")
     weights = with_group_totals(weights, ["word"], "context", squares=(F.sum, F.pow("raw", 2)))
     return weights.selectExpr("word", "uses", "context", "raw / sqrt(squares) AS weight")
-
-
-def _starts(length: int) -> Column:
-    """Every run of ``length`` words, with the places of its ``first`` and ``last`` word."""
-    return F.transform(
-        ngrams(F.col("words"), length),
-        lambda run, at: F.struct(
-            run.alias("word"), at.alias("first"), (at + length - 1).alias("last")
-        ),
-    )

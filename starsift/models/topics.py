@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starsift.models.bags_of_words import MAX_DIMENSIONS, frequent_word_bags, leading_words
 from starsift.operators.keywords import MIN_DOC_FREQ
+from starsift.schemas import ddl
 from starsift.session import ship_with_tasks
 from starsift.sources.scratch import materialize
 
@@ -56,14 +57,16 @@ def discover_topics(
         F.count("*").alias("review_count"), F.avg("weight").alias("topic_share")
     )
     damping = F.greatest(F.size("words") / _WORDS_OF_EVIDENCE, F.lit(1))
-    uses = weights.withColumns({"weight": F.col("weight") / damping, "word": F.explode("words")})
-    described = per_bank.join(leading_words(uses, "topic_id", words), "topic_id")
+    leaning = weights.where(F.col("weight") >= 1 / topics)
+    uses = leaning.withColumns({"weight": F.col("weight") / damping, "word": F.explode("words")})
+    described = per_bank.join(leading_words(uses, "topic_id", words), "topic_id", "left")
     return described.select("bank_id", "topic_id", "leading_words", "review_count", "topic_share")
 
 
 def _recount(reviews: DataFrame, word_counts: np.ndarray) -> np.ndarray:
     """One pass: each topic's word counts, with every review counted by its share in the topic."""
     model = _broadcast_model(reviews, word_counts)
+    topics = [f"topic_{number}" for number in range(word_counts.shape[1])]
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(model.value.shape)
@@ -71,16 +74,15 @@ def _recount(reviews: DataFrame, word_counts: np.ndarray) -> np.ndarray:
             review, word, weight = _uses(batch["indices"], batch["values"])
             shares = _topic_shares(model.value, review, word, weight)
             totals += _sum_by(word, shares[review] * weight[:, None], len(totals))
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "count": totals.flat[cells]})
+        seen = np.flatnonzero(totals.any(axis=1))
+        yield pa.record_batch({"word": seen, **dict(zip(topics, totals[seen].T))})
 
-    partial_counts = reviews.select("indices", "values").mapInArrow(
-        count_words, "cell bigint, count double"
-    )
-    cells = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    schema = ddl({"word": "bigint", **dict.fromkeys(topics, "double")})
+    partial_counts = reviews.select("indices", "values").mapInArrow(count_words, schema)
+    sums = partial_counts.groupBy("word").sum(*topics).toArrow()
     model.destroy()
     recounted = np.zeros(word_counts.shape)
-    recounted.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
+    recounted[sums["word"].to_numpy()] = np.column_stack(sums.columns[1:])
     return recounted
 
 

@@ -34,8 +34,8 @@ class LexiconCleaner:
         if keep_words is not None:
             lexicon = lexicon.join(keep_words, "word", "left_anti")
         replacement = F.when(F.col("is_stop"), _STOP_MARK).otherwise(F.col("lemma"))
-        entries = lexicon.select("word", replacement.alias("value")).where("value != word")
-        self._replacements = WordLookup(entries, inline_entries)
+        entries = lexicon.select("word", replacement.alias("value"))
+        self._replacements = WordLookup(entries.where("value NOT IN (word, '')"), inline_entries)
 
     def with_words(self, reviews: DataFrame, text: str) -> DataFrame:
         return self._replacements.apply(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import seconds_between
 from starsift.functions.numbers import percentage
 from starsift.functions.sentiment import is_labelled
+from starsift.functions.text import fingerprint
 from starsift.operators.feed import (
     COUNTRY,
     CRITICAL_COLUMNS,
@@ -33,6 +34,11 @@ def null_cells() -> Column:
     return sum(F.col(name).isNull().cast("int") for name in MEASURED_CELLS)
 
 
+def without_texts(feed: DataFrame) -> DataFrame:
+    """The feed with fingerprints for texts, so that copies can be counted in a smaller shuffle."""
+    return feed.withColumn("content", fingerprint(F.col("content")))
+
+
 def missing_rate(reviews: DataFrame, max_percent: float = MAX_MISSING_PERCENT) -> DataFrame:
     """Null cells as a percentage of all cells, per bank and (with a null bank) overall."""
     counts = reviews.groupBy("bank").agg(
@@ -77,7 +83,7 @@ def row_audit(
     wanted = F.coalesce(in_locale(language, country), F.lit(False))
     # Rows of other locales are only counted, so they collapse into one group per bank.
     groups = (
-        tag_reviews(feed, apps)
+        tag_reviews(without_texts(feed), apps)
         .groupBy(
             "bank",
             wanted.alias("wanted"),
@@ -163,12 +169,12 @@ def find_repeated_loads(reviews: DataFrame) -> DataFrame:
     Rows travel as a SHA-256 digest of their content, so no text is shuffled.
     """
     content = F.to_json(F.struct(*(name for name in reviews.columns if name != "review_id")))
-    digests = reviews.select("review_id", "bank_id", F.unhex(F.sha2(content, 256)).alias("digest"))
+    digests = reviews.select("review_id", "bank_id", fingerprint(content).alias("digest"))
     grouped = with_group_totals(
-        digests,
+        checkpoint(digests),
         ["digest"],
         varying="review_id",
         first_review_id=(F.min, F.col("review_id")),
         copies=(F.sum, F.lit(1)),
     )
-    return grouped.where("review_id > first_review_id").drop("digest")
+    return grouped.where("copies > 1 AND review_id > first_review_id").drop("digest")

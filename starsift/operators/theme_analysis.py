@@ -14,7 +14,7 @@ from starsift.operators.insights import (
 from starsift.operators.lookup import WordLookup
 from starsift.operators.scaling import top_rows
 from starsift.operators.sentiment import filter_scored
-from starsift.sources.scratch import checkpoint
+from starsift.sources.scratch import checkpoint, materialize
 
 
 def bank_theme_benchmark(reviews: DataFrame, banks: DataFrame) -> DataFrame:
@@ -99,16 +99,30 @@ def frequent_theme_sets(reviews: DataFrame, min_reviews: int = 5, max_size: int
 
 
 def theme_example_reviews(reviews: DataFrame, count: int = 3) -> DataFrame:
-    """The most clearly felt distinct texts for each bank's drivers and pain points."""
+    """The most clearly felt distinct texts for each bank's drivers and pain points.
+
+    Texts with different hashes are different, so the best review of each of a few hash buckets
+    shows how mild a quote can be at worst. Only the reviews within that bound are shuffled.
+    """
     keys = ["bank_id", "theme", "theme_type"]
     score = F.col("sentiment_score")
-    mildness = F.when(F.col("theme_type") == DRIVER, -score).otherwise(score).alias("mildness")
-    distinct_texts = (
+    candidates = (
         classify_rating(filter_scored(reviews))
         .where((F.col("theme_type") != NEUTRAL) & ~is_blank("review_text"))
         .withColumn("theme", F.explode(theme_set(F.col("identified_themes"))))
+        .withColumn("mildness", F.when(F.col("theme_type") == DRIVER, -score).otherwise(score))
+    )
+    bounds = (
+        candidates.groupBy(*keys, F.pmod(F.hash("review_text"), F.lit(4 * count)))
+        .agg(F.min("mildness").alias("mildness"))
+        .groupBy(*keys)
+        .agg(F.get(F.sort_array(F.collect_list("mildness")), count - 1).alias("bound"))
+    )
+    distinct_texts = (
+        candidates.join(materialize(bounds, "quote-bounds"), keys)
+        .where("bound IS NULL OR mildness <= bound")
         .groupBy("review_text", *keys)
-        .agg(F.min(F.struct(mildness, "review_id", score)).alias("best"))
+        .agg(F.min(F.struct("mildness", "review_id", score)).alias("best"))
         .select(*keys, "review_text", "best.*")
     )
     return top_rows(distinct_texts, keys, ["mildness", "review_id"], count, "example_rank").select(

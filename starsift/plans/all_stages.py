@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from starsift.plans.prepare import ALL_REVIEWS, Selection, prepare_reviews
 from starsift.plans.report import write_report
 from starsift.schemas import single_row
 from starsift.sources.csv_files import read_reviews_csv
+from starsift.sources.filesystem import Folder
 from starsift.sources.stored_table import StoredTable
 from starsift.sources.warehouse import Warehouse
 
@@ -42,14 +44,19 @@ class FullRun:
     def spark(self) -> SparkSession:
         return self.feed.sparkSession
 
-    @property
+    @cached_property
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, f"{self.folder}/warehouse")
 
-    @property
+    @cached_property
     def stage_log(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/stage_log", STAGE_LOG)
 
+    @property
+    def report_folder(self) -> str:
+        """Where the finished report is. Each attempt at it takes a new numbered folder."""
+        return f"{self.folder}/report/{self._report_attempts()[-1]}"
+
     def run(self) -> DataFrame:
         """Run what is left. Returns each bank's insights and its number of positive reviews."""
         stages = {
@@ -65,6 +72,7 @@ class FullRun:
             rows_in, rows_out = work()
             entry = single_row(self.spark, stage=stage, rows_in=rows_in, rows_out=rows_out)
             self.stage_log.append(entry, label=stage)
+        log.info("the report is in %s", self.report_folder)
         return self._summary()
 
     def _prepare(self) -> tuple[int, int]:
@@ -83,15 +91,19 @@ class FullRun:
 
     def _report(self) -> tuple[int, int]:
         reviews = self.warehouse.reviews.read()
-        done = write_report(reviews, self.warehouse.banks.read(), f"{self.folder}/report")
+        output = f"{self.folder}/report/{len(self._report_attempts()) + 1:03d}"
+        done = write_report(reviews, self.warehouse.banks.read(), output)
         return reviews.count(), done.tables["insights"].count()
 
+    def _report_attempts(self) -> list[str]:
+        return Folder(self.spark, f"{self.folder}/report").names()
+
     def _summary(self) -> DataFrame:
         positive = F.count_if(F.col("sentiment_label") == POSITIVE).alias("positive_count")
         counts = self.warehouse.reviews.read().groupBy("bank_id").agg(positive)
         figures = ["review_count", "avg_rating", "positive_count", "drivers", "pain_points"]
         return (
-            self.spark.read.parquet(f"{self.folder}/report/insights")
+            self.spark.read.parquet(f"{self.report_folder}/insights")
             .join(sum_by_bank_name(counts, self.warehouse.banks.read()), "bank_name")
             .select("bank_name", *figures)
         )

@@ -19,7 +19,7 @@ from starsift.operators.sentiment import (
     score_sentiment,
 )
 from starsift.operators.themes import KeywordMatcher, assign_themes, rules_table
-from starsift.sources.csv_files import write_enriched_csv
+from starsift.sources.csv_files import FIGURES_FOLDER, write_enriched_csv
 from starsift.sources.scratch import materialize
 from starsift.sources.tables import write_table
 
@@ -96,18 +96,22 @@ def score_reviews(reviews: DataFrame, backend: SentimentBackend, output: str) ->
 
 
 def enrich_reviews(reviews: DataFrame, enricher: Enricher, output: str) -> Enriched:
-    """Overwrite the enriched CSV at ``output``, and ``<output>_mean_sentiment`` beside it.
+    """Overwrite the enriched CSV at ``output``, with the mean sentiment in a subfolder.
 
     The enriched rows are stored once, so no text is scored or cleaned again for the figures.
     """
     rows = materialize(enricher.enrich(spread(reviews)), "enriched")
-    means_path = f"{output.rstrip('/')}_mean_sentiment"
-    coverage, terms, means, _ = run_together(
+    means_path = f"{output}/{FIGURES_FOLDER}/mean_sentiment"
+
+    def write_output() -> DataFrame:
+        write_enriched_csv(rows, output)
+        return write_table(mean_sentiment_by_bank_rating(rows), means_path)
+
+    means, terms, coverage = run_together(
         rows.sparkSession,
-        lambda: report_coverage(rows),
+        write_output,
         lambda: vocabulary_size(rows).first().vocabulary_size,
-        lambda: write_table(mean_sentiment_by_bank_rating(rows), means_path),
-        lambda: write_enriched_csv(rows, output),
+        lambda: report_coverage(rows),
     )
     log.info("the vocabulary holds %d terms; mean sentiment is in %s", terms, means_path)
     return Enriched(rows.drop("words"), coverage, terms, means)

@@ -64,5 +64,5 @@ def merge_feed_fetches(batches: Mapping[str, DataFrame], states: StoredTable) ->
         if states.has(name):
             log.info("batch %s is merged already", name)
         else:
-            states.upsert(changed_states(fetches, states.read_matching(fetches)), label=name)
+            states.upsert(changed_states(fetches, states.read(matching=fetches)), label=name)
     return states.read()

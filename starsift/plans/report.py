@@ -24,7 +24,7 @@ class Report:
 
 
 def write_report(reviews: DataFrame, banks: DataFrame, output: str) -> Report:
-    """Overwrite one Parquet table per figure below ``output``. No review text is read."""
+    """Write one Parquet table per figure into the new folder ``output``. No text is read."""
     figures = {
         "insights": insights.bank_insights(reviews, banks).orderBy("bank_name"),
         "best_worst_bank": insights.best_worst_bank(reviews, banks),
@@ -41,5 +41,5 @@ def write_report(reviews: DataFrame, banks: DataFrame, output: str) -> Report:
 
 
 def export_report_view(reviews: DataFrame, banks: DataFrame, output: str) -> DataFrame:
-    """Overwrite ``output`` with the report view. Its files, taken by name, are in date order."""
+    """Write the report view to a new folder. Its files, taken by name, are in date order."""
     return write_table(insights.order_by_date(insights.join_reviews_banks(reviews, banks)), output)

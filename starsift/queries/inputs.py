@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.cleaning import LexiconCleaner, clean_text
 from starsift.operators.scaling import spread
-from starsift.sources.tables import read_table
+from starsift.sources.tables import read_table, read_tables
 
 
 def collected_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,11 +19,11 @@ def stored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_collected(spark: SparkSession, data_dir: str) -> DataFrame:
     """``collected_reviews`` with ``words`` and ``clean_review``, by the folder's lexicon."""
-    cleaner = LexiconCleaner(read_table(spark, data_dir, "lexicon"))
-    return clean_text(collected_texts(spark, data_dir), cleaner, "review")
+    reviews, lexicon = read_tables(spark, data_dir, "collected_reviews", "lexicon")
+    return clean_text(spread(reviews), LexiconCleaner(lexicon), "review")
 
 
 def cleaned_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """``reviews`` with ``words`` and ``clean_review``, by the folder's lexicon."""
-    cleaner = LexiconCleaner(read_table(spark, data_dir, "lexicon"))
-    return clean_text(stored_texts(spark, data_dir), cleaner, "review_text")
+    reviews, lexicon = read_tables(spark, data_dir, "reviews", "lexicon")
+    return clean_text(spread(reviews), LexiconCleaner(lexicon), "review_text")

@@ -11,7 +11,7 @@ from starsift.sources.tables import read_table, read_tables
 def missing_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null cells in the de-duplicated feed against the 5% target, per bank and overall."""
     landed, apps = read_tables(spark, data_dir, "review_feed", "apps")
-    return quality.missing_rate(distinct_reviews(landed, apps, ALL_REVIEWS))
+    return quality.missing_rate(distinct_reviews(quality.without_texts(landed), apps, ALL_REVIEWS))
 
 
 MISSING_RATE_SQL = f"""

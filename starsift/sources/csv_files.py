@@ -5,13 +5,19 @@ Quotes are doubled as in RFC 4180, and commas, line breaks and edge spaces survi
 field is null: "N/A" and "nan" are text that a customer may well have written.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.records import select_output_columns
 from starsift.schemas import CLEAN_HEADER, HEADER_TO_COLUMN, column_names, require_columns
+from starsift.sources.filesystem import Folder
 
+# A subfolder for figures about the CSV. Readers skip names that start with an underscore.
+FIGURES_FOLDER = "_figures"
+
+_OWN = re.compile(rf"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc|{FIGURES_FOLDER}")
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -38,6 +44,12 @@ def write_enriched_csv(reviews: DataFrame, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with all columns of ``df``, under their header names."""
+    """Write all columns under their header names, in place of an earlier run's CSV if any.
+
+    A path that holds anything else is refused, so that a mistyped one cannot cost other files.
+    """
+    foreign = [name for name in Folder(df.sparkSession, path).names() if not _OWN.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{path} is not an earlier CSV output: it holds {foreign[0]}")
     headers = {column: header for header, column in HEADER_TO_COLUMN.items()}
     df.withColumnsRenamed(headers).write.csv(path, mode="overwrite", **_DIALECT)

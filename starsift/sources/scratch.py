@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.sources.tables import write_table
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -39,9 +41,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     Later steps read only the columns they need, and Spark knows the true size when it decides
     whether a join may broadcast the result.
     """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return write_table(df, scratch_path(df.sparkSession, purpose))
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

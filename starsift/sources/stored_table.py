@@ -63,14 +63,24 @@ class StoredTable:
         self.keys = list(keys)
         self._markers = Folder(spark, f"{path}/commits")
 
-    def read(self) -> DataFrame:
-        """The current rows; none if nothing was written yet."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those whose keys occur in ``matching``.
+
+        The keys of a small batch are applied during the scan, so the other rows are not shuffled.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if matching is None:
+                return rows
+            keys = matching.select(*self.keys).distinct()
+            return rows.join(keys, self.keys, "left_semi").select(*rows.columns)
+
         live = self.live_commits()
-        rows = self.written_by([commit for commit in live if commit.kind != "upsert"])
+        rows = wanted(self.written_by([commit for commit in live if commit.kind != "upsert"]))
         upserts = [commit for commit in live if commit.kind == "upsert"]
         if not upserts:
             return rows
-        changes = self._read_folders(upserts, {**self.schema, **_CHANGE_COLUMNS})
+        changes = wanted(self._read_folders(upserts, {**self.schema, **_CHANGE_COLUMNS}))
         untouched = rows.join(changes.select(*self.keys), self.keys, "left_anti")
         if len(upserts) > 1:
             # A key has at most one row in each upsert, so these windows are tiny.
@@ -79,13 +89,6 @@ class StoredTable:
             changes = changes.where("_age = 1")
         return changes.where(f"{DELETED} IS NOT TRUE").select(*self.schema).unionByName(untouched)
 
-    def read_matching(self, batch: DataFrame) -> DataFrame:
-        """The current rows with the keys that occur in ``batch``.
-
-        Spark applies a small batch's keys as it scans, so the rest of the table is not shuffled.
-        """
-        return self.read().join(batch.select(*self.keys).distinct(), self.keys, "left_semi")
-
     def history(self) -> list[Commit]:
         """The writes since the table was last replaced, oldest first."""
         return _since_last([Commit.from_marker(name) for name in self._markers.names()], "replace")

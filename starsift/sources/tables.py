@@ -8,9 +8,14 @@ from starsift.concurrency import run_together
 from starsift.schemas import TABLES, conform
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table: a Parquet file, or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder (a Parquet file, or a folder of them) with the columns it has."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A table of a data folder, with the columns that it has."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +29,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite a Parquet folder and return its rows as stored."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a Parquet folder that does not exist yet, and return its rows as stored."""
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -61,7 +61,7 @@ class CurrentRatings:
 
     def _update(self, fetches: DataFrame, label: str) -> None:
         state = F.struct("fetched_at", "app_id", "score")
-        stored = self.scores.read_matching(fetches).select("review_id", state.alias("old"))
+        stored = self.scores.read(matching=fetches).select("review_id", state.alias("old"))
         changes = checkpoint(
             fetches.groupBy("review_id")
             .agg(F.max(state).alias("new"))

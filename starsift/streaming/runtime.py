@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.schemas import Schema, ddl
-from starsift.sources.filesystem import Folder
+from starsift.schemas import Schema, ddl, require_columns
+from starsift.sources.scratch import scratch_path
 from starsift.sources.stored_table import StoredTable
 
 # State without a watermark outgrows the heap, so it goes to RocksDB unless the session chooses.
@@ -80,15 +80,19 @@ def read_stream(
     return reader.parquet(folder)
 
 
-def replay(table: DataFrame, schema: Schema, folder: str, batches: int = 3) -> DataFrame:
-    """A whole table as a stream of about ``batches`` batches, to backfill a streaming job.
+def replay(spark: SparkSession, path: str, schema: Schema, batches: int = 3) -> DataFrame:
+    """A whole Parquet table as a stream of about ``batches`` batches, to backfill a job.
 
-    The rows are copied, unchanged and without a shuffle, to files in the new ``folder``.
+    A table with too few files for that is first copied, unchanged, into smaller ones.
     """
-    rows_per_file = max(1, math.ceil(table.count() / batches))
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = sum(name.endswith(".parquet") for name in Folder(table.sparkSession, folder).names())
-    return read_stream(table.sparkSession, folder, schema, max(1, files // batches))
+    table = require_columns(spark.read.parquet(path), schema)
+    files = len(table.inputFiles())
+    if files < max(batches, 2):
+        path = scratch_path(spark, "replayed")
+        rows_per_file = max(1, math.ceil(table.count() / batches))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+    return read_stream(spark, path, schema, max(1, files // batches))
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:

@@ -63,7 +63,7 @@ def test_stage_by_stage(spark, run, tmp_path):
 def test_all_stages_at_once(spark, run, tmp_path):
     inputs = "--input @feed.jsonl --apps @apps.csv --banks @banks.csv --abbreviations @short.csv"
     run(f"run-all {inputs} --count all --sentiment weights --output @run")
-    assert rows(spark.read.parquet(f"{tmp_path}/run/report/insights")) == INSIGHTS
+    assert rows(spark.read.parquet(f"{tmp_path}/run/report/001/insights")) == INSIGHTS
 
 
 def test_a_mistyped_warehouse_or_backend_is_an_error(run):

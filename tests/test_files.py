@@ -132,6 +132,13 @@ def test_a_csv_from_another_tool_is_read_by_its_header(spark, tmp_path):
     assert rows(records, "review", "identified_themes", "review_date") == [("a\nb", "N/A", None)]
 
 
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "apps.csv").write_text("kept")
+    with pytest.raises(FileExistsError, match="apps.csv"):
+        csv_files.write_csv(texts(spark, "fine"), str(tmp_path))
+    assert (tmp_path / "apps.csv").read_text() == "kept"
+
+
 def test_missing_files_and_columns_raise(spark, tmp_path):
     with pytest.raises(AnalysisException):
         csv_files.read_reviews_csv(spark, f"{tmp_path}/absent.csv")

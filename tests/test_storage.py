@@ -6,7 +6,7 @@ import pytest
 
 from starsift.sources import scratch, stored_table
 from starsift.sources.stored_table import DELETED, ConcurrentWriteError, StoredTable
-from tests.helpers import Stopped, rows, table
+from tests.helpers import Stopped, physical_plan, rows, table
 
 SCHEMA = {"id": "bigint", "name": "string"}
 
@@ -33,9 +33,17 @@ def test_the_latest_write_of_each_key_counts(people, batch):
     people.upsert(batch((3, "back"), (4, "e")))
     people.append(batch((5, "f")))
     assert rows(people.read()) == [(1, None), (3, "back"), (4, "e"), (5, "f")]
+    assert rows(people.read(matching=batch((2,), (4,), (4,), (5,)))) == [(4, "e"), (5, "f")]
     assert rows(earlier) == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_a_few_keys_are_picked_before_anything_is_shuffled(people, batch):
+    for name in "ab":
+        people.upsert(batch((1, name), (2, name)))
+    plan = physical_plan(people.read(matching=batch((1,))))
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi") < plan.index("FileScan")
+
+
 def test_a_label_is_applied_once_until_the_table_is_replaced(people, batch):
     label = "loads/2024-01-05 10:00 é%"
     people.append(batch((1, "a")), label)

@@ -11,6 +11,7 @@ from starsift.plans.enrich import Enricher
 from starsift.queries import sql_parts, streams
 from starsift.schemas import REVIEW_FEED, TABLES
 from starsift.sources.filesystem import Folder
+from starsift.sources.tables import table_path
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming.incidents import ComplaintBursts, PainPointAlerts
 from starsift.streaming.ratings import CurrentRatings, DailyRatings, TopThemes
@@ -22,7 +23,7 @@ NOON = datetime(2024, 1, 5, 12)
 
 
 @pytest.fixture
-def run_with_a_stop(awkward, tmp_path, monkeypatch):
+def run_with_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     """Runs a job over a table. It dies just after its second write to ``output``, and restarts."""
 
     def run(job, table: str, output: str, *inputs) -> None:
@@ -34,7 +35,7 @@ def run_with_a_stop(awkward, tmp_path, monkeypatch):
                 raise Stopped
 
         monkeypatch.setattr(Folder, "create_marker", die_after)
-        stream = replay(getattr(awkward, table), TABLES[table], f"{tmp_path}/landed")
+        stream = replay(spark, table_path(awkward_dir, table), TABLES[table])
         schedule = Schedule(f"{tmp_path}/progress")
         with pytest.raises(StreamingQueryException, match="Stopped"):
             await_all(job.start(stream, *inputs, schedule))
