@@ -5,6 +5,9 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark's JSON parser refuses map keys much longer than this many characters.
+LONGEST_KEY = 10_000
+
 
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested Python value as one constant column.
@@ -12,4 +15,5 @@ def constant(value: list | dict, data_type: str) -> Column:
     ``F.lit`` builds a list element by element, with a JVM call for each. JSON crosses over in one
     call and is parsed once, when the query is optimized.
     """
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+    text = json.dumps(value, separators=(",", ":"))
+    return F.from_json(F.lit(text), data_type, {"mode": "FAILFAST"})

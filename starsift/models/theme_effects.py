@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starsift.functions.literals import constant
@@ -37,7 +37,8 @@ def theme_rating_regression(
     )
     few = themes.limit(direct_themes + 1).collect()
     if len(few) <= direct_themes:
-        effects = constant(_solve_directly(baskets, few), "map<string,double>")
+        names = constant([row.theme for row in few], "array<string>")
+        effects = F.map_from_arrays(names, constant(_solve_directly(baskets, few), "array<double>"))
         solved = themes.withColumn("effect", effects[F.col("theme")])
     else:
         solved = _solve_iteratively(baskets, themes)
@@ -45,7 +46,7 @@ def theme_rating_regression(
     return solved.where(~is_intercept).select("theme", "review_count", "effect", intercept)
 
 
-def _solve_directly(baskets: DataFrame, themes: list) -> dict[str, float]:
+def _solve_directly(baskets: DataFrame, themes: list[Row]) -> list[float]:
     place = {row.theme: at for at, row in enumerate(themes)}
 
     def add_up(batches):
@@ -62,7 +63,7 @@ def _solve_directly(baskets: DataFrame, themes: list) -> dict[str, float]:
     equations = np.diag([row.penalty for row in themes])
     for cell, reviews in cells.collect():
         equations.flat[cell] += reviews
-    return dict(zip(place, np.linalg.solve(equations, [row.rating_sum for row in themes]).tolist()))
+    return np.linalg.solve(equations, [row.rating_sum for row in themes]).tolist()
 
 
 def _solve_iteratively(baskets: DataFrame, themes: DataFrame) -> DataFrame:

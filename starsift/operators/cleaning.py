@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from starsift.functions.text import tokenize
 from starsift.operators.lookup import INLINE_ENTRIES, WordLookup
 
-_STOP_MARK = "\0"
-
 
 class Cleaner(Protocol):
     """Turns texts into words. ``LexiconCleaner`` and ``ModelCleaner`` are the two at hand."""
@@ -33,9 +31,10 @@ class LexiconCleaner:
     ):
         if keep_words is not None:
             lexicon = lexicon.join(keep_words, "word", "left_anti")
-        replacement = F.when(F.col("is_stop"), _STOP_MARK).otherwise(F.col("lemma"))
-        entries = lexicon.select("word", replacement.alias("value"))
-        self._replacements = WordLookup(entries.where("value NOT IN (word, '')"), inline_entries)
+        # A stop word is replaced by nothing.
+        replacement = F.when(F.col("is_stop"), "").otherwise(F.nullif("lemma", F.lit("")))
+        entries = lexicon.select("word", replacement.alias("value")).where("value != word")
+        self._replacements = WordLookup(entries, inline_entries)
 
     def with_words(self, reviews: DataFrame, text: str) -> DataFrame:
         return self._replacements.apply(
@@ -43,7 +42,7 @@ class LexiconCleaner:
             tokens_of(reviews, text),
             "words",
             each=lambda word, replacement: F.coalesce(replacement, word),
-            then=lambda words: F.array_remove(words, _STOP_MARK),
+            then=lambda words: F.array_remove(words, ""),
         )
 
 

@@ -68,13 +68,26 @@ def explode_themes(reviews: DataFrame) -> DataFrame:
     return mentions.withColumns({"theme_no": F.col("theme_no") + 1, "theme": strip("theme")})
 
 
+def merge_equal_themes(reviews: DataFrame, *keys: str) -> DataFrame:
+    """``rating_totals`` per ``keys``, rating and theme string.
+
+    Few distinct theme strings occur, so merging before splitting saves most of a report's work.
+    """
+    return reviews.groupBy(*keys, "rating", "identified_themes").agg(*rating_totals())
+
+
 def count_mentions(reviews: DataFrame) -> DataFrame:
     """The ``mention_count`` of each bank's themes, as drivers and as pain points."""
+    if reviews.isStreaming:
+        # A stream without a watermark may be aggregated only once.
+        merged = reviews.withColumn("review_count", F.lit(1))
+    else:
+        merged = merge_equal_themes(reviews, "bank_id")
     return (
-        explode_themes(reviews)
+        explode_themes(merged)
         .where(F.col("theme_type") != NEUTRAL)
         .groupBy("bank_id", "theme_type", "theme")
-        .agg(F.count("*").alias("mention_count"))
+        .agg(F.sum("review_count").alias("mention_count"))
     )
 
 
@@ -180,8 +193,8 @@ def rating_distribution(reviews: DataFrame, banks: DataFrame) -> DataFrame:
 def theme_type_pivot(reviews: DataFrame) -> DataFrame:
     """Each theme's mentions by class. ``total_impact`` adds drivers and pain points."""
     classes = {"driver": DRIVER, "neutral": NEUTRAL, "pain_point": PAIN_POINT}
-    counts = (F.count_if(F.col("theme_type") == kind).alias(name) for name, kind in classes.items())
-    pivot = explode_themes(reviews).groupBy("theme").agg(*counts)
+    counts = (reviews_with(F.col("theme_type") == c).alias(name) for name, c in classes.items())
+    pivot = explode_themes(merge_equal_themes(reviews)).groupBy("theme").agg(*counts)
     return pivot.withColumn("total_impact", F.col("driver") + F.col("pain_point"))
 
 
@@ -219,6 +232,16 @@ def rating_totals() -> list[Column]:
     return [F.count("*").alias("review_count"), F.sum("rating").alias("rating_sum")]
 
 
+def summed_totals() -> list[Column]:
+    """``rating_totals`` of coarser groups, from those of finer ones."""
+    return [F.sum(name).alias(name) for name in ("review_count", "rating_sum")]
+
+
+def reviews_with(condition: Column) -> Column:
+    """The sum of ``review_count`` over the rows that meet a condition; 0 if none does."""
+    return F.sum(F.when(condition, F.col("review_count")).otherwise(0))
+
+
 def mean_rating() -> Column:
     """``avg_rating`` from ``rating_totals``. Equal means give equal doubles, so ties are exact."""
     return (F.col("rating_sum") / F.col("review_count")).alias("avg_rating")

@@ -28,6 +28,8 @@ from starsift.sources.scratch import checkpoint, materialize
 # A term enters the vocabulary once this many reviews hold it.
 MIN_DOC_FREQ = 5
 
+_BROADCAST_TERMS = 2_000
+
 
 def document_frequencies(cleaned: DataFrame, max_length: int = MAX_TERM_LENGTH) -> DataFrame:
     """Each term's ``doc_freq``, however low, and the corpus size under ``EVERY_REVIEW``."""
@@ -79,14 +81,27 @@ def merge_frequencies(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def tfidf_vectors(
-    cleaned: DataFrame, vocabulary: DataFrame, max_length: int = MAX_TERM_LENGTH
+    cleaned: DataFrame,
+    vocabulary: DataFrame,
+    max_length: int = MAX_TERM_LENGTH,
+    broadcast_terms: int = _BROADCAST_TERMS,
 ) -> DataFrame:
-    """One row per ``review_id`` and fitted term, weighted so that each review has unit length."""
+    """One row per ``review_id`` and fitted term, weighted so that each review has unit length.
+
+    The ``broadcast_terms`` commonest terms get their idf by broadcast. In the join with the whole
+    vocabulary their rows travel under their review's id, so no term is a hot key there.
+    """
+    commonest = vocabulary.orderBy(F.desc("doc_freq"), "term").limit(broadcast_terms)
+    key = F.nvl2("common_idf", F.col("review_id").cast("string"), "term")
     raw_weight = F.col("term_count") * F.col("idf")
     length = F.sqrt(F.sum(raw_weight * raw_weight).over(Window.partitionBy("review_id")))
     return (
         term_occurrences(drop_short_words(cleaned), "review_id", max_length=max_length)
-        .join(vocabulary.select("term", "idf"), "term")
+        .join(F.broadcast(commonest.selectExpr("term", "idf AS common_idf")), "term", "left")
+        .withColumn("key", key)
+        .join(vocabulary.selectExpr("term AS key", "idf"), "key", "left")
+        .select("review_id", "term", F.coalesce("common_idf", "idf").alias("idf"))
+        .where("idf IS NOT NULL")
         .repartition("review_id")
         .groupBy("review_id", "term", "idf")
         .agg(F.count("*").alias("term_count"))

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.literals import constant
+from starsift.functions.literals import LONGEST_KEY, constant
 from starsift.operators.scaling import compute_once
 from starsift.sources.scratch import checkpoint
 
@@ -55,8 +55,11 @@ class WordLookup:
         table = self._entries.limit(self._inline_entries + 1).toArrow()
         if len(table) > self._inline_entries or table.nbytes > _INLINE_BYTES:
             return None
+        words = table["word"].to_pylist()
+        if any(len(word) > LONGEST_KEY for word in words):
+            return None
         buckets = [{} for _ in range(len(table) // _ENTRIES_PER_BUCKET + 1)]
-        for word, value in zip(table["word"].to_pylist(), table["value"].to_pylist()):
+        for word, value in zip(words, table["value"].to_pylist()):
             buckets[zlib.crc32(word.encode()) % len(buckets)][word] = value
         value_type = self._entries.schema["value"].dataType.simpleString()
         return constant(buckets, f"array<map<string,{value_type}>>"), len(buckets)

@@ -8,8 +8,9 @@ from starsift.functions.themes import DRIVER, NEUTRAL, THEME_SEPARATOR, theme_se
 from starsift.operators.insights import (
     classify_rating,
     mean_rating,
-    rating_totals,
+    merge_equal_themes,
     sum_by_bank_name,
+    summed_totals,
 )
 from starsift.operators.lookup import WordLookup
 from starsift.operators.scaling import top_rows
@@ -25,9 +26,10 @@ def bank_theme_benchmark(reviews: DataFrame, banks: DataFrame) -> DataFrame:
     # Each review also counts under a null theme, which gives the bank's total in the same pass.
     themes = F.array_append(theme_set(F.col("identified_themes")), F.lit(None).cast("string"))
     totals = (
-        reviews.select("bank_id", "rating", F.explode(themes).alias("theme"))
+        merge_equal_themes(reviews, "bank_id")
+        .withColumn("theme", F.explode(themes))
         .groupBy("bank_id", "theme")
-        .agg(*rating_totals())
+        .agg(*summed_totals())
     )
     same_bank, same_theme = Window.partitionBy("bank_name"), Window.partitionBy("theme")
 
@@ -56,9 +58,8 @@ def bank_theme_benchmark(reviews: DataFrame, banks: DataFrame) -> DataFrame:
 
 def theme_baskets(reviews: DataFrame) -> DataFrame:
     """One row per distinct sorted set of ``themes``, the empty one too, with its rating totals."""
-    per_string = reviews.groupBy("identified_themes").agg(*rating_totals())
     themes = F.sort_array(theme_set(F.col("identified_themes"))).alias("themes")
-    return per_string.groupBy(themes).agg(*_summed_totals())
+    return merge_equal_themes(reviews).groupBy(themes).agg(*summed_totals())
 
 
 def frequent_theme_sets(reviews: DataFrame, min_reviews: int = 5, max_size: int = 3) -> DataFrame:
@@ -88,7 +89,7 @@ def frequent_theme_sets(reviews: DataFrame, min_reviews: int = 5, max_size: int
         growing = _add_a_theme(growing)
         frequent = (
             growing.groupBy("theme_set")
-            .agg(*_summed_totals(), F.max("expected").alias("expected"))
+            .agg(*summed_totals(), F.max("expected").alias("expected"))
             .where(F.col("review_count") >= min_reviews)
             .withColumn("set_size", F.lit(size))
         )
@@ -130,10 +131,6 @@ def theme_example_reviews(reviews: DataFrame, count: int = 3) -> DataFrame:
     )
 
 
-def _summed_totals() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("review_count", "rating_sum")]
-
-
 def _add_a_theme(sets: DataFrame) -> DataFrame:
     """Extend each basket's ``theme_set`` by each of its ``later`` themes."""
     return sets.select("*", F.posexplode("later").alias("place", "added")).select(

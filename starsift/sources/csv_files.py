@@ -26,10 +26,16 @@ _DIALECT = {
 }
 
 
-def read_reviews_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Files of one layout, every field as text. ``sources.exports`` reads mixed layouts."""
+def read_reviews_csv(
+    spark: SparkSession, paths: str | Sequence[str], null_words: Sequence[str] = ()
+) -> DataFrame:
+    """Files of one layout, every field as text. ``sources.exports`` reads mixed layouts.
+
+    ``null_words`` are fields to read as null, for files whose writer spells nulls out.
+    """
     records = spark.read.csv(paths, multiLine=True, enforceSchema=False, **_DIALECT)
-    return records.withColumnsRenamed(HEADER_TO_COLUMN)
+    records = records.withColumnsRenamed(HEADER_TO_COLUMN)
+    return records.replace(list(null_words), None) if null_words else records
 
 
 def write_clean_csv(reviews: DataFrame, path: str) -> None:

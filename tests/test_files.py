@@ -130,6 +130,8 @@ def test_a_csv_from_another_tool_is_read_by_its_header(spark, tmp_path):
     (tmp_path / "theirs.csv").write_bytes(content.encode())
     records = csv_files.read_reviews_csv(spark, str(tmp_path))
     assert rows(records, "review", "identified_themes", "review_date") == [("a\nb", "N/A", None)]
+    records = csv_files.read_reviews_csv(spark, str(tmp_path), null_words=["N/A"])
+    assert rows(records, "identified_themes") == [(None,)]
 
 
 def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):

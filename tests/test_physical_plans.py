@@ -6,6 +6,7 @@ import pytest
 
 from starsift.plans.enrich import Enricher
 from starsift.queries import feed, keywords, report, sentiment, warehouse
+from starsift.sources.tables import read_table, table_path
 from tests.helpers import physical_plan
 
 
@@ -47,3 +48,23 @@ def test_the_report_reads_no_text(spark, data_dir):
 def test_records_are_not_shuffled_to_find_their_bank(spark, data_dir):
     plan = physical_plan(warehouse.conform_reviews(spark, data_dir))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("query", [feed.dedup_reviews, warehouse.conform_reviews])
+def test_hot_keys_are_split_when_a_lookup_is_too_large_to_broadcast(
+    spark, data_dir, tmp_path, setting, query
+):
+    large = ("review_feed", "staged_reviews")
+    for name in (*large, "apps", "banks", "abbreviations"):
+        in_many_files = read_table(spark, data_dir, name).repartition(8 if name in large else 1)
+        in_many_files.write.parquet(table_path(str(tmp_path), name))
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.shuffle.partitions", "64")
+    setting("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    # The sizes at which Spark calls a partition skewed, scaled down to these tables.
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    result = query(spark, str(tmp_path))
+    result.collect()
+    assert "Join(skew=true)" in physical_plan(result)

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from starsift.operators import scaling
 from starsift.operators.cleaning import LexiconCleaner, clean_text
 from starsift.operators.history import review_versions
+from starsift.operators.keywords import fit_tfidf, tfidf_vectors
 from starsift.operators.sentiment import WordCountBackend, WordWeightBackend, score_sentiment
 from starsift.operators.themes import KeywordMatcher, rules_table
 from starsift.operators.word_graphs import expand_sentiment_lexicon, rank_keywords_by_graph
 from starsift.queries import feed, keywords
 from starsift.queries.inputs import cleaned_collected, cleaned_stored
+from starsift.schemas import LEXICON
 from starsift.sources.tables import read_table, read_tables
-from tests.helpers import assert_matches_sql, column, physical_plan, rows
+from tests.helpers import assert_matches_sql, column, physical_plan, rows, table, texts
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +92,13 @@ def test_a_lexicon_too_large_to_inline_gives_the_same(spark, awkward_dir, step,
     assert rows(joined) == rows(step(reviews, part(lexicon)))
 
 
+def test_an_enormous_word_does_not_blank_a_lookup(spark):
+    enormous = "a" * 100_000
+    lexicon = table(spark, LEXICON, [(enormous, "scream", False), ("bugs", "bug", False)])
+    cleaned = clean_text(texts(spark, f"bugs {enormous}"), LexiconCleaner(lexicon))
+    assert column(cleaned, "clean_review") == ["bug scream"]
+
+
 @pytest.mark.parametrize("whole_words", [False, True])
 def test_too_many_keywords_to_inline_give_the_same(spark, awkward_dir, whole_words):
     short_keywords = rules_table(spark, {"Short": ["", " ", "x", "𝒜", "d s"]})
@@ -117,3 +126,12 @@ def test_sharding_the_edges_of_common_words_changes_nothing(spark, awkward_dir):
     tables = read_tables(spark, awkward_dir, "reviews", "lexicon")
     expanded = expand_sentiment_lexicon(*tables, edges_per_shard=4)
     assert_matches_sql(expanded.toArrow(), keywords.EXPAND_SENTIMENT_LEXICON_SQL, awkward_dir)
+
+
+def test_common_terms_are_not_shuffled_by_term_to_get_their_weight(spark, awkward_dir, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cleaned = cleaned_collected(spark, awkward_dir)
+    vectors = tfidf_vectors(cleaned, fit_tfidf(cleaned), broadcast_terms=5)
+    assert_matches_sql(vectors.toArrow(), keywords.TFIDF_VECTORS_SQL, awkward_dir)
+    plan = physical_plan(vectors)
+    assert "hashpartitioning(key" in plan and "hashpartitioning(term" not in plan
