@@ -18,7 +18,6 @@ from starsift.models.bags_of_words import MAX_DIMENSIONS, frequent_word_bags, le
 from starsift.operators.keywords import MIN_DOC_FREQ
 from starsift.schemas import ddl
 from starsift.session import ship_with_tasks
-from starsift.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -42,17 +41,14 @@ def discover_topics(
     ``topic_share`` is the topic's share of the bank's ``review_count`` reviews that hold a word
     found in at least ``min_reviews`` reviews.
     """
-    bags = frequent_word_bags(cleaned.select("bank_id", "words"), min_reviews, max_dimensions)
-    vectors = bags.vectorizer.transform(bags.reviews).withColumn("counts", F.unwrap_udt("counts"))
-    vectors = vectors.select("bank_id", "words", "counts.indices", "counts.values")
-    reviews = materialize(vectors, "word-counts")
-    word_counts = np.random.default_rng(seed).exponential(size=(bags.dimensions, topics))
+    reviews = cleaned.select("bank_id", "words")
+    reviews, size = frequent_word_bags(reviews, min_reviews, max_dimensions)
+    word_counts = np.random.default_rng(seed).exponential(size=(size, topics))
     for _ in range(passes):
         word_counts = _recount(reviews, word_counts)
 
     shares = _shares_column(_broadcast_model(reviews, word_counts))
-    mixed = materialize(reviews.select("bank_id", "words", shares.alias("shares")), "topics")
-    weights = mixed.select("bank_id", "words", F.posexplode("shares").alias("topic_id", "weight"))
+    weights = reviews.select("bank_id", "words", F.posexplode(shares).alias("topic_id", "weight"))
     per_bank = weights.groupBy("bank_id", "topic_id").agg(
         F.count("*").alias("review_count"), F.avg("weight").alias("topic_share")
     )
@@ -71,14 +67,14 @@ def _recount(reviews: DataFrame, word_counts: np.ndarray) -> np.ndarray:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(model.value.shape)
         for batch in batches:
-            review, word, weight = _uses(batch["indices"], batch["values"])
+            review, word, weight = _uses(batch["dimensions"])
             shares = _topic_shares(model.value, review, word, weight)
             totals += _sum_by(word, shares[review] * weight[:, None], len(totals))
         seen = np.flatnonzero(totals.any(axis=1))
         yield pa.record_batch({"word": seen, **dict(zip(topics, totals[seen].T))})
 
     schema = ddl({"word": "bigint", **dict.fromkeys(topics, "double")})
-    partial_counts = reviews.select("indices", "values").mapInArrow(count_words, schema)
+    partial_counts = reviews.select("dimensions").mapInArrow(count_words, schema)
     sums = partial_counts.groupBy("word").sum(*topics).toArrow()
     model.destroy()
     recounted = np.zeros(word_counts.shape)
@@ -94,17 +90,17 @@ def _broadcast_model(reviews: DataFrame, word_counts: np.ndarray) -> Broadcast:
 
 def _shares_column(model: Broadcast) -> Column:
     @F.arrow_udf("array<double>")
-    def shares(indices: pa.Array, values: pa.Array) -> pa.Array:
-        return pa.array(list(_topic_shares(model.value, *_uses(indices, values))))
+    def shares(dimensions: pa.Array) -> pa.Array:
+        return pa.array(list(_topic_shares(model.value, *_uses(dimensions))))
 
-    return shares("indices", "values")
+    return shares("dimensions")
 
 
-def _uses(indices: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A batch of sparse vectors as flat arrays of review, word and damped count."""
-    review, counts = indices.value_parent_indices().to_numpy(), values.flatten().to_numpy()
-    damping = np.maximum(np.bincount(review, counts) / _WORDS_OF_EVIDENCE, 1)
-    return review, indices.flatten().to_numpy(), counts / damping[review]
+def _uses(dimensions: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each use of a word in a batch: its review, the word's dimension, and its weight."""
+    review = dimensions.value_parent_indices().to_numpy()
+    weights = np.minimum(_WORDS_OF_EVIDENCE / np.bincount(review), 1)
+    return review, dimensions.flatten().to_numpy(), weights[review]
 
 
 def _topic_shares(

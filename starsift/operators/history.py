@@ -1,10 +1,9 @@
 """What repeated fetches say about a review: its current state and its earlier versions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.dates import time_slot
-from starsift.operators.scaling import with_neighbours
+from starsift.operators.scaling import in_ordered_chunks, with_neighbours
 from starsift.sources.scratch import materialize
 
 STATE_COLUMNS = ("app_id", "content", "score", "posted_at")
@@ -61,7 +60,7 @@ def review_versions(feed: DataFrame, fetches_per_task: int = _FETCHES_PER_TASK)
     """Each review's versions, with the fetches that bound them and the change in stars.
 
     Ordinary reviews take one shuffle. A review with more than ``fetches_per_task`` rows, such as
-    a placeholder id that a faulty collector gave to everything, is ordered minute by minute.
+    a placeholder id that a faulty collector gave to everything, is shared among many tasks.
     """
     state = F.struct("content", "score", "posted_at").alias("state")
     fetches = feed.select("review_id", "fetched_at", state)
@@ -69,20 +68,20 @@ def review_versions(feed: DataFrame, fetches_per_task: int = _FETCHES_PER_TASK)
     if crowded.isEmpty():
         return _versions(fetches)
     crowded = materialize(crowded.select("review_id"), "crowded-reviews")
-    minute = time_slot(F.col("fetched_at"), 60)
-    ordinary = _versions(fetches.join(crowded, "review_id", "left_anti"))
-    chunked = _versions(fetches.join(crowded, "review_id", "left_semi").distinct(), minute)
-    return ordinary.unionByName(chunked)
+    ordinary = fetches.join(crowded, "review_id", "left_anti")
+    many = fetches.join(crowded, "review_id", "left_semi").distinct()
+    chunked = in_ordered_chunks(many, "review_id", "fetched_at")
+    return _versions(ordinary).unionByName(_versions(chunked))
 
 
-def _versions(fetches: DataFrame, chunk: Column | None = None) -> DataFrame:
+def _versions(fetches: DataFrame) -> DataFrame:
     starts = (
-        with_neighbours(fetches, "review_id", "fetched_at", "state", chunk)
+        with_neighbours(fetches, "review_id", "fetched_at", "state")
         .where("NOT state <=> previous")
-        .select("review_id", "fetched_at", "state.*")
+        .select(*fetches.drop("state").columns, "state.*")
         .withColumn("start", F.struct("fetched_at", "score"))
     )
-    return with_neighbours(starts, "review_id", "fetched_at", "start", chunk).select(
+    return with_neighbours(starts, "review_id", "fetched_at", "start").select(
         "review_id",
         F.col("position").cast("int").alias("version_no"),
         "content",

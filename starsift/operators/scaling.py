@@ -11,6 +11,7 @@ from starsift.functions.literals import constant
 from starsift.sources.scratch import checkpoint
 
 SALT = "_salt"
+CHUNK = "_chunk"
 
 _FEWEST_SALTS = 64
 _LONGEST_UNSALTED_RANKING = 100
@@ -143,16 +144,19 @@ def number_rows(
     return placed.withColumn(name, number).drop("_partition", "_place")
 
 
-def with_neighbours(
-    df: DataFrame, key: str, order: str, value: str, chunk: Column | None = None
-) -> DataFrame:
+def in_ordered_chunks(df: DataFrame, key: str, order: str) -> DataFrame:
+    """Add ``CHUNK``, which cuts each group into ascending stretches that fit one task each."""
+    return checkpoint(df.repartitionByRange(key, order).withColumn(CHUNK, F.spark_partition_id()))
+
+
+def with_neighbours(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
     """Add each row's ``position`` in its group, and the ``previous`` and ``following`` value.
 
-    Give ``chunk``, a coarser form of ``order``, for groups too large for one task. Rows are then
+    Pass groups that are too large for one task through ``in_ordered_chunks`` first. Rows are then
     ordered chunk by chunk, and only each chunk's size and end values meet the rest of the group.
     ``value`` must not be null.
     """
-    if chunk is None:
+    if CHUNK not in df.columns:
         group = Window.partitionBy(key).orderBy(order)
         return df.withColumns(
             {
@@ -161,10 +165,9 @@ def with_neighbours(
                 "following": F.lead(value).over(group),
             }
         )
-    rows = df.withColumn("_chunk", chunk)
-    across = Window.partitionBy(key).orderBy("_chunk")
+    across = Window.partitionBy(key).orderBy(CHUNK)
     borders = (
-        rows.groupBy(key, "_chunk")
+        df.groupBy(key, CHUNK)
         .agg(
             F.count("*").alias("size"),
             F.min_by(value, order).alias("first"),
@@ -172,14 +175,14 @@ def with_neighbours(
         )
         .select(
             key,
-            "_chunk",
+            CHUNK,
             (F.sum("size").over(across) - F.col("size")).alias("position"),
             F.lag("last").over(across).alias("previous"),
             F.lead("first").over(across).alias("following"),
         )
     )
-    within = Window.partitionBy(key, "_chunk").orderBy(order)
-    return rows.join(borders, [key, "_chunk"]).select(
+    within = Window.partitionBy(key, CHUNK).orderBy(order)
+    return df.join(borders, [key, CHUNK]).select(
         *df.columns,
         (F.col("position") + F.row_number().over(within)).alias("position"),
         F.coalesce(F.lag(value).over(within), "previous").alias("previous"),

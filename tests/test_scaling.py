@@ -109,15 +109,19 @@ def test_too_many_keywords_to_inline_give_the_same(spark, awkward_dir, whole_wor
     assert column(joined, "hits") == column(inlined, "hits")
 
 
-def test_versions_of_a_crowded_review_are_found_in_chunks(spark, awkward_dir):
+def test_versions_of_a_crowded_review_are_found_in_chunks(spark, awkward_dir, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     versions = review_versions(read_table(spark, awkward_dir, "review_feed"), fetches_per_task=2)
     assert_matches_sql(versions.toArrow(), feed.REVIEW_EDIT_HISTORY_SQL, awkward_dir)
 
 
-def test_neighbours_across_chunks_equal_a_plain_window(skewed):
+def test_neighbours_across_chunks_equal_a_plain_window(skewed, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     keyed = skewed.where("key IS NOT NULL")
-    chunked = scaling.with_neighbours(keyed, "key", "id", "value", F.expr("id DIV 100"))
-    assert rows(chunked) == rows(scaling.with_neighbours(keyed, "key", "id", "value"))
+    chunked = scaling.in_ordered_chunks(keyed, "key", "id")
+    assert chunked.where("key = 0").select(scaling.CHUNK).distinct().count() > 2
+    found = scaling.with_neighbours(chunked, "key", "id", "value").drop(scaling.CHUNK)
+    assert rows(found) == rows(scaling.with_neighbours(keyed, "key", "id", "value"))
 
 
 def test_sharding_the_edges_of_common_words_changes_nothing(spark, awkward_dir):
