@@ -44,6 +44,11 @@ def month_number(day: Column) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def epoch() -> Column:
+    """The start of 1970 as a zoneless timestamp."""
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact, signed number of seconds from one zoneless timestamp to another."""
     return (end - start).cast("decimal(18,6)")
@@ -51,8 +56,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def time_slot(moment: Column, seconds: int) -> Column:
     """The number of the slot of the given length that a zoneless timestamp falls in."""
-    origin = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.floor(F.floor(seconds_between(origin, moment)).cast("bigint") / seconds)
+    return F.floor(F.floor(seconds_between(epoch(), moment)).cast("bigint") / seconds)
 
 
 def _captured_date(text: Column, pattern: str) -> Column:

@@ -132,8 +132,9 @@ def _ask(model: Model, texts: list[str]) -> dict[str, Any]:
     """The answer to each text. A batch that fails is halved until the bad texts stand alone."""
     try:
         return dict(zip(texts, model(texts), strict=True))
-    except Exception:
+    except Exception as error:
         if len(texts) == 1:
+            log.warning("the model raised %s on a text", type(error).__name__)
             return {}
     middle = len(texts) // 2
     return _ask(model, texts[:middle]) | _ask(model, texts[middle:])

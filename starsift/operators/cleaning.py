@@ -19,7 +19,7 @@ class Cleaner(Protocol):
 class LexiconCleaner:
     """Cleans with a table of ``word``, ``lemma`` and ``is_stop``, inside the JVM.
 
-    Stop words are judged as written, before lemmas replace anything, and a lemma is not looked up
+    Stop words are matched as written, before lemmas replace anything, and a lemma is not looked up
     again. Unknown words stay as they are, and so do the ``word`` rows of ``keep_words``.
     """
 

@@ -27,10 +27,8 @@ def check_records(records: DataFrame, aliases: DataFrame) -> DataFrame:
 
     The record's own fields stay as offered. A bad date or a rating outside 1 to 5 breaks no rule.
     """
-    records = require_columns(pick_entity_column(records), REQUIRED_FOR_LOAD).drop("bank_id")
-    # A CSV brings its ids as text, in which "9" would sort after "10".
-    ids = {name: F.col(name).try_cast("bigint") for name in _IDS if name in records.columns}
-    records = records.withColumns(ids)
+    records = require_columns(pick_entity_column(records), REQUIRED_FOR_LOAD)
+    records = _with_numeric_ids(records).drop("bank_id")
     rating, score = as_text("rating"), as_text("sentiment_score")
     rules = {
         "unknown_bank": F.col("bank_id").isNull(),
@@ -52,7 +50,7 @@ def check_constraints(records: DataFrame, aliases: DataFrame, stored: DataFrame)
     use it. Records meet these facts through salted slices, so that neither a much repeated key nor
     the null key sends its records to one task.
     """
-    offered = with_salt(records, "row_id")
+    offered = with_salt(_with_numeric_ids(require_columns(records, _IDS)), "row_id")
     slices = (
         offered.where("review_id IS NOT NULL")
         .groupBy("review_id", SALT)
@@ -99,6 +97,12 @@ def conform_reviews(records: DataFrame, default_source: str = DEFAULT_SOURCE) ->
     )
 
 
+def _with_numeric_ids(records: DataFrame) -> DataFrame:
+    """A CSV brings its ids as text, in which "9" would come after "10"."""
+    ids = {name: F.col(name).try_cast("bigint") for name in _IDS if name in records.columns}
+    return records.withColumns(ids)
+
+
 def _broken(rules: Mapping[str, Column]) -> Column:
     names = (F.when(is_broken, name).otherwise("") for name, is_broken in rules.items())
     return F.array_remove(F.array(*names), "")

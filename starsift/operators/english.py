@@ -52,8 +52,8 @@ def english_lexicon(spark: SparkSession) -> DataFrame:
     lemmas = {form: word for word in _REGULAR for form in _regular_forms(word)} | _IRREGULAR
     polarities = dict.fromkeys(_POSITIVE, 1) | dict.fromkeys(_NEGATIVE, -1)
     # Tokens end at an apostrophe, so both halves of "doesn't" are stop words.
-    contracted = StopWordsRemover.loadDefaultStopWords("english")
-    stop_words = {part for word in contracted for part in word.split("'")}
+    listed = StopWordsRemover.loadDefaultStopWords("english")
+    stop_words = {part for word in listed for part in word.split("'")}
 
     def entry(word: str) -> tuple:
         polarity = polarities.get(word) or polarities.get(lemmas.get(word), 0)

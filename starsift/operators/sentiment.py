@@ -1,4 +1,4 @@
-"""Scoring reviews with an exchangeable backend, and judging the scores."""
+"""Scoring reviews with an exchangeable backend, and checking the scores."""
 
 from typing import Protocol
 

@@ -1,4 +1,4 @@
-"""Scoring reviews, and judging the scores."""
+"""Scoring reviews, and checking the scores."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.dates import strict_timestamp
+from starsift.functions.dates import epoch, strict_timestamp
 from starsift.functions.text import is_blank
 from starsift.operators.scaling import compute_once
 from starsift.schemas import FEED_RECORD
@@ -71,11 +71,29 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def good_records(parsed: DataFrame) -> DataFrame:
+def good_records(parsed: DataFrame, *other_columns: str) -> DataFrame:
     """The feed rows among parsed lines, repeats included."""
-    return parsed.where(F.col("status") == OK).select(*FEED_RECORD)
+    return parsed.where(F.col("status") == OK).select(*FEED_RECORD, *other_columns)
 
 
 def ingest_feed(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The good records of all dumps. ``plans.ingest`` also keeps the lines that are not."""
-    return good_records(parse_feed_lines(read_feed_lines(spark, paths)))
+    """The good records of all dumps. ``plans.ingest`` also keeps the lines that are not.
+
+    ``fetched_at`` is the time, in UTC, at which a record's dump was last written.
+    """
+    return _as_feed(spark.read.text(paths, recursiveFileLookup=True))
+
+
+def stream_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """``ingest_feed`` as a stream of the dumps that land in a folder."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _as_feed(reader.text(folder))
+
+
+def _as_feed(text_files: DataFrame) -> DataFrame:
+    written = F.unix_micros("_metadata.file_modification_time")
+    fetched_at = F.timestamp_add("MICROSECOND", written, epoch()).alias("fetched_at")
+    lines = text_files.select(F.col("value").alias("raw_line"), fetched_at)
+    return good_records(parse_feed_lines(lines), "fetched_at")

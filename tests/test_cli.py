@@ -1,14 +1,22 @@
 """The command line, from raw files to the report. All reviews and banks are made up."""
 
 import json
+import os
+from datetime import datetime
 
 import pytest
 
 from starsift.cli import main
+from starsift.plans.history import review_states_table
+from starsift.plans.totals import monthly_summary_table
+from starsift.plans.vocabulary import StoredVocabulary
 from starsift.queries.catalog import all_queries
+from starsift.sources.csv_files import read_reviews_csv
+from starsift.sources.tables import table_path
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming.incidents import ComplaintBursts
 from starsift.streaming.ratings import CurrentRatings
+from starsift.streaming.stages import PrepareStream
 from tests.helpers import rows
 
 REVIEWS = [
@@ -66,6 +74,54 @@ def test_all_stages_at_once(spark, run, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/run/report/001/insights")) == INSIGHTS
 
 
+def test_maintenance_commands(spark, run, tmp_path, capsys):
+    (tmp_path / "fixes.csv").write_text(
+        "row_id,review_id,review,bank,rating,sentiment_label,sentiment_score,identified_theme(s)\n"
+        "9,7,Bad,Alpha Bank,1,,,\n10,7,Good,Alpha Bank,5,,,\n11,8,Awful,Beta Bank,1,FAILED,0.5,\n"
+    )
+    run("upsert-banks --roster @roster.csv --warehouse @warehouse")
+    run("check --input @fixes.csv --warehouse @warehouse --output @checked")
+    rejected = spark.read.parquet(f"{tmp_path}/checked/rejected")
+    assert rows(rejected, "row_id", "reasons") == [(10, ["key_repeated"])]
+
+    run("upsert-reviews --input @fixes.csv --warehouse @warehouse")
+    run("rescore --warehouse @warehouse")
+    run("compact --warehouse @warehouse")
+    assert capsys.readouterr().out.count("-upsert-") == 2
+    run("export --warehouse @warehouse --output @view")
+    view = rows(spark.read.parquet(f"{tmp_path}/view"), "review_id", "sentiment_label")
+    assert view == [(7, "POSITIVE"), (8, "NEGATIVE")]
+
+    run("train --warehouse @warehouse --output @model")
+    run("enrich --input @fixes.csv --output @scored --sentiment trained:@model")
+    labels = dict(rows(read_reviews_csv(spark, f"{tmp_path}/scored"), "review", "sentiment_label"))
+    assert (labels["Good"], labels["Awful"]) == ("POSITIVE", "NEGATIVE")
+
+
+def test_raw_dumps_feed_a_stream_and_a_merge(spark, run, tmp_path):
+    dump = tmp_path / "dumps" / "alpha" / "january.jsonl"
+    dump.parent.mkdir(parents=True)
+    dump.write_text((tmp_path / "feed.jsonl").read_text())
+    os.utime(dump, (86400, 86400))
+    run("stream-prepare --dumps --input @dumps --apps @apps.csv --output @live --checkpoint @at")
+    assert PrepareStream(spark, f"{tmp_path}/live").reviews.read().count() == 4
+    run("merge-fetches --input @dumps --batch january --output @states")
+    states = review_states_table(spark, f"{tmp_path}/states").read()
+    assert rows(states, "last_fetched_at") == [(datetime(1970, 1, 2),)] * len(REVIEWS)
+
+
+def test_stored_figures_take_a_batch_once(spark, run, awkward, awkward_dir, tmp_path):
+    facts, collected = (table_path(awkward_dir, name) for name in ("reviews", "collected_reviews"))
+    for _ in range(2):
+        run(f"refresh-summary --input {facts} --batch first --output @summary")
+        run(f"update-vocabulary --input {collected} --batch first --output @terms")
+    summary = monthly_summary_table(spark, f"{tmp_path}/summary").read()
+    dated = awkward.reviews.where("review_date IS NOT NULL").count()
+    assert summary.groupBy().sum("review_count").first()[0] == dated
+    terms = StoredVocabulary(spark, f"{tmp_path}/terms").terms.read()
+    assert set(rows(terms, "old_doc_freq")) == {(0,)}
+
+
 def test_a_mistyped_warehouse_or_backend_is_an_error(run):
     with pytest.raises(FileNotFoundError):
         run("report --warehouse @nowhere --output @report")

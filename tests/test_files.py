@@ -19,7 +19,7 @@ from tests.helpers import assert_same_rows, rows, stored_rows, texts
 from tests.plain_python import is_blank
 
 
-def judge_line(line: str | None) -> tuple:
+def parse_line(line: str | None) -> tuple:
     """A dump line's status and fields."""
     nothing = (None,) * len(FEED_RECORD)
     if is_blank(line):
@@ -60,18 +60,18 @@ def split_exports(data_dir: str) -> tuple[list, list, list]:
     return sound, too_wide, refused
 
 
-def test_dump_lines_are_judged_as_a_strict_json_parser_would(spark, any_dir):
+def test_dump_lines_are_parsed_as_a_strict_json_parser_would(spark, any_dir):
     lines = stored_rows(any_dir, "feed_lines")
-    expected = [(n["line_id"], n["file_name"], *judge_line(n["raw_line"])) for n in lines]
+    expected = [(n["line_id"], n["file_name"], *parse_line(n["raw_line"])) for n in lines]
     assert {row[2] for row in expected} == {"ok", "blank", "malformed", "incomplete"}
     assert_same_rows(rows(files.ingest_feed_dumps(spark, any_dir)), expected)
 
 
 def test_good_records_and_refused_lines_are_stored_apart(spark, awkward_dir, tmp_path):
     ingest.ingest_feed_dumps(read_table(spark, awkward_dir, "feed_lines"), str(tmp_path))
-    judged = [(n, judge_line(n["raw_line"])) for n in stored_rows(awkward_dir, "feed_lines")]
-    good = [row[1:] for _, row in judged if row[0] == "ok"]
-    refused = [(*n.values(), row[0]) for n, row in judged if row[0] not in ("ok", "blank")]
+    parsed = [(n, parse_line(n["raw_line"])) for n in stored_rows(awkward_dir, "feed_lines")]
+    good = [row[1:] for _, row in parsed if row[0] == "ok"]
+    refused = [(*n.values(), row[0]) for n, row in parsed if row[0] not in ("ok", "blank")]
     assert_same_rows(rows(spark.read.parquet(f"{tmp_path}/feed")), good)
     assert_same_rows(rows(spark.read.parquet(f"{tmp_path}/quarantine")), refused)
     landed = [tuple(row.values())[:-1] for row in stored_rows(awkward_dir, "review_feed")]

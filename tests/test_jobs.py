@@ -18,6 +18,7 @@ from starsift.queries import warehouse as warehouse_queries
 from starsift.queries.report import RUN_ALL_STAGES_SQL
 from starsift.schemas import REVIEW_FEED, REVIEWS, MissingColumnsError, empty_table
 from starsift.sources.csv_files import read_reviews_csv
+from starsift.sources.stored_table import ConcurrentWriteError
 from starsift.sources.warehouse import Warehouse
 from tests.helpers import Stopped, assert_matches_sql, column, rows, sql_rows, table
 
@@ -123,6 +124,18 @@ def test_later_loads_get_later_keys_and_keep_a_given_source(awkward, warehouse):
     assert new_sources == sorted(["Google Play Store", "Branch"] * first.inserted_rows)[::-1]
 
 
+def test_overlapping_loads_cannot_hand_out_the_same_keys(spark, awkward, warehouse, monkeypatch):
+    def another_load(*_):
+        load.load_reviews(records, Warehouse(spark, warehouse.path), awkward.abbreviations)
+
+    records = awkward.staged_reviews
+    monkeypatch.setattr(warehouse, "set_aside", another_load)
+    with pytest.raises(ConcurrentWriteError):
+        load.load_reviews(records, warehouse, awkward.abbreviations)
+    keys = column(warehouse.reviews.read(), "review_id")
+    assert len(set(keys)) == len(keys) > awkward.reviews.count()
+
+
 def test_a_load_stops_before_writing_without_banks_or_identifier(spark, awkward, tmp_path):
     bankless = Warehouse(spark, str(tmp_path))
     with pytest.raises(load.EmptyDimensionError):

@@ -20,7 +20,7 @@ from tests.plain_python import edit_distance, strip
 TAGGED = "review_id bigint, review string, rating int, posted_at timestamp_ntz, bank string"
 
 
-def test_copies_are_judged_by_the_full_time_and_nulls_are_equal(spark):
+def test_copies_are_matched_by_the_full_time_and_nulls_are_equal(spark):
     ten, eleven = datetime(2024, 1, 5, 10), datetime(2024, 1, 5, 11)
     tagged = table(
         spark,
