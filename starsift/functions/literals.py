@@ -17,3 +17,8 @@ def constant(value: list | dict, data_type: str) -> Column:
     """
     text = json.dumps(value, separators=(",", ":"))
     return F.from_json(F.lit(text), data_type, {"mode": "FAILFAST"})
+
+
+def sql_text(text: str) -> str:
+    """Any text as a constant in SQL. Hexadecimal needs no quoting or escaping."""
+    return f"string(X'{text.encode().hex()}')"

@@ -203,7 +203,8 @@ def untagged_frequent_terms(
 ) -> DataFrame:
     """The commonest terms of the reviews that no rule catches: candidates for new keywords."""
     counts = (
-        drop_short_words(matcher.with_hits(cleaned).withColumn("untagged", F.size("hits") == 0))
+        drop_short_words(matcher.with_themes(cleaned))
+        .withColumn("untagged", F.size("themes") == 0)
         .transform(explode_terms, "untagged")
         .groupBy("term")
         .agg(_holders(F.col("untagged")).alias("untagged_count"), _holders().alias("doc_freq"))

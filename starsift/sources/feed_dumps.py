@@ -9,6 +9,7 @@ from starsift.functions.dates import epoch, strict_timestamp
 from starsift.functions.text import is_blank
 from starsift.operators.scaling import compute_once
 from starsift.schemas import FEED_RECORD
+from starsift.sources.tables import file_stream
 
 # What became of a line.
 OK = "ok"
@@ -86,10 +87,7 @@ def ingest_feed(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def stream_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``ingest_feed`` as a stream of the dumps that land in a folder."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_feed(reader.text(folder))
+    return _as_feed(file_stream(spark, files_per_batch).text(folder, recursiveFileLookup=True))
 
 
 def _as_feed(text_files: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from starsift.concurrency import run_together
 from starsift.schemas import TABLES, conform
@@ -28,6 +29,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return run_together(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of the files that land in a folder, however old they are when they do."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet folder that does not exist yet, and return its rows as stored."""
     df.write.parquet(path)

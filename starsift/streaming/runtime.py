@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.schemas import Schema, ddl, require_columns
 from starsift.sources.scratch import scratch_path
 from starsift.sources.stored_table import StoredTable
+from starsift.sources.tables import file_stream
 
 # State without a watermark outgrows the heap, so it goes to RocksDB unless the session chooses.
 _STATE_SETTINGS = {
@@ -74,10 +75,7 @@ def read_stream(
     spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(ddl(schema))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return file_stream(spark, files_per_batch).schema(ddl(schema)).parquet(folder)
 
 
 def replay(spark: SparkSession, path: str, schema: Schema, batches: int = 3) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from starsift.operators.themes import rules_table
 from starsift.plans.enrich import Enricher
 from starsift.queries import feed, keywords, report, sentiment, warehouse
 from starsift.sources.tables import read_table, table_path
@@ -22,6 +23,18 @@ def test_enrichment_neither_shuffles_nor_leaves_the_jvm(awkward):
     assert plan.count("lower(") == 1
 
 
+@pytest.mark.parametrize("themes, keywords_each", [(1, 148), (50, 1), (120, 1), (30, 10)])
+def test_generated_methods_stay_short_enough_to_be_compiled(
+    spark, awkward, setting, capsys, themes, keywords_each
+):
+    setting("spark.sql.adaptive.enabled", "false")
+    rules = {f"T{t}": [f"k{t} {k}" for k in range(keywords_each)] for t in range(themes)}
+    enricher = Enricher.from_lexicon(awkward.lexicon, rules_table(spark, rules))
+    enricher.enrich(awkward.staged_reviews).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -104,9 +104,10 @@ def test_too_many_keywords_to_inline_give_the_same(spark, awkward_dir, whole_wor
     short_keywords = rules_table(spark, {"Short": ["", " ", "x", "𝒜", "d s"]})
     rules = read_table(spark, awkward_dir, "theme_rules").unionByName(short_keywords)
     cleaned = cleaned_collected(spark, awkward_dir)
-    joined = KeywordMatcher(rules, whole_words, inline_keywords=2).with_hits(cleaned)
-    inlined = KeywordMatcher(rules, whole_words).with_hits(cleaned)
-    assert column(joined, "hits") == column(inlined, "hits")
+    joined = KeywordMatcher(rules, whole_words, inline_keywords=2)
+    inlined = KeywordMatcher(rules, whole_words)
+    assert rows(joined.with_hits(cleaned)) == rows(inlined.with_hits(cleaned))
+    assert rows(joined.with_themes(cleaned)) == rows(inlined.with_themes(cleaned))
 
 
 def test_versions_of_a_crowded_review_are_found_in_chunks(spark, awkward_dir, setting):

@@ -1,5 +1,6 @@
 """Streams that are stopped and restarted, and rows that come late."""
 
+import os
 from datetime import datetime, timedelta
 from itertools import count
 
@@ -56,7 +57,10 @@ def deliver(spark, tmp_path):
 
     def run(job, fetches: list[tuple], *inputs) -> None:
         batch = arrow_table(REVIEW_FEED, [fetch(*entry) for entry in fetches])
-        pq.write_table(batch, landed / f"{next(numbers)}.parquet")
+        number = next(numbers)
+        pq.write_table(batch, landed / f"{number}.parquet")
+        # Each file is a month older than the one before it, as when an archive is moved in.
+        os.utime(landed / f"{number}.parquet", (NOON.timestamp() - number * 30 * 86400,) * 2)
         feed = read_stream(spark, str(landed), REVIEW_FEED)
         await_all(job.start(feed, *inputs, Schedule(f"{tmp_path}/progress")))
 
