@@ -25,6 +25,10 @@ class Folder:
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def create_marker(self, name: str) -> None:
         """Create an empty file, which appears whole or not at all."""
         self._files.create(self._hadoop.fs.Path(self._path, name), False).close()

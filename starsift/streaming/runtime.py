@@ -3,7 +3,7 @@
 import math
 import posixpath
 import threading
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -33,10 +33,14 @@ class Schedule:
 
     With ``every``, such as "1 minute", it keeps running. Without, it works off what has landed and
     stops; starting it again with the same ``checkpoint`` takes up what came since.
+
+    ``partitions`` cuts the state into so many parts, unless the session sets its own number of
+    shuffle partitions. Spark fixes that number at the first start.
     """
 
     checkpoint: str
     every: str | None = None
+    partitions: int | None = None
 
     def update_table(
         self,
@@ -67,7 +71,8 @@ class Schedule:
             .option("checkpointLocation", f"{self.checkpoint}/{posixpath.basename(table.path)}")
             .trigger(**trigger)
         )
-        with _state_on_disk(stream.sparkSession):
+        sizing = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
+        with _unless_set(stream.sparkSession, _STATE_SETTINGS | sizing):
             return writer.start()
 
 
@@ -123,12 +128,12 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], lowest: Sequence[str]
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they can be put back right after."""
     with _starting:
-        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
+            spark.conf.set(key, settings[key])
         try:
             yield
         finally:

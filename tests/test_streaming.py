@@ -171,3 +171,18 @@ def test_starting_a_stream_leaves_the_sessions_settings_alone(spark, tmp_path, d
     before = spark.conf.getAll
     deliver(PainPointAlerts(spark, str(tmp_path)), [])
     assert spark.conf.getAll == before
+
+
+def test_state_is_sized_by_the_schedule_unless_the_session_chooses(
+    spark, awkward_dir, tmp_path, setting
+):
+    def state_parts(name: str) -> int:
+        feed = replay(spark, table_path(awkward_dir, "review_feed"), REVIEW_FEED, batches=1)
+        job = PainPointAlerts(spark, f"{tmp_path}/{name}")
+        await_all(job.start(feed, Schedule(f"{tmp_path}/{name}/progress", partitions=2)))
+        return len(list(tmp_path.glob(f"{name}/progress/*/state/0/[0-9]*")))
+
+    setting("spark.sql.shuffle.partitions", "3")
+    assert state_parts("chosen") == 3
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    assert state_parts("unset") == 2
