@@ -1,8 +1,8 @@
 """From raw documents to a tokenized training mix, with the operators of ``starsift.llm``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. Its
-result is stored as Parquet in the shared folder and is the next stage's ``docs``, so a lost executor
-never costs more than part of one stage.
+result is stored as Parquet in the shared folder and is the next stage's ``docs``, so a lost
+executor never costs more than part of one stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession

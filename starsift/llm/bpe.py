@@ -54,11 +54,12 @@ CONTRACT_PAIRS_SQL = """
     SELECT word, token FROM tokens WHERE done ORDER BY word, start"""
 
 JOIN_TOKENS_SQL = """
-    SELECT text_no, unhex(string_agg(hex, '' ORDER BY position)) AS content,
+    SELECT text_no, unhex(array_to_string(list(hex ORDER BY position), '')) AS content,
            count(hex) AS known_tokens
     FROM text_tokens JOIN vocabulary USING (token)
     GROUP BY text_no"""
 
+_ONE_WORD = r"\A ?\p{L}+\z"
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _WORD_BYTES_AT_ONCE = 2 << 20
 _TOKENS_AT_ONCE = 1 << 18
@@ -126,7 +127,8 @@ def _encode_partition(
     with _connect() as database:
         encoder = _Encoder(database, vocabulary, merges)
         for texts in arrays:
-            yield from map(encoder.encode, slices(texts, pc.binary_length(texts), _TEXT_BYTES_AT_ONCE))
+            for part in slices(texts, pc.binary_length(texts), _TEXT_BYTES_AT_ONCE):
+                yield encoder.encode(part)
 
 
 class _Encoder:
@@ -138,19 +140,28 @@ class _Encoder:
         single_bytes = pc.index_in([bytes([byte]) for byte in range(256)], vocabulary["content"])
         self._byte_tokens = vocabulary["token"].take(single_bytes).to_numpy()
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._known_words = pa.array([], pa.binary())
+        self._known_words = pa.array([], pa.large_binary())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
         self._pair_ranks: dict[tuple[int, int], int] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Only distinct chunks are split, and only new words are merged."""
-        chunks, text_offsets = _cut_before_spaces(texts.to_pylist())
+        chunks, text_offsets = _cut_into_chunks(texts.to_pylist())
         chunks = chunks.dictionary_encode()
-        split = [self._split(c.decode(errors="replace")) for c in chunks.dictionary.to_pylist()]
-        words = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
+        # Most chunks are a single word, and need not become Python strings to be split.
+        is_word = pc.match_substring_regex(chunks.dictionary.view(pa.large_string()), _ONE_WORD)
+        whole, compound = pc.indices_nonzero(is_word), pc.indices_nonzero(pc.invert(is_word))
+        split = [
+            self._split(chunk.decode(errors="replace"))
+            for chunk in chunks.dictionary.take(compound).to_pylist()
+        ]
+        parts = pa.array(list(chain.from_iterable(split)), pa.large_binary())
+        words = pa.concat_arrays([chunks.dictionary.take(whole), parts]).dictionary_encode()
         word_ids = self._look_up(words.dictionary).take(words.indices)
-        chunk_ids = _concatenate_runs(word_ids, offsets_of(list(map(len, split))))
-        return _concatenate_runs(chunk_ids.take(chunks.indices), text_offsets)
+
+        chunk_ids = _concatenate_runs(word_ids, offsets_of([1] * len(whole) + [*map(len, split)]))
+        places = np.argsort(pa.concat_arrays([whole, compound]).to_numpy())
+        return _concatenate_runs(chunk_ids.take(places[chunks.indices.to_numpy()]), text_offsets)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         places = np.full(len(words), -1)
@@ -217,11 +228,11 @@ class _Encoder:
         return [token for token in tokens if token is not None]
 
 
-def _cut_before_spaces(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+def _cut_into_chunks(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into chunks, and tell at which chunk each text starts.
 
-    A space that is followed by anything but white space always starts a word of ``SPLIT_PATTERN``,
-    so the chunks split into the same words as the whole text does.
+    Under ``SPLIT_PATTERN`` a space before anything but white space always starts a word, and so
+    does an ASCII character that ends a run of letters. Chunks thus split like the whole text.
     """
     joined, text_starts = b"".join(texts), offsets_of(list(map(len, texts)))
     data = np.frombuffer(joined, np.uint8)
@@ -230,6 +241,8 @@ def _cut_before_spaces(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[(following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_BYTES)]] = True
     is_cut[text_starts - 1] = False
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.llm.radix_trie import RadixTrie
-from starsift.llm.texts import identified_texts, slices
+from starsift.llm.texts import identified_texts, record_batch, slices
 from starsift.sources.scratch import materialize, scratch_path
 
 # Every run of white space but a lone space, which is by far the commonest and needs no change.
@@ -52,7 +52,11 @@ _VERDICT = pa.schema(
 
 
 def find_exact_duplicates(
-    docs: DataFrame, *, memory_bytes: int = 128 << 20, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    *,
+    memory_bytes: int = 128 << 20,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """For each row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
@@ -106,7 +110,7 @@ def _choose_delegates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 claims.append((delegate, ticket, route, len(copies), content))
                 # Routed by their own ids, the other copies spread over all partitions.
                 claims += [(doc_id, ticket, doc_id, 0, None) for doc_id, _ in others]
-            yield _record_batch(claims, _CLAIM)
+            yield record_batch(claims, _CLAIM)
 
 
 def _decide(
@@ -114,7 +118,7 @@ def _decide(
 ) -> Iterator[pa.RecordBatch]:
     with RadixTrie(spill_folder, memory_bytes) as trie:
         for verdicts in batched(_verdicts(trie, batches), _ROWS_PER_BATCH):
-            yield _record_batch(verdicts, _VERDICT)
+            yield record_batch(verdicts, _VERDICT)
 
 
 def _verdicts(trie: RadixTrie, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -130,7 +134,3 @@ def _verdicts(trie: RadixTrie, batches: Iterator[pa.RecordBatch]) -> Iterator[tu
         digest = hashlib.sha256(content).hexdigest()
         for place, (doc_id, ticket, _) in enumerate(sorted(delegates)):
             yield doc_id, ticket, keep_id, size, place == 0, digest
-
-
-def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch(dict(zip(schema.names, zip(*rows))), schema)

@@ -29,6 +29,7 @@ _LETTER = r"\p{L}"
 _LONGEST_NGRAM = 4
 _EXCERPT_WORDS = (2, 5, 12)
 _MOST_LANGUAGES_WITH_ALL_SPLITS = 5
+_SMALLEST_HADAMARD_ORDER = 16
 # Digits and punctuation tell little about a language, so they only separate words.
 _ASCII_LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256))
 
@@ -49,7 +50,8 @@ class LanguageModel:
             np.logaddexp(0, -bit * margins) @ (weighted * (self.code == bit)).T for bit in (1, -1)
         )
         # Two codewords differ in about half of the bits, which all weigh the same evidence.
-        nearness = np.exp((distances.min(axis=1, keepdims=True) - distances) * 2 / (margins.shape[1] + 1))
+        distances /= (margins.shape[1] + 1) / 2
+        nearness = np.exp(distances.min(axis=1, keepdims=True) - distances)
         return nearness / nearness.sum(axis=1, keepdims=True)
 
 
@@ -59,7 +61,8 @@ def codewords(languages: int) -> np.ndarray:
     if languages <= _MOST_LANGUAGES_WITH_ALL_SPLITS:
         bits = np.arange(1, 2 ** max(languages - 1, 1)) >> rows
     else:
-        bits = np.bitwise_count(np.arange(1, 2 ** (languages - 1).bit_length()) & rows)
+        order = max(_SMALLEST_HADAMARD_ORDER, 2 ** (languages - 1).bit_length())
+        bits = np.bitwise_count(np.arange(1, order) & rows)
     return np.where(bits & 1, 1, -1)
 
 
@@ -107,8 +110,8 @@ def identify_languages(
     """Add ``lang_pred``, its ``score`` from 0 to 1, and whether the choice is ``ambiguous``.
 
     A choice is ambiguous if its score leads the next language's by less than ``min_lead``; a tie
-    goes to the first language by name. Only the text is looked at, all of it. A text that is null or
-    has no letter is ``und`` with score 0 and ambiguous, as is every text if the model knows no
+    goes to the first language by name. Only the text is looked at, all of it. A text that is null
+    or has no letter is ``und`` with score 0 and ambiguous, as is every text if the model knows no
     language. Every row stays, and columns with these three names are replaced.
     """
     fields = {"lang_pred": "string", "score": "double", "ambiguous": "boolean"}
@@ -150,7 +153,7 @@ def _examples(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         for part in slices(batch, pc.binary_length(batch["text"])):
             texts = [_words(text) for text in part["text"].to_pylist()]
             for length in (0, *_EXCERPT_WORDS):
-                rows = [_ngrams(_excerpt(words, length, seed) if length else words) for words in texts]
+                rows = [_ngrams(_excerpt(words, length or len(words), seed)) for words in texts]
                 yield pa.record_batch(
                     {
                         "lang": part["lang"],

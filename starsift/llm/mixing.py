@@ -62,8 +62,8 @@ def plan_mix(
 
     Null is a source like any other, and a source without a weight gets nothing. Null and wordless
     texts have size 0, and nothing is taken from them. Rows with a repeated or null id are documents
-    of their own. Tied quotients go to the earlier source or shard. An empty table gives no rows, and
-    other columns are ignored.
+    of their own. Tied quotients go to the earlier source or shard. An empty table gives no rows,
+    and other columns are ignored.
     """
     sized = materialize(
         docs.select(

@@ -2,9 +2,9 @@
 
 Two logistic regressions see different things. The *content* view reads the words. The *metadata*
 view never sees a word, only the page's catalogue entry (source, language) and its measurements:
-size, lines, compressibility and the shares of capitals, digits and symbols. In each exchange, either
-view labels the documents that it is surest about for the other one to learn from (Blum and Mitchell,
-1998). At the end both are calibrated on held-out labels, and their evidence is added up.
+size, lines, compressibility and the shares of capitals, digits and symbols. In each exchange,
+either view labels the documents that it is surest about for the other one to learn from (Blum and
+Mitchell, 1998). At the end both are calibrated on held-out labels, and their evidence is added up.
 """
 
 import math

@@ -1,7 +1,8 @@
 """Each corpus operator as a function ``(spark, data_dir) -> DataFrame``.
 
-The results hold counts and digests in place of texts, which makes them cheap to store and to compare
-between runs. Where SQL can state one, a constant ``<QUERY>_SQL`` beside it does so for DuckDB.
+The results hold counts and digests in place of texts, which makes them cheap to store and to
+compare between runs. Where SQL can state one, a constant ``<QUERY>_SQL`` beside it does so for
+DuckDB.
 """
 
 import math
@@ -61,7 +62,7 @@ EXACT_TOP_K_SQL = """
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: their number by kind, a digest of the patterns' own, and all spans."""
+    """Each document's secrets: the patterns' matches, counted and digested, and all spans."""
     docs = _documents(spark, data_dir)
     found = find_secrets(spread(docs), fit_secret_tagger(planted_examples(docs)))
 
@@ -141,11 +142,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(decoded: DataFrame, *more: str) -> DataFrame:
-    """The figures of ``bpe_round_trip`` for encoded and decoded documents, then ``more`` columns."""
+    """The figures of ``bpe_round_trip`` for encoded and decoded rows, then ``more`` columns."""
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         *more,
     )
@@ -167,17 +169,20 @@ SUBSTRING_DEDUP_SQL = r"""
     ), windows AS (
         SELECT *, string_agg(word, ' ') OVER ahead AS content, count(*) OVER ahead = 20 AS is_whole
         FROM words
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+        WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING
+        )
     ), repeats AS (
-        SELECT doc_id, word, place,
-               is_whole AND row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1 AS again
+        SELECT doc_id, word, place, is_whole AND
+               row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1 AS again
         FROM windows
     ), judged AS (
         SELECT *, bool_or(again) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone
         FROM repeats
     )
     SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
-           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), ''))
+               AS kept_sha256
     FROM texts LEFT JOIN judged USING (doc_id)
     GROUP BY doc_id"""
 

@@ -123,5 +123,8 @@ def _agree_until(left: bytes, right: bytes, start: int, stop: int) -> int:
         return stop
     while stop - start > 1:
         middle = (start + stop) // 2
-        start, stop = (middle, stop) if left[start:middle] == right[start:middle] else (start, middle)
+        if left[start:middle] == right[start:middle]:
+            start = middle
+        else:
+            stop = middle
     return start

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
+from math import inf
 
 import numpy as np
 
@@ -28,39 +30,39 @@ class ChainModel:
         return sum(table.take(values, axis=0) for table, values in zip(self.weights, features))
 
     def decode(self, emissions: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """The best tags, by Viterbi, of sequences that start at ``firsts`` and lie between outsides.
+        """The best tags, by Viterbi, of the sequences that start at ``firsts``.
 
-        If outside leads at a token by more than any neighbours' transitions could give back, every
-        best path is outside there. Such tokens, nearly all in prose, cut the chains into short
-        independent runs, which are decoded side by side. The result is still exact.
+        A token is quiet if outside leads there by more than transitions can give back. In the
+        middle of five quiet tokens every best path is outside, since turning its tags around that
+        token to outside would raise its score. Such tokens, nearly all in prose, cut the chains
+        into short independent runs, and only those are decoded. The result is still exact.
         """
-        into = (self.transitions - self.transitions[:, [OUTSIDE]]).max(axis=0)
-        out_of = (self.transitions - self.transitions[OUTSIDE]).max(axis=1)
-        lead = into + out_of
-        open_tokens = np.flatnonzero(
-            (emissions[:, 0] >= -lead[BEGIN]) | (emissions[:, 1] >= -lead[INSIDE])
-        )
-        starts = np.flatnonzero((np.diff(open_tokens, prepend=-2) > 1) | np.isin(open_tokens, firsts))
+        gain_per_step = self.transitions.max() - self.transitions[OUTSIDE, OUTSIDE]
+        lead = gain_per_step + max(gain_per_step, np.ptp(self.transitions) / 2)
+        loud = np.flatnonzero(np.maximum(*emissions.T) >= -lead)
+        open_tokens = np.unique((loud[:, None] + np.arange(-2, 3)).clip(0, len(emissions) - 1))
+        starts_run = (np.diff(open_tokens, prepend=-2) > 1) | np.isin(open_tokens, firsts)
+        scores, transitions = emissions[open_tokens].tolist(), self.transitions.tolist()
         tags = np.full(len(emissions), OUTSIDE, np.int8)
-        tags[open_tokens] = self._viterbi(np.pad(emissions[open_tokens], ((0, 0), (1, 0))), starts)
+        tags[open_tokens] = [
+            tag
+            for start, stop in pairwise([*np.flatnonzero(starts_run).tolist(), len(scores)])
+            for tag in viterbi(scores[start:stop], transitions)
+        ]
         return tags
 
-    def _viterbi(self, scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        is_start = np.zeros(len(scores) + 1, bool)
-        is_start[starts] = is_start[-1] = True
-        came_from = np.zeros(scores.shape, np.int8)
-        scores[starts] += self.transitions[OUTSIDE]
-        at = starts
-        while len(at := at[~is_start[at + 1]] + 1):
-            paths = scores[at - 1, :, None] + self.transitions
-            came_from[at] = paths.argmax(axis=1)
-            scores[at] += paths.max(axis=1)
-        tags = np.zeros(len(scores), np.int8)
-        at = np.flatnonzero(is_start[1:])
-        tags[at] = (scores[at] + self.transitions[:, OUTSIDE]).argmax(axis=1)
-        while len(at := at[~is_start[at]] - 1):
-            tags[at] = came_from[at + 1, tags[at + 1]]
-        return tags
+
+def viterbi(emissions: list[list[float]], transitions: list[list[float]]) -> list[int]:
+    """The best tags of one run of tokens, with outside before and after it."""
+    best, came_from = [0.0, -inf, -inf], []
+    for begin, inside in [*emissions, (-inf, -inf)]:
+        arrivals = [[best[a] + transitions[a][b] for a in TAGS] for b in TAGS]
+        came_from.append([paths.index(max(paths)) for paths in arrivals])
+        best = [max(paths) + score for paths, score in zip(arrivals, (0.0, begin, inside))]
+    tags = [OUTSIDE]
+    for previous in reversed(came_from[1:]):
+        tags.append(previous[tags[-1]])
+    return tags[:0:-1]
 
 
 def marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -58,7 +58,7 @@ def plant_secrets(
     result, spans, done = "", [], 0
     for place, (before, secret, after) in [*zip(places, snippets), (len(text), ("", "", ""))]:
         shift = len(result) - done
-        spans += [(start + shift, stop + shift) for _, start, stop in known if done <= start < place]
+        spans += [(start + shift, end + shift) for _, start, end in known if done <= start < place]
         result += text[done:place] + before
         if secret:
             spans.append((len(result), len(result) + len(secret)))
@@ -96,13 +96,14 @@ def _issued_key(random: Random) -> str:
 
 def _secret_value(random: Random, words: list[str]) -> str:
     word = "".join(filter(str.isalpha, random.choice(words)))[:12] or "pass"
+    mark = random.choice(["", "", "!", "_", "#"])
     return random.choice(
         [
             _issued_key(random),
             _drawn(random, random.choice([_HEX, _HEX, _HEX.upper()]), 16, 64),
             _drawn(random, _BASE62, 8, 24),
             _drawn(random, _BASE62 + "+/", 24, 44) + random.choice(["", "=", "=="]),
-            word.title() + random.choice(["", "", "!", "_", "#"]) + _drawn(random, string.digits, 2, 4),
+            word.title() + mark + _drawn(random, string.digits, 2, 4),
             _uuid(random),
         ]
     )

@@ -9,20 +9,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.llm.learning import bounded_sample
 from starsift.llm.secrets import crf
 from starsift.llm.secrets.examples import plant_secrets
 from starsift.llm.secrets.patterns import PATTERNS, Span, pattern_spans
 from starsift.llm.secrets.tokens import TEMPLATE_SIZE, TEMPLATES, Tokens
-from starsift.llm.texts import sliced_udf, slices, whole_text
+from starsift.llm.texts import record_batch, sliced_udf, slices, whole_text
 from starsift.sources.scratch import materialize
 
 TAGGED = "crf"
 KINDS = (*PATTERNS, TAGGED)
 
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
-_LABELS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+_PLACE = {"start": pa.int32(), "end": pa.int32()}
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), **_PLACE}))
+_EXAMPLE = pa.schema({"text": pa.string(), "spans": pa.list_(pa.struct(_PLACE))})
+_SEQUENCE = pa.schema({"features": pa.binary(), "tags": pa.binary()})
 _SEQUENCE_TOKENS = 32
 _SEQUENCES_PER_TEXT = 5
 
@@ -38,15 +41,17 @@ def planted_examples(
     texts = docs.select(whole_text(text_col).alias("text"))
     sample = materialize(bounded_sample(texts, "text", count, seed), "secret-sample")
     uses = F.sequence(F.lit(1), F.lit(count // max(sample.count(), 1)))
-    return materialize(
+    planted = (
         sample.withColumn("use", F.explode(uses))
         .repartition(docs.sparkSession.sparkContext.defaultParallelism)
-        .mapInArrow(partial(_plant, seed), "text string, spans array<struct<start: int, end: int>>"),
-        "secret-examples",
+        .mapInArrow(partial(_plant, seed), from_arrow_schema(_EXAMPLE))
     )
+    return materialize(planted, "secret-examples")
 
 
-def fit_secret_tagger(labelled: DataFrame, *, max_texts: int = 1200, seed: int = 0) -> crf.ChainModel:
+def fit_secret_tagger(
+    labelled: DataFrame, *, max_texts: int = 1200, seed: int = 0
+) -> crf.ChainModel:
     """Train the tagger on at most ``max_texts`` rows of ``text`` and ``spans``.
 
     Spans have ``start`` and ``end`` in code points; null means none. Features are taken from whole
@@ -57,7 +62,7 @@ def fit_secret_tagger(labelled: DataFrame, *, max_texts: int = 1200, seed: int =
     sequences = (
         bounded_sample(rows, "text", max_texts, seed)
         .repartition(labelled.sparkSession.sparkContext.defaultParallelism)
-        .mapInArrow(_training_sequences, "features binary, tags binary")
+        .mapInArrow(_training_sequences, from_arrow_schema(_SEQUENCE))
         .toArrow()
         .sort_by([("features", "ascending"), ("tags", "ascending")])
     )
@@ -75,8 +80,8 @@ def find_secrets(docs: DataFrame, tagger: crf.ChainModel, text_col: str = "text"
 
     The kinds are those of the fixed patterns, whose matches always stay, and ``crf`` for what the
     tagger marks. Spans are ordered by start and then as in ``KINDS``; those of different kinds may
-    overlap. Texts are scanned whole, and a null or empty one has no spans. Every row stays, repeated
-    or not, with its other columns; an earlier ``secrets`` is replaced.
+    overlap. Texts are scanned whole, and a null or empty one has no spans. Every row stays,
+    repeated or not, with its other columns; an earlier ``secrets`` is replaced.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -90,7 +95,7 @@ def find_secrets(docs: DataFrame, tagger: crf.ChainModel, text_col: str = "text"
 
 
 def redacted(text_col: str = "text", spans_col: str = "secrets", mask: str = "[SECRET]") -> Column:
-    """The text with ``mask`` in place of each span, or run of overlapping spans. Null stays null."""
+    """The text with ``mask`` in place of each span or overlapping spans. Null stays null."""
     text = F.col(text_col)
 
     def progress(done: Column, until: Column) -> Column:
@@ -98,7 +103,8 @@ def redacted(text_col: str = "text", spans_col: str = "secrets", mask: str = "[S
 
     def hide(state: Column, span: Column) -> Column:
         between = F.substring(text, state["until"] + 1, span["start"] - state["until"])
-        added = F.when(span["start"] >= state["until"], F.concat(between, F.lit(mask))).otherwise("")
+        overlaps = span["start"] < state["until"]
+        added = F.when(overlaps, "").otherwise(F.concat(between, F.lit(mask)))
         return progress(F.concat(state["done"], added), F.greatest(state["until"], span["end"]))
 
     def finish(state: Column) -> Column:
@@ -135,9 +141,7 @@ def _plant(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             # A bare hexadecimal string is as often a checksum or a number as it is a secret.
             known = [span for span in found if span[0] != "hex"]
             examples.append(plant_secrets(text, known, Random(f"{seed} {use} {text}")))
-        yield pa.RecordBatch.from_struct_array(
-            pa.array(examples, pa.struct({"text": pa.string(), "spans": _LABELS}))
-        )
+        yield record_batch(examples, _EXAMPLE)
 
 
 def _training_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,9 +161,7 @@ def _training_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                     within = places.clip(max=stop - 1)
                     padded = np.where(places < stop, tags[within], crf.PADDING)
                     sequences.append((features[within].tobytes(), padded.tobytes()))
-            yield pa.RecordBatch.from_struct_array(
-                pa.array(sequences, pa.struct({"features": pa.binary(), "tags": pa.binary()}))
-            )
+            yield record_batch(sequences, _SEQUENCE)
 
 
 def _true_tags(tokens: Tokens, texts: list[bytes], labels: list[list[dict] | None]) -> np.ndarray:

@@ -67,7 +67,8 @@ class Tokens:
         first_bytes = np.frombuffer(self._joined, np.uint8).take(self.starts)
         is_attached = self._classes.take(self.starts - 1) != 0
         # A shape is a mark itself, or the kinds of characters in a word and its rough length.
-        shapes = np.where(self._kinds == _MARK, first_bytes, 128 + (self._kinds << 4) + length_steps)
+        word_shapes = 128 + (self._kinds << 4) + length_steps
+        shapes = np.where(self._kinds == _MARK, first_bytes, word_shapes)
         yield from self._around(1 + 2 * shapes + is_attached, _SHAPE_OFFSETS)
         yield from self._around(self._words(lengths), _WORD_OFFSETS)
 

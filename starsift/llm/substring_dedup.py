@@ -31,7 +31,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starsift.llm.texts import identified_texts, index_ranges, offsets_of, slices, word_hashes
+from starsift.llm.texts import (
+    identified_texts,
+    index_ranges,
+    offsets_of,
+    record_batch,
+    slices,
+    utf8,
+    word_hashes,
+)
 from starsift.sources.scratch import materialize
 
 # A run of words in an earlier text: its document, its first position and the words.
@@ -67,14 +75,14 @@ def remove_repeated_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` and the removed ``spans``.
+    """For each row: ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` and ``spans``.
 
     A word is removed if it lies in ``window`` consecutive words that also start earlier: in a
     document with a smaller id, or earlier in the same one. Windows are judged on the input, so the
     first occurrence of a passage stays. ``kept_text`` is the other words, joined by single spaces.
-    A span has word positions ``start`` and ``stop``, and the ``source_id`` of a document in which
-    its beginning occurs earlier. ``anchor_words``, by default two fifths of a window, trades the
-    size of the index against chance matches and never changes what is removed.
+    A removed span has word positions ``start`` and ``stop``, and the ``source_id`` of a document in
+    which its beginning occurs earlier. ``anchor_words``, by default two fifths of a window, trades
+    the size of the index against chance matches and never changes what is removed.
 
     Null, empty and short texts lose nothing; long ones are parsed whole. A repeated row is not
     earlier than itself, so each of its copies gets the same result. Rows with a null id are left
@@ -83,7 +91,7 @@ def remove_repeated_passages(
     anchor_words = anchor_words or max(1, 2 * window // 5)
     if not 1 <= anchor_words <= window:
         raise ValueError("an anchor needs at least one word and at most a window")
-    texts = identified_texts(docs, id_col, text_col).withColumn("text", F.col("text").cast("binary"))
+    texts = identified_texts(docs, id_col, text_col).withColumn("text", utf8("text"))
     anchors = texts.mapInArrow(partial(_index, window, anchor_words), _ANCHOR)
     links = _link_to_first(materialize(anchors, "anchors"))
     requests = materialize(_request_blocks(links, window, anchor_words), "block-requests")
@@ -121,8 +129,8 @@ def factorize(
 ) -> Iterator[tuple[int, int, int | None]]:
     """Parse a document against reference blocks, trying the windows at the ascending ``starts``.
 
-    Yields ``start``, ``stop`` and the source document of each factor: the longest match in any block
-    that begins earlier in the corpus. Parsing resumes with the first window that crosses the
+    Yields ``start``, ``stop`` and the source document of each factor: the longest match in any
+    block that begins earlier in the corpus. Parsing resumes with the first window that crosses the
     factor's end, so matches that overlap a boundary are found too. A window that matches nothing is
     yielded without a source.
     """
@@ -244,17 +252,14 @@ def _python_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[tuple]]
             yield zip(*part.to_pydict().values())
 
 
-def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
-
-
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _python_rows(batches):
         blocks = []
         for doc_id, text, ranges in rows:
             words = text.split()
-            blocks += [(doc_id, start, stop, b" ".join(words[start:stop])) for start, stop in ranges]
-        yield _record_batch(blocks, _BLOCK)
+            for start, stop in ranges:
+                blocks.append((doc_id, start, stop, b" ".join(words[start:stop])))
+        yield record_batch(blocks, _BLOCK)
 
 
 def _parse(
@@ -275,7 +280,7 @@ def _parse(
                     if first < (doc_id, start):
                         source_id, digest = first[0], None
                 findings.append((doc_id, start, stop, source_id, digest))
-        yield _record_batch(findings, _FINDING)
+        yield record_batch(findings, _FINDING)
 
 
 def _windows_around(anchors: list[int], reach: int, last_start: int) -> Iterator[int]:
@@ -314,4 +319,4 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept += words[done:]
             kept_text = b" ".join(kept).decode(errors="replace")
             results.append((doc_id, len(words), len(words) - len(kept), kept_text, spans))
-        yield _record_batch(results, _RESULT)
+        yield record_batch(results, _RESULT)

@@ -81,6 +81,11 @@ def sliced_udf(
     )
 
 
+def record_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """Python rows as a batch to hand back to Spark."""
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     """A 64-bit hash of each word that is the same in every process."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

@@ -53,7 +53,8 @@ def nearest_vectors(
     if metric not in METRICS or min(k, block_dimensions, cell_values) < 1:
         raise ValueError(f"metric must be one of {METRICS}, and k and the sizes positive")
     sides = (queries, candidates)
-    exact = all(isinstance(df.schema[vector_col].dataType.elementType, IntegralType) for df in sides)
+    kinds = [df.schema[vector_col].dataType.elementType for df in sides]
+    exact = all(isinstance(kind, IntegralType) for kind in kinds)
     number = "long" if exact else "double"
     queries, candidates = (_usable(df, id_col, vector_col, number) for df in sides)
 

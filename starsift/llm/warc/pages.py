@@ -70,17 +70,14 @@ def list_archived_pages(spark: SparkSession, path: str) -> DataFrame:
 
     def records(kind: str, columns: str, size: Column, digest: Column) -> DataFrame:
         shared = "record_type string, target_uri string, page_id string, refers_to_page_id string"
-        return (
-            read_warc(spark, path, f"{shared}, {columns}")
-            .where(F.col("record_type") == kind)
-            .select(
-                F.col("page_id").cast("long"),
-                size.cast("long").alias("payload_bytes"),
-                digest.alias("payload_digest"),
-                "record_type",
-                F.col("refers_to_page_id").cast("long").alias("refers_to"),
-                F.col("target_uri").alias("url"),
-            )
+        of_kind = read_warc(spark, path, f"{shared}, {columns}", where=F.col("record_type") == kind)
+        return of_kind.select(
+            F.col("page_id").cast("long"),
+            size.cast("long").alias("payload_bytes"),
+            digest.alias("payload_digest"),
+            "record_type",
+            F.col("refers_to_page_id").cast("long").alias("refers_to"),
+            F.col("target_uri").alias("url"),
         )
 
     declared = F.substr("payload_digest", F.lit(len(_DIGEST_LABEL) + 1))
@@ -116,7 +113,8 @@ def _revisit_headers() -> dict[str, Column]:
 def _record_id(page_id: Column, url: Column) -> Column:
     """A name-based UUID, which a revisit can work out without seeing its response's record."""
     name = F.md5(F.concat_ws(" ", page_id, url, F.hex("content_key")))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    fields = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, fields, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _utc_now() -> Column:

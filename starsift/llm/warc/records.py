@@ -31,8 +31,8 @@ def scan_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], Callable[[],
     """Each record's headers, named in lower case, and a function that reads its block.
 
     The file must be seekable, and may be plain or gzipped. A block that is not asked for before the
-    next record is skipped by seeking; only gzip from other tools has to be inflated to find its end.
-    A malformed record, or a block that is cut short, raises ``ValueError``.
+    next record is skipped by seeking; only gzip from other tools has to be inflated to find its
+    end. A malformed record, or a block that is cut short, raises ``ValueError``.
     """
     start = 0
     while file.read(len(_SIZED_MEMBER)) == _SIZED_MEMBER:

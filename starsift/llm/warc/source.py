@@ -1,4 +1,4 @@
-"""The ``warc`` format for ``spark.read`` and ``DataFrame.write``.
+"""A Python data source for WARC files, used through ``read_warc`` and ``write_warc``.
 
 A row is a record. Besides those of ``DEFAULT_SCHEMA``, any string column stands for the header of
 the same name with hyphens for underscores, such as ``warc_ip_address``. A missing header is null.
@@ -18,7 +18,8 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -61,15 +62,25 @@ _BYTES_PER_RECORD = 1024
 _ROWS_UNPACKED_AT_ONCE = 256
 
 
-def read_warc(spark: SparkSession, path: str, schema: str = DEFAULT_SCHEMA, **options) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    schema: str = DEFAULT_SCHEMA,
+    where: Column | str = "true",
+    **options,
+) -> DataFrame:
     """The records of one archive, or of all ``.warc`` and ``.warc.gz`` files below a folder.
 
-    A folder without archives gives no rows; a missing path or a damaged archive raises. Small files
-    share a partition up to the option ``partition_bytes``, and a larger one is streamed by one task.
+    The header predicates in ``where`` are pushed into the reader. A folder without archives gives
+    no rows; a missing path or a damaged archive raises. Small files share a partition up to the
+    option ``partition_bytes``, and a larger one is streamed by one task.
     """
     _register(spark)
     options = {"min_partitions": spark.sparkContext.defaultParallelism, **options}
-    return spark.read.format(WarcSource.name()).schema(schema).options(**options).load(path)
+    records = spark.read.format(WarcSource.name()).schema(schema).options(**options).load(path)
+    # Spark 4.1 keeps one reader for each load, so a filter pushed by one use of the result would
+    # also apply to all others. No later filter is pushed through an observation.
+    return records.where(where).observe(f"warc-{uuid.uuid4().hex}", F.count("*").alias("records"))
 
 
 def write_warc(records: DataFrame, path: str, **options) -> None:
@@ -163,11 +174,11 @@ class WarcReader(datasource.DataSourceReader):
         with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as file:
             for headers, read_block in scan_records(file):
                 row = {column: headers.get(name) for column, name in self._header_of.items()}
-                row.update(content_length=int(headers["content-length"]), headers=headers, file=path)
+                row["content_length"] = int(headers["content-length"])
                 if all(_holds(predicate, row) for predicate in self._predicates):
                     if wants_block:
                         row.update(zip(_BLOCK_COLUMNS, split_block(headers, read_block())))
-                    yield row
+                    yield row | {"headers": headers, "file": path}
 
 
 @dataclass
