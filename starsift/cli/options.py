@@ -119,7 +119,7 @@ class Given:
 
     def existing_warehouse(self) -> Warehouse:
         warehouse = self.warehouse()
-        if not warehouse.banks.history():
+        if not warehouse.banks.exists():
             raise FileNotFoundError(f"there is no warehouse at {warehouse.path}")
         return warehouse
 

@@ -48,14 +48,15 @@ def check_constraints(records: DataFrame, aliases: DataFrame, stored: DataFrame)
 
     A key must be new to ``stored``, and of records that share one only the lowest ``row_id`` may
     use it. Records meet these facts through salted slices, so that neither a much repeated key nor
-    the null key sends its records to one task.
+    the null key sends its records to one task. Stored keys that no record offers go at the scan.
     """
     offered = with_salt(_with_numeric_ids(require_columns(records, _IDS)), "row_id")
+    taken = stored.select("review_id").join(offered_keys(records), "review_id", "left_semi")
     slices = (
         offered.where("review_id IS NOT NULL")
         .groupBy("review_id", SALT)
         .agg(F.min("row_id").alias("first_row"))
-        .unionByName(stored.select("review_id"), allowMissingColumns=True)
+        .unionByName(taken, allowMissingColumns=True)
     )
     same_key = Window.partitionBy("review_id")
     key_facts = slices.select(
@@ -76,6 +77,11 @@ def check_constraints(records: DataFrame, aliases: DataFrame, stored: DataFrame)
     )
 
 
+def offered_keys(records: DataFrame) -> DataFrame:
+    """The distinct ``review_id`` values that the records bring."""
+    return _with_numeric_ids(records.select("review_id")).dropna().distinct()
+
+
 def is_accepted() -> Column:
     """Whether a checked record broke no rule."""
     return F.size("reasons") == 0

@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.concurrency import run_together
@@ -16,18 +17,22 @@ from starsift.operators.feed import (
     unusable_rows,
 )
 from starsift.operators.history import REVIEW_STATES, changed_states
+from starsift.sources.filesystem import Folder
 from starsift.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
+# Spark's name for the folder of rows whose partition value is null.
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
 
 def backfill_review_history(
     feed: DataFrame, apps: DataFrame, output: str, months: Sequence[str] | None = None
 ) -> DataFrame:
     """Clean the feed of every locale into ``history``, with what it drops in ``set_aside``.
 
-    Both have one folder per posting month. Only the months that occur in ``feed``, or those of them
-    named as ``YYYY-MM`` in ``months``, are replaced. Returns the whole stored history.
+    Both have one folder per posting month. The ``months`` named as ``YYYY-MM``, or else all that
+    occur in ``feed``, are replaced in both, even by nothing. Returns the whole stored history.
     """
     month = month_text(F.col("posted_at"))
     if months:
@@ -38,19 +43,31 @@ def backfill_review_history(
     day = F.col("posted_at").cast("date").alias("review_date")
     history = clean.select(*REVIEW_IDENTITY, "review_id", day, "copies")
 
-    def write_months(rows: DataFrame, path: str) -> DataFrame:
+    unusable, spark = unusable_rows(feed, apps), feed.sparkSession
+    outputs = {f"{output}/history": history, f"{output}/set_aside": unusable}
+    written = run_together(spark, *(partial(_write_months, *pair) for pair in outputs.items()))
+
+    # Spark replaces only the months that it has rows for.
+    redone = set(months or ()).union(*written)
+    for (path, rows), filled in zip(outputs.items(), written):
+        folders = {f"posting_month={name}" for name in redone - filled}
+        for name in folders.intersection(Folder(spark, path).names()):
+            rows.limit(0).write.parquet(f"{path}/{name}", mode="overwrite")
+    return spark.read.schema(history.schema).parquet(f"{output}/history").drop("posting_month")
+
+
+def _write_months(path: str, rows: DataFrame) -> set[str]:
+    """Replace the folders of the rows' posting months, and name those months."""
+    seen, month = Observation(), F.coalesce("posting_month", F.lit(_NO_MONTH))
+    (
+        rows.withColumn("posting_month", month_text(F.col("posted_at")))
         # Rebalancing gives each month few files, yet splits a busy month over many tasks.
-        by_month = rows.withColumn("posting_month", month).hint("rebalance", "posting_month")
-        writer = by_month.write.partitionBy("posting_month").mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(path)
-        return rows.sparkSession.read.schema(by_month.schema).parquet(path).drop("posting_month")
-
-    stored, _ = run_together(
-        feed.sparkSession,
-        lambda: write_months(history, f"{output}/history"),
-        lambda: write_months(unusable_rows(feed, apps), f"{output}/set_aside"),
+        .hint("rebalance", "posting_month")
+        .observe(seen, F.collect_set(month).alias("months"))
+        .write.option("partitionOverwriteMode", "dynamic")
+        .parquet(path, mode="overwrite", partitionBy="posting_month")
     )
-    return stored
+    return set(seen.get["months"])
 
 
 def review_states_table(spark: SparkSession, path: str) -> StoredTable:

@@ -3,6 +3,10 @@
 They go through Hadoop's file system layer, so they work on any path that Spark can write to.
 """
 
+import copy
+import os
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +20,16 @@ class Folder:
         self._path = self._hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def below(self, name: str) -> "Folder":
+        """A subfolder, which need not exist."""
+        child = copy.copy(self)
+        child.path, child._path = f"{self.path}/{name}", self._entry(name)
+        return child
+
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._files.exists(self._entry(name))
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._files.exists(self._path):
@@ -29,6 +43,34 @@ class Folder:
         """The bytes of all files at or below the path."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def create_marker(self, name: str) -> None:
-        """Create an empty file, which appears whole or not at all."""
-        self._files.create(self._hadoop.fs.Path(self._path, name), False).close()
+    def create_marker(self, name: str, text: str = "") -> bool:
+        """Create a small file that appears whole or not at all. False if the name is taken."""
+        draft_name = f".draft-{uuid.uuid4().hex}"
+        draft = self._entry(draft_name)
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        try:
+            if self._files.getUri().getScheme() != "file":
+                return not self.has(name) and self._files.rename(draft, self._entry(name))
+            # On a local disk a rename would replace a rival's marker, whereas a link fails.
+            local = self._files.makeQualified(self._path).toUri().getPath()
+            os.link(f"{local}/{draft_name}", f"{local}/{name}")
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self._files.delete(draft, False)
+
+    def read_marker(self, name: str) -> str:
+        """The text of a marker."""
+        stream = self._files.open(self._entry(name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def _entry(self, name: str):
+        return self._path.suffix(f"/{name}")

@@ -1,56 +1,41 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
-Every write goes to a new folder below ``data/`` and counts once an empty marker of the same name
-exists in ``commits/``. A stopped write therefore leaves the table as it was, and a write that
-carries a label is applied once however often it is offered. An upsert stores only the changed
-rows, so its cost follows the change and not the table.
+Every write goes to a new folder below ``data/`` and counts once the commit log names it. A stopped
+write therefore leaves the table as it was, and a write that carries a label is applied once however
+often it is offered. An upsert stores only the changed rows, so its cost follows the change and not
+the table.
 
-A table takes one writer at a time. Folders are never changed or deleted, so a DataFrame from
-``read`` keeps showing the table as it was then.
+Of two overlapping writers, the later one fails. Folders are never changed or deleted, so a
+DataFrame from ``read`` keeps showing the table as it was then.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.schemas import Schema, add_missing_columns, conform, ddl, empty_table
+from starsift.sources.commit_log import Commit, CommitLog
 from starsift.sources.filesystem import Folder
+from starsift.sources.scratch import materialize
 
 # An upserted row with this column set to true removes its key from the table.
 DELETED = "_deleted"
 
 _CHANGE_COLUMNS = {DELETED: "boolean", "_version": "int"}
-_UPSERTS_BEFORE_COMPACTION = 32
+_UPSERTS_BEFORE_MERGING = 8
+_CHANGED_SHARE_WORTH_A_REWRITE = 0.25
+_BYTES_WORTH_PRUNING = 16 * 1024 * 1024
+_KEY_RANGES = 32
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the table while this one was at work."""
+class Attempt(NamedTuple):
+    """A write that is being prepared. It fails unless the table is still at version ``after``."""
 
-
-class Commit(NamedTuple):
-    """One finished write. ``kind`` is replace, append, upsert or compact."""
-
-    version: int
-    kind: str
-    attempt: str
-    label: str
-
-    @classmethod
-    def from_marker(cls, name: str) -> "Commit":
-        version, kind, attempt, label = name.split("-", 3)
-        return cls(int(version), kind, attempt, unquote(label))
-
-    @property
-    def folder(self) -> str:
-        return f"{self.version:08d}-{self.kind}-{self.attempt}"
-
-    @property
-    def marker(self) -> str:
-        return f"{self.folder}-{quote(self.label, safe='')}"
+    name: str
+    after: int
 
 
 class StoredTable:
@@ -61,71 +46,79 @@ class StoredTable:
         self.path = path
         self.schema = schema
         self.keys = list(keys)
-        self._markers = Folder(spark, f"{path}/commits")
+        self._log = CommitLog(spark, path)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose keys occur in ``matching``.
 
         The keys of a small batch are applied during the scan, so the other rows are not shuffled.
+        In a large table their ranges also skip the files and row groups that hold none of them.
         """
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            if matching is None:
-                return rows
-            keys = matching.select(*self.keys).distinct()
-            return rows.join(keys, self.keys, "left_semi").select(*rows.columns)
-
         live = self.live_commits()
+        wanted = (lambda rows: rows) if matching is None else self._having_keys(matching, live)
         rows = wanted(self.written_by([commit for commit in live if commit.kind != "upsert"]))
         upserts = [commit for commit in live if commit.kind == "upsert"]
         if not upserts:
             return rows
-        changes = wanted(self._read_folders(upserts, {**self.schema, **_CHANGE_COLUMNS}))
+        changes = wanted(self._changes(upserts))
         untouched = rows.join(changes.select(*self.keys), self.keys, "left_anti")
-        if len(upserts) > 1:
-            # A key has at most one row in each upsert, so these windows are tiny.
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first))
-            changes = changes.where("_age = 1")
+        changes = self._newest(changes) if len(upserts) > 1 else changes
         return changes.where(f"{DELETED} IS NOT TRUE").select(*self.schema).unionByName(untouched)
 
+    def exists(self) -> bool:
+        """Whether anything was ever written."""
+        return self._log.latest() > 0
+
     def history(self) -> list[Commit]:
         """The writes since the table was last replaced, oldest first."""
-        return _since_last([Commit.from_marker(name) for name in self._markers.names()], "replace")
+        latest = self._log.latest()
+        first = self._log[latest].first if latest else 1
+        return [self._log[version] for version in range(first, latest + 1)]
 
     def live_commits(self) -> list[Commit]:
-        """The writes whose folders hold the current rows."""
-        return _since_last(self.history(), "compact")
+        """The writes whose folders hold the current rows, oldest first."""
+        live, version = [], self._log.latest()
+        while version:
+            live.append(self._log[version])
+            version = live[-1].previous
+        return live[::-1]
 
     def has(self, label: str) -> bool:
         """Whether a write with this label is part of the table."""
-        return any(commit.label == label for commit in self.history())
+        return self._log.labelled(label) is not None
 
     def written_by(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that the given writes stored, whatever became of them later."""
         return self._read_folders(commits, self.schema)
 
+    def begin(self) -> Attempt:
+        """Start a write whose rows will be worked out from the table as it is now."""
+        return Attempt(uuid.uuid4().hex[:12], self._log.latest())
+
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Start the table over with ``rows``, forgetting earlier labels. Returns them as stored."""
-        return self._write("replace", rows, label)
+        return self._write("replace", rows, label, self.begin(), previous=0)
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def append(self, rows: DataFrame, label: str = "", attempt: Attempt | None = None) -> DataFrame:
         """Add rows under keys that the table never held. Returns them as stored."""
-        return self._write("append", rows, label)
+        attempt = attempt or self.begin()
+        return self._write("append", rows, label, attempt, previous=attempt.after)
 
-    def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def upsert(self, rows: DataFrame, label: str = "", attempt: Attempt | None = None) -> DataFrame:
         """Insert, overwrite or (see ``DELETED``) remove one row per key. Returns them as stored."""
         if not self.keys:
             raise ValueError(f"{self.path} has no key to upsert by")
-        stored = self._write("upsert", rows, label)
-        live = self.live_commits()
-        if sum(commit.kind == "upsert" for commit in live) >= _UPSERTS_BEFORE_COMPACTION:
-            self.compact()
+        attempt = attempt or self.begin()
+        in_key_order = rows.sortWithinPartitions(*self.keys)
+        stored = self._write("upsert", in_key_order, label, attempt, previous=attempt.after)
+        self._merge_changes()
         return stored
 
     def compact(self) -> None:
-        """Rewrite the table as one plain Parquet folder, which makes reading it cheap again."""
-        self._write("compact", self.read(), "")
+        """Rewrite the table as one Parquet folder in key order, which makes reading cheap again."""
+        attempt, rows = self.begin(), self.read()
+        rows = rows.sort(*self.keys) if self.keys else rows
+        self._write("compact", rows, "", attempt, previous=0)
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and unfinished folders, which may be deleted while no job uses the table."""
@@ -133,23 +126,62 @@ class StoredTable:
         names = Folder(self.spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in names if name not in live]
 
-    def _write(self, kind: str, rows: DataFrame, label: str) -> DataFrame:
-        history = self.history()
-        if label and any(commit.label == label for commit in history):
-            live = _since_last(history, "compact")
-            return self.written_by([commit for commit in live if commit.label == label])
-        version = history[-1].version + 1 if history else 1
-        commit = Commit(version, kind, uuid.uuid4().hex[:12], label)
+    def _having_keys(
+        self, batch: DataFrame, live: Sequence[Commit]
+    ) -> Callable[[DataFrame], DataFrame]:
+        keys, in_range = batch.select(*self.keys).distinct(), F.lit(True)
+        if _size(live) >= _BYTES_WORTH_PRUNING:
+            # Stored, the keys have a known size by which Spark decides whether to broadcast them.
+            keys = materialize(keys, "batch-keys")
+            if self.schema[self.keys[0]] == "bigint":
+                in_range = _within_ranges(keys, self.keys[0])
+        return lambda rows: (
+            rows.where(in_range).join(keys, self.keys, "left_semi").select(*rows.columns)
+        )
+
+    def _merge_changes(self) -> None:
+        """Merge the newest changes with those no larger, so that a row is rewritten only rarely."""
+        attempt, live = self.begin(), self.live_commits()
+        upserts = [commit for commit in live if commit.kind == "upsert"]
+        if len(upserts) < _UPSERTS_BEFORE_MERGING:
+            return
+        if _size(upserts) >= _CHANGED_SHARE_WORTH_A_REWRITE * _size(live):
+            self.compact()
+            return
+        newest: list[Commit] = []
+        for commit in reversed(live):
+            if commit.kind != "upsert" or (len(newest) > 1 and commit.size > _size(newest)):
+                break
+            newest.append(commit)
+        if len(newest) > 1:
+            merged = self._newest(self._changes(newest)).sort(*self.keys)
+            self._write("upsert", merged, "", attempt, previous=newest[-1].previous)
+
+    def _write(
+        self, kind: str, rows: DataFrame, label: str, attempt: Attempt, previous: int
+    ) -> DataFrame:
+        if label and (earlier := self._log.labelled(label)):
+            return self.written_by([commit for commit in self.live_commits() if commit == earlier])
+        version = attempt.after + 1
+        first = self._log[attempt.after].first if attempt.after and kind != "replace" else version
+        commit = Commit(version, kind, attempt.name, label, previous, first)
         schema = self.schema
         if kind == "upsert":
             schema = {**schema, **_CHANGE_COLUMNS}
             rows = add_missing_columns(rows.withColumn("_version", F.lit(version)), _CHANGE_COLUMNS)
-        conform(rows, schema).write.parquet(f"{self.path}/data/{commit.folder}")
-        if self.history() != history:
-            raise ConcurrentWriteError(f"{self.path} changed during this write; run it again")
-        self._markers.create_marker(commit.marker)
+        folder = Folder(self.spark, f"{self.path}/data/{commit.folder}")
+        conform(rows, schema).write.parquet(folder.path)
+        self._log.add(commit._replace(size=folder.size()))
         return self.written_by([commit])
 
+    def _changes(self, upserts: Sequence[Commit]) -> DataFrame:
+        return self._read_folders(upserts, {**self.schema, **_CHANGE_COLUMNS})
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        # A key has at most one row in each upsert, so these windows are tiny.
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+        return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+
     def _read_folders(self, commits: Sequence[Commit], schema: Schema) -> DataFrame:
         if not commits:
             return empty_table(self.spark, schema)
@@ -157,6 +189,15 @@ class StoredTable:
         return self.spark.read.schema(ddl(schema)).parquet(*folders)
 
 
-def _since_last(commits: list[Commit], kind: str) -> list[Commit]:
-    starts = [at for at, commit in enumerate(commits) if commit.kind == kind]
-    return commits[starts[-1] :] if starts else commits
+def _size(commits: Sequence[Commit]) -> int:
+    return sum(commit.size for commit in commits)
+
+
+def _within_ranges(keys: DataFrame, name: str) -> Column:
+    """A test of a few ranges that together hold all values of an integer column."""
+    low, high = keys.agg(F.min(name), F.max(name)).first()
+    if low is None:
+        return F.lit(False)
+    stretch = F.floor((F.col(name) - float(low)) / ((high - low + 1) / _KEY_RANGES))
+    ranges = keys.dropna().groupBy(stretch).agg(F.min(name), F.max(name)).collect()
+    return F.expr(" OR ".join(f"`{name}` BETWEEN {first} AND {last}" for _, first, last in ranges))

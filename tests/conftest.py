@@ -31,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Realistic tables with a few thousand reviews each."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -81,10 +83,10 @@ def stop_before_commit(monkeypatch):
     def arm(table_name: str, after: int = 0) -> None:
         create_marker, calls = Folder.create_marker, count()
 
-        def stop_once(folder: Folder, name: str) -> None:
+        def stop_once(folder: Folder, *marker: str) -> bool:
             if folder.path.endswith(f"/{table_name}/commits") and next(calls) == after:
                 raise Stopped
-            create_marker(folder, name)
+            return create_marker(folder, *marker)
 
         monkeypatch.setattr(Folder, "create_marker", stop_once)
 

@@ -79,6 +79,18 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_metric(df: DataFrame, node: str, metric: str) -> int:
+    """Run a query, and add up a metric over the nodes so named. Adaptive execution must be off."""
+    df.collect()
+    pending, total = [df._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        plan = pending.pop()
+        pending += [plan.children().apply(n) for n in range(plan.children().size())]
+        if plan.nodeName().startswith(node):
+            total += plan.metrics().apply(metric).value()
+    return total
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starsift.operators.aliases import alias_lookup
+from starsift.operators.constraints import check_constraints
 from starsift.operators.scaling import split_by_range
 from starsift.plans import all_stages, history, load, repair, report, totals
 from starsift.plans.enrich import Enricher, enrich_reviews
@@ -16,11 +17,11 @@ from starsift.plans.vocabulary import StoredVocabulary
 from starsift.queries import feed, keywords, quality, sentiment, trends
 from starsift.queries import warehouse as warehouse_queries
 from starsift.queries.report import RUN_ALL_STAGES_SQL
-from starsift.schemas import REVIEW_FEED, REVIEWS, MissingColumnsError, empty_table
+from starsift.schemas import REVIEW_FEED, REVIEWS, STAGED_REVIEWS, MissingColumnsError, empty_table
+from starsift.sources.commit_log import ConcurrentWriteError
 from starsift.sources.csv_files import read_reviews_csv
-from starsift.sources.stored_table import ConcurrentWriteError
 from starsift.sources.warehouse import Warehouse
-from tests.helpers import Stopped, assert_matches_sql, column, rows, sql_rows, table
+from tests.helpers import Stopped, assert_matches_sql, column, plan_metric, rows, sql_rows, table
 
 
 @pytest.fixture
@@ -112,6 +113,36 @@ def test_a_stopped_load_leaves_no_rows_and_is_finished_once(awkward, warehouse,
     assert done.offered_rows == len(loaded) + quarantined == awkward.staged_reviews.count()
 
 
+@pytest.mark.parametrize("job", [load.load_reviews, load.upsert_reviews])
+def test_a_rerun_with_other_records_stores_each_in_one_place(
+    spark, awkward, tmp_path, stop_before_commit, job
+):
+    def records(*banks: str):
+        offered = [(n, n, f"text {n}", bank, "5") for n, bank in enumerate(banks, start=1)]
+        return table(spark, STAGED_REVIEWS, offered)
+
+    warehouse = Warehouse(spark, str(tmp_path)).recreate(awkward.banks)
+    stop_before_commit("reviews")
+    with pytest.raises(Stopped):
+        job(records("misspelt", "ALP"), warehouse, awkward.abbreviations, "monday")
+    job(records("ALP", "ALP", "unknown"), warehouse, awkward.abbreviations, "monday")
+    assert rows(warehouse.reviews.read(), "review_text") == [("text 1",), ("text 2",)]
+    assert rows(warehouse.quarantined(), "review") == [("text 3",)]
+
+
+def test_stored_rows_outside_a_batch_reach_no_shuffle(
+    spark, awkward, warehouse, setting, monkeypatch
+):
+    setting("spark.sql.adaptive.enabled", "false")
+    offered = table(spark, STAGED_REVIEWS, [(1, 4, "text", "ALP", "5")])
+    aliases = load.warehouse_aliases(warehouse, awkward.abbreviations)
+    plans, store = [check_constraints(offered, aliases, warehouse.reviews.read())], load.checkpoint
+    monkeypatch.setattr(load, "checkpoint", lambda df: plans.append(df.select("*")) or store(df))
+    plans.append(load.upsert_reviews(offered, warehouse, awkward.abbreviations))
+    shuffled = [plan_metric(plan, "Exchange", "shuffleRecordsWritten") for plan in plans]
+    assert len(shuffled) == 4 and max(shuffled) < awkward.reviews.count() / 10
+
+
 def test_later_loads_get_later_keys_and_keep_a_given_source(awkward, warehouse):
     records = awkward.staged_reviews.withColumnRenamed("bank", "app_name").drop("row_id")
     first = load.load_reviews(records, warehouse, awkward.abbreviations)
@@ -173,6 +204,7 @@ def test_merging_records_survives_a_stop_and_a_repeat(awkward, warehouse, stop_b
     merged = rows(load.upsert_reviews(*arguments, "fixes"), *REVIEWS)
     keyless = warehouse.quarantined().where("array_contains(reasons, 'key_null')")
     assert keyless.count() == awkward.staged_reviews.where("review_id IS NULL").count()
+    assert rows(load.upsert_reviews(*arguments, "fixes")) == [(*row, "kept") for row in merged]
     again = load.upsert_reviews(*arguments)
     assert rows(again, *REVIEWS) == merged
     assert again.where("outcome = 'inserted'").isEmpty()
@@ -245,6 +277,21 @@ def test_redoing_a_month_replaces_only_that_month(spark, awkward, tmp_path):
     assert len(list((tmp_path / "history").glob("posting_month=*"))) == 3
 
 
+@pytest.mark.parametrize("months", [None, ["2024-03"]])
+def test_a_redone_month_is_replaced_even_by_nothing(spark, awkward, tmp_path, months):
+    def stored(landed, apps) -> tuple[int, int]:
+        kept = history.backfill_review_history(landed, apps, str(tmp_path), months)
+        set_aside = spark.read.schema("review_id bigint").parquet(f"{tmp_path}/set_aside")
+        return kept.count(), set_aside.count()
+
+    march = table(spark, REVIEW_FEED, [(1, "beta", "en", "et", "text", 5, datetime(2024, 3, 9))])
+    untracked = awkward.apps.limit(0)
+    assert stored(march, untracked) == (0, 1)
+    assert stored(march, awkward.apps) == (1, 0)
+    assert stored(march, untracked) == (0, 1)
+    assert stored(march.limit(0), untracked) == (0, 0 if months else 1)
+
+
 def test_fetches_merge_alike_in_any_order_twice_and_after_a_stop(
     spark, awkward, awkward_dir, tmp_path, stop_before_commit
 ):

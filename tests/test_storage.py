@@ -1,12 +1,15 @@
 """Stored tables and the shared working folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
 
 from starsift.sources import scratch, stored_table
-from starsift.sources.stored_table import DELETED, ConcurrentWriteError, StoredTable
-from tests.helpers import Stopped, physical_plan, rows, table
+from starsift.sources.commit_log import Commit, CommitLog, ConcurrentWriteError
+from starsift.sources.filesystem import Folder
+from starsift.sources.stored_table import DELETED, StoredTable
+from tests.helpers import Stopped, physical_plan, plan_metric, rows, table
 
 SCHEMA = {"id": "bigint", "name": "string"}
 
@@ -66,7 +69,7 @@ def test_a_stopped_write_changes_nothing(people, batch, stop_before_commit, writ
 
 
 def test_piled_up_upserts_are_compacted_and_their_labels_kept(people, batch, monkeypatch):
-    monkeypatch.setattr(stored_table, "_UPSERTS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(stored_table, "_UPSERTS_BEFORE_MERGING", 2)
     people.upsert(batch((1, "a"), (2, "b")), "first")
     people.upsert(batch((2, "gone", True)), "second")
     assert [commit.kind for commit in people.live_commits()] == ["compact"]
@@ -75,6 +78,48 @@ def test_piled_up_upserts_are_compacted_and_their_labels_kept(people, batch, mon
     assert len(people.obsolete_folders()) == 2
 
 
+def test_small_changes_are_merged_without_rewriting_the_base(spark, people, batch, monkeypatch):
+    monkeypatch.setattr(stored_table, "_UPSERTS_BEFORE_MERGING", 3)
+    people.replace(spark.range(5000).selectExpr("id", "md5(string(id)) AS name"))
+    for change in [(1, "old"), (2, "end", True), (1, "new")]:
+        people.upsert(batch(change), change[1])
+    assert [(c.version, c.kind) for c in people.live_commits()] == [(1, "replace"), (5, "upsert")]
+    assert rows(people.read(matching=batch((1,), (2,)))) == [(1, "new")]
+    assert people.has("old")
+
+
+def test_a_batch_of_nearby_keys_reads_part_of_the_table(spark, people, batch, setting, monkeypatch):
+    monkeypatch.setattr(stored_table, "_BYTES_WORTH_PRUNING", 0)
+    setting("spark.sql.adaptive.enabled", "false")
+    people.upsert(spark.range(8000).selectExpr("id", "'x' AS name").repartition(8))
+    people.compact()
+    found = people.read(matching=batch((10,), (12,), (7990,), (None,)))
+    assert plan_metric(found, "Scan parquet", "numOutputRows") < 3000
+    assert rows(found) == [(10, "x"), (12, "x"), (7990, "x")]
+    assert people.read(matching=batch()).isEmpty()
+
+
+def test_an_old_log_is_searched_and_never_listed(spark, tmp_path, monkeypatch):
+    writer = CommitLog(spark, str(tmp_path))
+    for version in range(1, 41):
+        writer.add(Commit(version, "append", "attempt", f"batch {version}", version - 1, 1))
+    probes, listed, has, names = [], [], Folder.has, Folder.names
+    monkeypatch.setattr(Folder, "has", lambda *asked: probes.append(asked) or has(*asked))
+    monkeypatch.setattr(Folder, "names", lambda at: listed.extend(names(at)) or names(at))
+    reader = CommitLog(spark, str(tmp_path))
+    assert (reader.latest(), reader.labelled("batch 3").version) == (40, 3)
+    assert reader.labelled("batch 41") is None
+    assert len(probes) < 15 and len(listed) == 1
+
+
+def test_of_many_racing_markers_exactly_one_is_created(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    with ThreadPoolExecutor(8) as pool:
+        created = list(pool.map(lambda text: folder.create_marker("one", text), "abcdefgh"))
+    assert sum(created) == 1 and folder.read_marker("one") == "abcdefgh"[created.index(True)]
+    assert folder.names() == ["one"]
+
+
 def test_a_second_writer_is_noticed(people, batch, monkeypatch):
     conform = stored_table.conform
 

@@ -30,10 +30,11 @@ def run_with_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     def run(job, table: str, output: str, *inputs) -> None:
         create_marker, writes = Folder.create_marker, count(1)
 
-        def die_after(folder: Folder, name: str) -> None:
-            create_marker(folder, name)
+        def die_after(folder: Folder, *marker: str) -> bool:
+            created = create_marker(folder, *marker)
             if folder.path.endswith(f"/{output}/commits") and next(writes) == 2:
                 raise Stopped
+            return created
 
         monkeypatch.setattr(Folder, "create_marker", die_after)
         stream = replay(spark, table_path(awkward_dir, table), TABLES[table])
@@ -109,6 +110,20 @@ def test_load_resumes(spark, awkward, awkward_dir, tmp_path, run_with_a_stop):
     assert len(set(keys)) == len(keys)
 
 
+def test_a_bank_added_during_a_stop_counts_no_row_twice(
+    spark, awkward, awkward_dir, tmp_path, stop_before_commit
+):
+    job = LoadStream(Warehouse(spark, str(tmp_path)).recreate(awkward.banks.where("bank_id = 9")))
+    stream = replay(spark, table_path(awkward_dir, "staged_reviews"), TABLES["staged_reviews"], 1)
+    inputs = stream, awkward.abbreviations, Schedule(f"{tmp_path}/progress")
+    stop_before_commit("reviews")
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        await_all(job.start(*inputs))
+    job.warehouse.banks.replace(awkward.banks)
+    await_all(job.start(*inputs))
+    assert_matches_sql(job.account().toArrow(), streams.STREAM_LOAD_WAREHOUSE_SQL, awkward_dir)
+
+
 def test_current_ratings_resume(spark, awkward_dir, tmp_path, run_with_a_stop):
     job = CurrentRatings(spark, str(tmp_path))
     run_with_a_stop(job, "review_feed", "app_ratings")
