@@ -15,12 +15,12 @@ from starsift.session import build_session
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starsift", description="Review analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for run, options in COMMANDS.items():
+    for run, (options, defaults) in COMMANDS.items():
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
         for option in options:
             command.add_argument(f"--{option}", **OPTIONS[option])
+        command.set_defaults(run=run, **defaults)
     commands.add_parser("list", help="Name every query and what it returns.")
     return parser
 

@@ -2,14 +2,14 @@
 
 from collections.abc import Callable
 
-from starsift.cli.options import ENRICHMENT, SELECTION, STREAMING, Given
+from starsift.cli.options import ENRICHMENT, FEED, SELECTION, STREAMING, Given
 from starsift.models.text_classifier import fit_sentiment_model
 from starsift.operators.cleaning import clean_text
 from starsift.plans import history, ingest, repair, totals
 from starsift.plans import load as loading
 from starsift.plans.all_stages import FullRun
 from starsift.plans.enrich import enrich_reviews
-from starsift.plans.prepare import prepare_reviews
+from starsift.plans.prepare import NEWEST_REVIEWS, prepare_reviews
 from starsift.plans.publish import publish_warehouse
 from starsift.plans.report import export_report_view, write_report
 from starsift.plans.vocabulary import StoredVocabulary
@@ -26,22 +26,22 @@ from starsift.streaming.stages import EnrichStream, LoadStream, PrepareStream
 
 Command = Callable[[Given], None]
 
-COMMANDS: dict[Command, tuple[str, ...]] = {}
+COMMANDS: dict[Command, tuple[tuple[str, ...], dict[str, object]]] = {}
 
 _ROWS_SHOWN = 50
 
 
-def command(*options: str) -> Callable[[Command], Command]:
-    """Declare a command and the options that it takes."""
+def command(*options: str, **defaults: object) -> Callable[[Command], Command]:
+    """Declare a command, the options that it takes, and its own defaults for them."""
 
     def declare(run: Command) -> Command:
-        COMMANDS[run] = options
+        COMMANDS[run] = options, defaults
         return run
 
     return declare
 
 
-@command("input", "apps", "output", *SELECTION)
+@command(*FEED, "apps", "output", *SELECTION, count=NEWEST_REVIEWS.count)
 def prepare(given: Given) -> None:
     """Stage 1: select and clean the feed, and write the clean CSV."""
     prepare_reviews(given.feed(), given.apps(), given.output, given.selection())
@@ -74,9 +74,9 @@ def report(given: Given) -> None:
     done.tables["insights"].orderBy("bank_name").show(_ROWS_SHOWN, truncate=False)
 
 
-@command("input", "apps", "banks", "abbreviations", "output", *SELECTION, *ENRICHMENT)
+@command(*FEED, "apps", "banks", "abbreviations", "output", *SELECTION, *ENRICHMENT, count="all")
 def run_all(given: Given) -> None:
-    """All four stages into one folder. Run it again to resume after a stop."""
+    """All four stages over the whole feed. Run it again to resume after a stop."""
     inputs = given.feed(), given.apps(), given.enricher(), given.banks(), given.abbreviations()
     FullRun(*inputs, given.output, given.selection()).run()
 
@@ -93,13 +93,13 @@ def ingest_exports(given: Given) -> None:
     ingest.ingest_exports(read_export_files(given.spark, given.args.input), given.output)
 
 
-@command("input", "apps", "output", "months")
+@command(*FEED, "apps", "output", "months")
 def backfill(given: Given) -> None:
     """Clean the whole feed into a history with one folder per month."""
     history.backfill_review_history(given.feed(), given.apps(), given.output, given.args.months)
 
 
-@command("input", "batch", "output")
+@command(*FEED, "batch", "output")
 def merge_fetches(given: Given) -> None:
     """Merge a batch of the feed into the table of each review's current state."""
     states = history.review_states_table(given.spark, given.output)
@@ -181,11 +181,12 @@ def publish(given: Given) -> None:
     publish_warehouse(banks, reviews, Database.from_session(given.spark))
 
 
-@command(*STREAMING, "dumps", "apps", "output", "language", "country")
+@command(*STREAMING, "dumps", "bad-lines", "apps", "output", "language", "country")
 def stream_prepare(given: Given) -> None:
     """Clean the feed as it lands."""
     job = PrepareStream(given.spark, given.output)
-    await_all(job.start(given.feed_stream(), given.apps(), given.schedule(), *given.locale()))
+    apps, (feed, ingestion) = given.apps(), given.feed_stream()
+    await_all(ingestion + job.start(feed, apps, given.schedule(), *given.locale()))
 
 
 @command(*STREAMING, "output", *ENRICHMENT)
@@ -202,13 +203,14 @@ def stream_load(given: Given) -> None:
     await_all(job.start(given.stream("staged_reviews"), given.abbreviations(), given.schedule()))
 
 
-@command(*STREAMING, "dumps", "apps", "output")
+@command(*STREAMING, "dumps", "bad-lines", "apps", "output")
 def stream_monitor(given: Given) -> None:
     """Keep live and daily ratings, alerts and complaint bursts current from the feed."""
-    feed, schedule = given.feed_stream(), given.schedule()
+    apps, schedule, (feed, ingestion) = given.apps(), given.schedule(), given.feed_stream()
     await_all(
-        CurrentRatings(given.spark, given.output).start(feed, schedule)
-        + DailyRatings(given.spark, given.output).start(feed, given.apps(), schedule)
+        ingestion
+        + CurrentRatings(given.spark, given.output).start(feed, schedule)
+        + DailyRatings(given.spark, given.output).start(feed, apps, schedule)
         + PainPointAlerts(given.spark, given.output).start(feed, schedule)
         + ComplaintBursts(given.spark, given.output).start(feed, schedule)
     )

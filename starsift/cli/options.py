@@ -5,6 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from starsift import schemas
 from starsift.models.inference import ModelBackend, ModelCleaner
@@ -13,14 +14,17 @@ from starsift.models.text_classifier import ToneModel
 from starsift.operators.cleaning import Cleaner, LexiconCleaner
 from starsift.operators.english import english_lexicon
 from starsift.operators.sentiment import SentimentBackend, WordCountBackend, WordWeightBackend
-from starsift.operators.themes import KeywordMatcher, rules_table
+from starsift.operators.themes import KeywordMatcher, require_storable_themes, rules_table
 from starsift.plans.enrich import Enricher
+from starsift.plans.ingest import bad_lines_table, ingest_feed
 from starsift.plans.prepare import NEWEST_REVIEWS, Selection
 from starsift.queries.catalog import all_queries
-from starsift.sources.any_format import read_any, read_feed
-from starsift.sources.feed_dumps import stream_feed
+from starsift.sources.any_format import file_format, read_any
+from starsift.sources.feed_dumps import stream_dumps
+from starsift.sources.stored_table import StoredTable
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming.runtime import Schedule, read_stream
+from starsift.streaming.stages import IngestStream
 
 
 def _unless(word: str, convert: Callable = str) -> Callable:
@@ -40,9 +44,8 @@ OPTIONS = {
     "country": {"default": NEWEST_REVIEWS.country, "type": _unless("any"), "help": "or 'any'"},
     "stars": {"type": int, "help": "take only this rating"},
     "count": {
-        "default": NEWEST_REVIEWS.count,
         "type": _unless("all", int),
-        "help": "how many of each app's newest rows to take, or 'all'",
+        "help": "how many of each app's newest rows to take, or 'all'; default: %(default)s",
     },
     "lexicon": {"help": "word, lemma, is_stop, polarity, weight; default: a small English one"},
     "rules": {"help": "rule_no, theme, keywords; default: five themes of banking apps"},
@@ -61,11 +64,13 @@ OPTIONS = {
     "checkpoint": {"required": True, "help": "the folder in which the stream keeps its progress"},
     "every": {"help": "keep running at this interval, such as '1 minute'; else stop when done"},
     "dumps": {"action": "store_true", "help": "the feed lands as JSON Lines, not as Parquet"},
+    "bad-lines": {"help": "where to keep dump lines that are no record; default: OUTPUT-bad-lines"},
     "files-per-batch": {"type": int, "help": "the most landed files to take at once"},
     "name": {"required": True, "choices": list(all_queries()), "metavar": "QUERY"},
     "tables": {"required": True, "help": "a folder with one <table>.parquet per table"},
     "save": {"help": "write the result as Parquet here instead of showing its first rows"},
 }
+FEED = ("input", "bad-lines")
 SELECTION = ("language", "country", "stars", "count")
 ENRICHMENT = ("lexicon", "rules", "sentiment", "spacy", "on-load-error")
 STREAMING = ("input", "checkpoint", "every", "files-per-batch")
@@ -83,7 +88,13 @@ class Given:
         return self.args.output
 
     def feed(self) -> DataFrame:
-        return read_feed(self.spark, self.args.input)
+        if file_format(self.spark, self.args.input) == "json":
+            return ingest_feed(self.args.input, self.bad_lines())
+        return self.spark.read.parquet(self.args.input)
+
+    def bad_lines(self) -> StoredTable:
+        beside_output = f"{self.output.rstrip('/')}-bad-lines"
+        return bad_lines_table(self.spark, self.args.bad_lines or beside_output)
 
     def records(self) -> DataFrame:
         return read_any(self.spark, self.args.input)
@@ -92,10 +103,13 @@ class Given:
         schema = schemas.TABLES[table]
         return read_stream(self.spark, self.args.input, schema, self.args.files_per_batch)
 
-    def feed_stream(self) -> DataFrame:
-        if self.args.dumps:
-            return stream_feed(self.spark, self.args.input, self.args.files_per_batch)
-        return self.stream("review_feed")
+    def feed_stream(self) -> tuple[DataFrame, list[StreamingQuery]]:
+        """The feed and, if it lands as dumps, the running query that quarantines bad lines."""
+        if not self.args.dumps:
+            return self.stream("review_feed"), []
+        lines = stream_dumps(self.spark, self.args.input, self.args.files_per_batch)
+        job = IngestStream(lines, self.bad_lines())
+        return job.feed, job.start(self.schedule())
 
     def schedule(self) -> Schedule:
         return Schedule(self.args.checkpoint, self.args.every)
@@ -164,4 +178,5 @@ class Given:
     def matcher(self) -> KeywordMatcher:
         if not self.args.rules:
             return KeywordMatcher(rules_table(self.spark))
-        return KeywordMatcher(read_any(self.spark, self.args.rules, schemas.THEME_RULES))
+        rules = read_any(self.spark, self.args.rules, schemas.THEME_RULES)
+        return KeywordMatcher(require_storable_themes(rules))

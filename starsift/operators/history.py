@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from starsift.operators.scaling import in_ordered_chunks, with_neighbours
 from starsift.sources.scratch import materialize
 
-STATE_COLUMNS = ("app_id", "content", "score", "posted_at")
 REVIEW_STATES = {
     "review_id": "bigint",
     "app_id": "string",
@@ -17,19 +16,22 @@ REVIEW_STATES = {
     "last_fetched_at": "timestamp_ntz",
 }
 
+# A state's columns, in the order that decides which of two states is the newer.
+_NEWNESS = ("last_fetched_at", "posted_at", "score", "content", "app_id")
 _FETCHES_PER_TASK = 10_000
 
 
 def latest_states(feed: DataFrame) -> DataFrame:
-    """One row per review: its state at the latest fetch, and when it was first and last fetched."""
+    """One row per review: its state at the latest fetch, and when it was first and last fetched.
+
+    Of several states in one fetch, the one posted last counts, whatever the order of the rows.
+    """
     return (
-        feed.groupBy("review_id")
-        .agg(
-            F.max_by(F.struct(*STATE_COLUMNS), "fetched_at").alias("state"),
-            F.min("fetched_at").alias("first_fetched_at"),
-            F.max("fetched_at").alias("last_fetched_at"),
-        )
-        .select("review_id", "state.*", "first_fetched_at", "last_fetched_at")
+        feed.withColumn("last_fetched_at", F.col("fetched_at"))
+        .groupBy("review_id")
+        .agg(F.max(F.struct(*_NEWNESS)).alias("state"), F.min("fetched_at").alias("first"))
+        .select("review_id", "state.*", F.col("first").alias("first_fetched_at"))
+        .select(*REVIEW_STATES)
     )
 
 
@@ -42,11 +44,11 @@ def changed_states(fetches: DataFrame, stored: DataFrame) -> DataFrame:
     def packed(states: DataFrame, side: str) -> DataFrame:
         return states.select(
             "review_id",
-            F.struct(*STATE_COLUMNS, "last_fetched_at").alias(side),
+            F.struct(*_NEWNESS).alias(side),
             F.col("first_fetched_at").alias(f"{side}_first"),
         )
 
-    is_newer = F.expr("old IS NULL OR new.last_fetched_at > old.last_fetched_at")
+    is_newer = F.expr("old IS NULL OR new > old")
     return (
         packed(latest_states(fetches), "new")
         .join(packed(stored, "old"), "review_id", "left")

@@ -1,26 +1,61 @@
 """From raw dumps and hand-off files to typed tables, keeping whatever did not fit."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.concurrency import run_together
 from starsift.operators.scaling import spread
 from starsift.sources.exports import export_records, refused_files
-from starsift.sources.feed_dumps import INCOMPLETE, MALFORMED, good_records, parse_feed_lines
-from starsift.sources.scratch import checkpoint
+from starsift.sources.feed_dumps import (
+    STATUSES,
+    good_records,
+    is_refused,
+    parse_dumps,
+    parse_feed_lines,
+)
+from starsift.sources.scratch import checkpoint, materialize
+from starsift.sources.stored_table import StoredTable
 from starsift.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
+BAD_LINES = {"file_name": "string", "raw_line": "string", "status": "string"}
+
+
+def bad_lines_table(spark: SparkSession, path: str) -> StoredTable:
+    """The quarantine for dump lines that are malformed or incomplete."""
+    return StoredTable(spark, path, BAD_LINES)
+
+
+def quarantine_lines(refused: DataFrame, bad_lines: StoredTable, label: str = "") -> None:
+    """Add parsed lines to the quarantine, and warn of their number."""
+    if count := bad_lines.append(refused, label).count():
+        log.warning("%d more dump lines hold no record; they are in %s", count, bad_lines.path)
+
+
+def ingest_feed(paths: str | Sequence[str], bad_lines: StoredTable) -> DataFrame:
+    """The feed in some dumps, parsed once. Every line is counted, and bad ones are quarantined.
+
+    Reading a dump again does not quarantine its lines a second time.
+    """
+    counts = Observation()
+    by_status = (F.count_if(F.col("status") == status).alias(status) for status in STATUSES)
+    lines = _without_good_text(parse_dumps(bad_lines.spark, paths)).observe(counts, *by_status)
+    parsed = materialize(lines, "dump-lines")
+    log.info("dump lines: %s", ", ".join(f"{n} {status}" for status, n in counts.get.items()))
+    unrecorded = parsed.where(is_refused()).select(*BAD_LINES).exceptAll(bad_lines.read())
+    if not unrecorded.isEmpty():
+        quarantine_lines(unrecorded, bad_lines)
+    return good_records(parsed, "fetched_at")
+
 
 def ingest_feed_dumps(lines: DataFrame, output: str) -> DataFrame:
     """Write ``feed`` and ``quarantine`` below ``output``. Returns each line's status and fields."""
-    is_refused = F.col("status").isin(MALFORMED, INCOMPLETE)
-    parsed = parse_feed_lines(spread(lines))
-    parsed = checkpoint(parsed.withColumn("raw_line", F.when(is_refused, F.col("raw_line"))))
-    refused = parsed.where(is_refused).select(*lines.columns, "status")
+    parsed = checkpoint(_without_good_text(parse_feed_lines(spread(lines))))
+    refused = parsed.where(is_refused()).select(*lines.columns, "status")
     run_together(
         lines.sparkSession,
         lambda: write_table(good_records(parsed), f"{output}/feed"),
@@ -45,3 +80,7 @@ def ingest_exports(files: DataFrame, output: str) -> DataFrame:
     if refused:
         log.warning("%d files lack a required column; %s/refused_files names them", refused, output)
     return stored
+
+
+def _without_good_text(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("raw_line", F.when(is_refused(), F.col("raw_line")))

@@ -1,10 +1,11 @@
 """Reading an input whose format is told by its file names."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starsift.functions.text import strip
 from starsift.schemas import Schema, conform, ddl
 from starsift.sources.csv_files import read_reviews_csv
-from starsift.sources.feed_dumps import ingest_feed
 
 _FORMATS = {"csv": "csv", "json": "json", "jsonl": "json"}
 
@@ -18,10 +19,13 @@ def file_format(spark: SparkSession, path: str) -> str:
 
 
 def read_any(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
-    """A CSV, JSON Lines or Parquet input. With ``schema``, exactly those typed columns."""
+    """A CSV, JSON Lines or Parquet input. With ``schema``, exactly those typed columns.
+
+    A CSV field for a list of texts holds them between commas or semicolons.
+    """
     kind = file_format(spark, path)
     if kind == "csv":
-        rows = read_reviews_csv(spark, path)
+        rows = _with_lists(read_reviews_csv(spark, path), schema or {})
     elif kind == "json":
         rows = spark.read.json(path, schema=ddl(schema) if schema else None, mode="FAILFAST")
     else:
@@ -29,7 +33,9 @@ def read_any(spark: SparkSession, path: str, schema: Schema | None = None) -> Da
     return conform(rows, schema) if schema else rows
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The feed, from raw JSON Lines dumps or from a Parquet table."""
-    is_dumps = file_format(spark, path) == "json"
-    return ingest_feed(spark, path) if is_dumps else spark.read.parquet(path)
+def _with_lists(fields: DataFrame, schema: Schema) -> DataFrame:
+    names = [name for name in fields.columns if schema.get(name) == "array<string>"]
+    pieces = {name: F.split(F.coalesce(name, F.lit("")), "[,;]") for name in names}
+    return fields.withColumns(
+        {name: F.array_remove(F.transform(found, strip), "") for name, found in pieces.items()}
+    )

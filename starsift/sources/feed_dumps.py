@@ -16,6 +16,7 @@ OK = "ok"
 BLANK = "blank"
 MALFORMED = "malformed"
 INCOMPLETE = "incomplete"
+STATUSES = (OK, BLANK, MALFORMED, INCOMPLETE)
 
 
 def read_feed_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -29,6 +30,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
 
     A line is malformed unless it is exactly one JSON object whose ``review_id`` and ``score`` are
     integers and whose ``at`` is a real time. It is incomplete without ``review_id`` or ``app_id``.
+    If the lines come with a ``fetched_at``, a record's own readable one takes its place.
     """
     # Spark's JSON parsers stop after the first value. Parsing the line as the first of two array
     # elements exposes whatever follows it; the second is a checksum, which a line cannot supply.
@@ -52,6 +54,9 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     fields = {name: value(f"$[0].{name}", "string") for name in FEED_RECORD}
     fields["review_id"], fields["score"] = integer("review_id"), integer("score")
     fields["posted_at"] = strict_timestamp(value("$[0].at", "string"))
+    if "fetched_at" in lines.columns:
+        own_time = strict_timestamp(value("$[0].fetched_at", "string"))
+        fields["fetched_at"] = F.coalesce(own_time, "fetched_at")
     is_one_value = value("$[1]", "bigint").eqNullSafe(end_mark)
     is_one_object = is_one_value & F.col("raw_line").rlike(r"\A\s*\{")
     has_wrong_type = (
@@ -77,21 +82,29 @@ def good_records(parsed: DataFrame, *other_columns: str) -> DataFrame:
     return parsed.where(F.col("status") == OK).select(*FEED_RECORD, *other_columns)
 
 
-def ingest_feed(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The good records of all dumps. ``plans.ingest`` also keeps the lines that are not.
+def is_refused() -> Column:
+    """Whether a parsed line holds something, but no feed record."""
+    return F.col("status").isin(MALFORMED, INCOMPLETE)
 
-    ``fetched_at`` is the time, in UTC, at which a record's dump was last written.
+
+def parse_dumps(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Every line of all dumps, parsed. ``plans.ingest`` sorts them into feed and quarantine.
+
+    A record without a ``fetched_at`` gets the time, in UTC, at which its dump was last written.
     """
-    return _as_feed(spark.read.text(paths, recursiveFileLookup=True))
+    return _parse_files(spark.read.text(paths, recursiveFileLookup=True))
 
 
-def stream_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``ingest_feed`` as a stream of the dumps that land in a folder."""
-    return _as_feed(file_stream(spark, files_per_batch).text(folder, recursiveFileLookup=True))
+def stream_dumps(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """``parse_dumps`` as a stream of the dumps that land in a folder."""
+    return _parse_files(file_stream(spark, files_per_batch).text(folder, recursiveFileLookup=True))
 
 
-def _as_feed(text_files: DataFrame) -> DataFrame:
+def _parse_files(text_files: DataFrame) -> DataFrame:
     written = F.unix_micros("_metadata.file_modification_time")
-    fetched_at = F.timestamp_add("MICROSECOND", written, epoch()).alias("fetched_at")
-    lines = text_files.select(F.col("value").alias("raw_line"), fetched_at)
-    return good_records(parse_feed_lines(lines), "fetched_at")
+    lines = text_files.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").alias("raw_line"),
+        F.timestamp_add("MICROSECOND", written, epoch()).alias("fetched_at"),
+    )
+    return parse_feed_lines(lines)

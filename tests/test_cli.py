@@ -8,6 +8,7 @@ import pytest
 
 from starsift.cli import main
 from starsift.plans.history import review_states_table
+from starsift.plans.ingest import bad_lines_table
 from starsift.plans.totals import monthly_summary_table
 from starsift.plans.vocabulary import StoredVocabulary
 from starsift.queries.catalog import all_queries
@@ -70,10 +71,62 @@ def test_stage_by_stage(spark, run, tmp_path):
 
 def test_all_stages_at_once(spark, run, tmp_path):
     inputs = "--input @feed.jsonl --apps @apps.csv --banks @banks.csv --abbreviations @short.csv"
-    run(f"run-all {inputs} --count all --sentiment weights --output @run")
+    run(f"run-all {inputs} --sentiment weights --output @run")
     assert rows(spark.read.parquet(f"{tmp_path}/run/report/001/insights")) == INSIGHTS
 
 
+def test_only_the_first_stage_alone_stops_at_500_rows_of_an_app(spark, run, tmp_path):
+    fields = {"app_id": "beta", "lang": "en", "country": "et", "at": "2024-01-05 10:00:00"}
+    records = (fields | {"review_id": n, "content": f"text {n}", "score": 5} for n in range(501))
+    (tmp_path / "feed.jsonl").write_text("\n".join(map(json.dumps, records)))
+    run("prepare --input @feed.jsonl --apps @apps.csv --output @clean")
+    assert read_reviews_csv(spark, f"{tmp_path}/clean").count() == 500
+    run("run-all --input @feed.jsonl --apps @apps.csv --banks @banks.csv --output @run")
+    insights = spark.read.parquet(f"{tmp_path}/run/report/001/insights")
+    assert rows(insights, "bank_name", "review_count") == [("Beta Bank", 501)]
+
+
+@pytest.mark.parametrize("command", ["prepare", "stream-prepare --dumps --checkpoint @progress"])
+def test_bad_dump_lines_are_counted_and_quarantined_once(spark, run, tmp_path, caplog, command):
+    # These lines are deliberately broken.
+    bad = [("cut {", "malformed")] * 2 + [('{"review_id": 9}', "incomplete")]
+    lines = [(tmp_path / "feed.jsonl").read_text(), " ", *(line for line, _ in bad)]
+    (tmp_path / "dumps").mkdir()
+    (tmp_path / "dumps" / "january.jsonl").write_text("\n".join(lines))
+    for _ in range(2):
+        run(f"{command} --input @dumps --apps @apps.csv --output @out")
+    quarantine = bad_lines_table(spark, f"{tmp_path}/out-bad-lines").read()
+    assert rows(quarantine, "raw_line", "status") == bad
+    assert caplog.text.count("3 more dump lines hold no record") == 1
+
+
+def test_rules_can_come_as_csv_but_no_theme_may_hold_a_comma(spark, run, tmp_path):
+    (tmp_path / "in.csv").write_text("review,rating,bank\nlong delay,1,ALP\nhigh fee,1,ALP\n")
+    (tmp_path / "rules.csv").write_text('rule_no,theme,keywords\n1,Pace,"slow, delay"\n2,None,\n')
+    run("enrich --input @in.csv --rules @rules.csv --output @out")
+    themes = rows(read_reviews_csv(spark, f"{tmp_path}/out"), "identified_themes")
+    assert themes == [("General/Other",), ("Pace",)]
+    (tmp_path / "rules.csv").write_text('rule_no,theme,keywords\n1,"Fees, Rates",fee;rate\n')
+    with pytest.raises(ValueError, match="Fees, Rates"):
+        run("enrich --input @in.csv --rules @rules.csv --output @out")
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_the_order_of_a_dumps_lines_does_not_change_a_merge(spark, run, tmp_path, direction):
+    day = "2024-01-0{} 10:00:00".format
+    records = [
+        {"review_id": 1, "content": "old", "at": day(1)},
+        {"review_id": 1, "content": "new", "at": day(2)},
+        {"review_id": 2, "content": "old", "at": day(2), "fetched_at": day(3)},
+        {"review_id": 2, "content": "new", "at": day(1), "fetched_at": day(4)},
+    ]
+    lines = [json.dumps(record | {"app_id": "beta"}) for record in records[::direction]]
+    (tmp_path / "feed.jsonl").write_text("\n".join(lines))
+    run("merge-fetches --input @feed.jsonl --batch january --output @states")
+    states = review_states_table(spark, f"{tmp_path}/states").read()
+    assert rows(states, "review_id", "content") == [(1, "new"), (2, "new")]
+
+
 def test_maintenance_commands(spark, run, tmp_path, capsys):
     (tmp_path / "fixes.csv").write_text(
         "row_id,review_id,review,bank,rating,sentiment_label,sentiment_score,identified_theme(s)\n"

@@ -83,7 +83,8 @@ def test_dumps_are_found_in_nested_folders_and_may_be_compressed(spark, tmp_path
     (tmp_path / "alpha").mkdir()
     (tmp_path / "alpha" / "2024-01.jsonl").write_text(f"{line}\nnot json\n")
     (tmp_path / "2024-02.jsonl.gz").write_bytes(gzip.compress(line.encode()))
-    assert rows(feed_dumps.ingest_feed(spark, str(tmp_path)), "review_id") == [(1,), (1,)]
+    records = feed_dumps.good_records(feed_dumps.parse_dumps(spark, str(tmp_path)))
+    assert rows(records, "review_id") == [(1,), (1,)]
 
 
 def test_exports_are_split_as_a_csv_parser_would(spark, any_dir):
