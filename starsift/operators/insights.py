@@ -7,6 +7,7 @@ ranking work on counts and a bank's share of the reviews does not matter.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.functions.dates import month_start
 from starsift.functions.numbers import percentage
 from starsift.functions.sentiment import NAN_TEXT, is_answer
 from starsift.functions.text import strip
@@ -17,6 +18,9 @@ from starsift.operators.scaling import number_rows, top_rows
 THEMES_PER_BANK = 3
 THEMES_OVERALL = 10
 
+# The number of reviews that a row of ``merge_for_report`` stands for.
+MERGED_REVIEWS = "merged_reviews"
+
 REPORT_VIEW = (
     "review_id",
     "bank_name",
@@ -29,6 +33,17 @@ REPORT_VIEW = (
 )
 
 
+def merge_for_report(reviews: DataFrame) -> DataFrame:
+    """One row for all reviews that the report cannot tell apart.
+
+    The standings, rankings, distributions and the monthly trend take these rows in place of the
+    reviews, and give the same results.
+    """
+    month = month_start(F.col("review_date")).alias("review_date")
+    alike = reviews.groupBy("bank_id", "rating", "sentiment_label", month, "identified_themes")
+    return alike.agg(F.count("*").alias(MERGED_REVIEWS))
+
+
 def with_bank_name(rows: DataFrame, banks: DataFrame) -> DataFrame:
     """Put ``bank_name`` first, in place of ``bank_id``. Rows of unknown banks are dropped."""
     others = [name for name in rows.columns if name != "bank_id"]
@@ -73,7 +88,7 @@ def merge_equal_themes(reviews: DataFrame, *keys: str) -> DataFrame:
 
     Few distinct theme strings occur, so merging before splitting saves most of a report's work.
     """
-    return reviews.groupBy(*keys, "rating", "identified_themes").agg(*rating_totals())
+    return reviews.groupBy(*keys, "rating", "identified_themes").agg(*rating_totals(reviews))
 
 
 def count_mentions(reviews: DataFrame) -> DataFrame:
@@ -112,7 +127,7 @@ def avg_rating_by_bank(reviews: DataFrame, banks: DataFrame) -> DataFrame:
 
     The ranking sees one row per bank.
     """
-    totals = sum_by_bank_name(reviews.groupBy("bank_id").agg(*rating_totals()), banks)
+    totals = sum_by_bank_name(reviews.groupBy("bank_id").agg(*rating_totals(reviews)), banks)
     best_first = Window.orderBy(F.desc("avg_rating"), "bank_name")
     means = totals.select("bank_name", "review_count", mean_rating())
     return means.withColumn("rating_rank", F.row_number().over(best_first))
@@ -151,12 +166,9 @@ def bank_insights(reviews: DataFrame, banks: DataFrame, count: int = THEMES_PER_
 def best_worst_bank(reviews: DataFrame, banks: DataFrame) -> DataFrame:
     """One row: the first and the last bank by mean rating and then name, and the rating range."""
     per_bank = (
-        with_bank_name(reviews.groupBy("bank_id", "rating").count(), banks)
+        with_bank_name(reviews.groupBy("bank_id", "rating").agg(*rating_totals(reviews)), banks)
         .groupBy("bank_name")
-        .agg(
-            (F.sum(F.col("rating") * F.col("count")) / F.sum("count")).alias("avg_rating"),
-            *_rating_bounds(),
-        )
+        .agg((F.sum("rating_sum") / F.sum("review_count")).alias("avg_rating"), *_rating_bounds())
     )
     standing = F.struct(-F.col("avg_rating"), "bank_name")
     return per_bank.agg(
@@ -178,7 +190,7 @@ def rating_range(reviews: DataFrame) -> DataFrame:
 def sentiment_distribution(reviews: DataFrame) -> DataFrame:
     """Reviews per label, and their percentage of all labelled reviews."""
     labelled = reviews.where("sentiment_label IS NOT NULL")
-    counts = labelled.groupBy("sentiment_label").agg(F.count("*").alias("review_count"))
+    counts = labelled.groupBy("sentiment_label").agg(review_count(reviews))
     total = counts.agg(F.sum("review_count")).scalar()
     share = percentage(F.col("review_count"), F.col("total"))
     return counts.withColumn("total", total).select(*counts.columns, share.alias("percentage"))
@@ -186,7 +198,7 @@ def sentiment_distribution(reviews: DataFrame) -> DataFrame:
 
 def rating_distribution(reviews: DataFrame, banks: DataFrame) -> DataFrame:
     """Reviews per rating and bank."""
-    counts = reviews.groupBy("bank_id", "rating").agg(F.count("*").alias("review_count"))
+    counts = reviews.groupBy("bank_id", "rating").agg(review_count(reviews))
     return sum_by_bank_name(counts, banks, "rating").select("rating", "bank_name", "review_count")
 
 
@@ -209,7 +221,7 @@ def rating_rollup(reviews: DataFrame, banks: DataFrame) -> DataFrame:
     """Counts and means by bank and year, by each alone, and in total; ``grain`` tells which."""
     score = F.when(is_answer(F.col("sentiment_score")), F.col("sentiment_score"))
     finest = reviews.groupBy("bank_id", F.year("review_date").alias("review_year")).agg(
-        *rating_totals(),
+        *rating_totals(reviews),
         F.sum((score * 10_000).cast("bigint")).alias("score_sum"),
         F.count(score).alias("score_count"),
     )
@@ -227,9 +239,16 @@ def rating_rollup(reviews: DataFrame, banks: DataFrame) -> DataFrame:
     )
 
 
-def rating_totals() -> list[Column]:
+def review_count(reviews: DataFrame) -> Column:
+    """``review_count`` of a group of reviews, merged or not."""
+    is_merged = MERGED_REVIEWS in reviews.columns
+    return (F.sum(MERGED_REVIEWS) if is_merged else F.count("*")).alias("review_count")
+
+
+def rating_totals(reviews: DataFrame) -> list[Column]:
     """``review_count`` and ``rating_sum``: whole numbers that can be added up further."""
-    return [F.count("*").alias("review_count"), F.sum("rating").alias("rating_sum")]
+    copies = F.col(MERGED_REVIEWS) if MERGED_REVIEWS in reviews.columns else 1
+    return [review_count(reviews), F.sum(F.col("rating") * copies).alias("rating_sum")]
 
 
 def summed_totals() -> list[Column]:

@@ -36,7 +36,7 @@ def bootstrap_bank_ratings(
     banks = checkpoint(
         reviews.where(is_star_rating(rating))
         .groupBy("bank_id")
-        .agg(*rating_totals(), star_counts.alias("star_counts"))
+        .agg(*rating_totals(reviews), star_counts.alias("star_counts"))
         .where(F.col("review_count") >= min_reviews)
         .select("bank_id", "review_count", mean_rating(), _resampled_means(resamples, seed))
     )

@@ -16,6 +16,7 @@ CHUNK = "_chunk"
 _FEWEST_SALTS = 64
 _LONGEST_UNSALTED_RANKING = 100
 _BYTES_WORTH_A_TASK = 256 * 1024
+_BYTES_NOT_WORTH_A_SHUFFLE = 2 * 1024 * 1024
 _BYTES_THAT_FILL_A_CORE = 32 * 1024 * 1024
 
 
@@ -48,6 +49,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(tasks) if is_small and tasks > max(len(df.inputFiles()), 1) else df
 
 
+def gather_if_tiny(df: DataFrame) -> DataFrame:
+    """Read a stored table of a few megabytes in one task, so that no step on it needs a shuffle."""
+    return df.coalesce(1) if estimated_bytes(df) <= _BYTES_NOT_WORTH_A_SHUFFLE else df
+
+
 def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value.
 

@@ -7,12 +7,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.concurrency import run_together
 from starsift.functions.sentiment import POSITIVE
-from starsift.operators.insights import sum_by_bank_name
+from starsift.operators.insights import MERGED_REVIEWS, sum_by_bank_name
+from starsift.operators.scaling import gather_if_tiny
 from starsift.plans.enrich import Enricher, enrich_reviews
 from starsift.plans.load import load_reviews
 from starsift.plans.prepare import ALL_REVIEWS, Selection, prepare_reviews
-from starsift.plans.report import write_report
+from starsift.plans.report import COUNTS_FOLDER, write_report
 from starsift.schemas import single_row
 from starsift.sources.csv_files import read_reviews_csv
 from starsift.sources.filesystem import Folder
@@ -76,8 +78,15 @@ class FullRun:
         return self._summary()
 
     def _prepare(self) -> tuple[int, int]:
-        done = prepare_reviews(self.feed, self.apps, f"{self.folder}/clean", self.selection)
-        return self.feed.count(), done.clean_rows
+        clean = f"{self.folder}/clean"
+        # Observing the feed would keep the locale filter from its scan, and counting Parquet
+        # rows reads no column.
+        landed_rows, done = run_together(
+            self.spark,
+            self.feed.count,
+            lambda: prepare_reviews(self.feed, self.apps, clean, self.selection, keep_rows=False),
+        )
+        return landed_rows, done.clean_rows
 
     def _enrich(self) -> tuple[int, int]:
         clean = read_reviews_csv(self.spark, f"{self.folder}/clean")
@@ -93,14 +102,15 @@ class FullRun:
         reviews = self.warehouse.reviews.read()
         output = f"{self.folder}/report/{len(self._report_attempts()) + 1:03d}"
         done = write_report(reviews, self.warehouse.banks.read(), output)
-        return reviews.count(), done.tables["insights"].count()
+        return done.review_count, done.bank_count
 
     def _report_attempts(self) -> list[str]:
         return Folder(self.spark, f"{self.folder}/report").names()
 
     def _summary(self) -> DataFrame:
-        positive = F.count_if(F.col("sentiment_label") == POSITIVE).alias("positive_count")
-        counts = self.warehouse.reviews.read().groupBy("bank_id").agg(positive)
+        positive = F.when(F.col("sentiment_label") == POSITIVE, F.col(MERGED_REVIEWS)).otherwise(0)
+        merged = gather_if_tiny(self.spark.read.parquet(f"{self.report_folder}/{COUNTS_FOLDER}"))
+        counts = merged.groupBy("bank_id").agg(F.sum(positive).alias("positive_count"))
         figures = ["review_count", "avg_rating", "positive_count", "drivers", "pain_points"]
         return (
             self.spark.read.parquet(f"{self.report_folder}/insights")

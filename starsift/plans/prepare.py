@@ -3,10 +3,9 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starsift.concurrency import run_together
 from starsift.functions.numbers import percentage
 from starsift.operators import feed as steps
 from starsift.operators.quality import MAX_MISSING_PERCENT, MEASURED_CELLS, null_cells
@@ -51,21 +50,33 @@ def distinct_reviews(feed: DataFrame, apps: DataFrame, selection: Selection) ->
 
 
 def prepare_reviews(
-    feed: DataFrame, apps: DataFrame, output: str, selection: Selection = NEWEST_REVIEWS
+    feed: DataFrame,
+    apps: DataFrame,
+    output: str,
+    selection: Selection = NEWEST_REVIEWS,
+    keep_rows: bool = True,
 ) -> Prepared:
-    """Select, tag, de-duplicate and clean the feed, and overwrite the CSV at ``output``."""
-    distinct = checkpoint(distinct_reviews(feed, apps, selection))
-    clean = steps.normalize_date(steps.drop_incomplete(distinct))
-    cells = F.count("*") * len(MEASURED_CELLS)
-    figures = distinct.agg(
+    """Select, tag, de-duplicate and clean the feed, and overwrite the CSV at ``output``.
+
+    The figures are taken during the write. Without ``keep_rows`` the CSV is the only copy made, and
+    the result's ``reviews`` are computed anew by whoever uses them.
+    """
+    distinct = distinct_reviews(feed, apps, selection)
+    distinct = checkpoint(distinct) if keep_rows else distinct
+    figures, cells = Observation(), F.count("*") * len(MEASURED_CELLS)
+    measured = distinct.observe(
+        figures,
         F.count("*").alias("distinct_rows"),
         F.count_if(steps.is_complete()).alias("clean_rows"),
         percentage(F.sum(null_cells()), cells).alias("missing_percent"),
     )
-    counted, _ = run_together(
-        feed.sparkSession, figures.first, lambda: write_clean_csv(clean, output)
-    )
-    result = Prepared(clean.select("review_id", *column_names(CLEAN_HEADER)), **counted.asDict())
+    write_clean_csv(_clean(measured), output)
+    result = Prepared(_clean(distinct), **figures.get)
     log.info("%d rows after de-duplication, %d complete", result.distinct_rows, result.clean_rows)
     log.info("null cells: %s%% (target: below %s%%)", result.missing_percent, MAX_MISSING_PERCENT)
     return result
+
+
+def _clean(distinct: DataFrame) -> DataFrame:
+    clean = steps.normalize_date(steps.drop_incomplete(distinct))
+    return clean.select("review_id", *column_names(CLEAN_HEADER))

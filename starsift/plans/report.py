@@ -2,42 +2,81 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from starsift.concurrency import run_together
+from starsift.functions.themes import DRIVER, PAIN_POINT
 from starsift.operators import insights
+from starsift.operators.scaling import gather_if_tiny
 from starsift.operators.trends import monthly_rating_trend
 from starsift.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
+COUNTS_FOLDER = "review_counts"
+
 
 @dataclass(frozen=True)
 class Report:
     """The report's tables by name, as stored, and its verdict; no banks without reviews."""
 
     tables: dict[str, DataFrame]
+    review_count: int
+    bank_count: int
     best_bank: str | None
     worst_bank: str | None
 
+    def figures(self) -> DataFrame:
+        """All figures in one long table of ``section``, ``bank_name``, ``item`` and ``figure``."""
+        tables, side = self.tables, F.col("theme_type")
+        drivers, pain_points = (tables["top_themes"].where(side == s) for s in (DRIVER, PAIN_POINT))
+        labels = tables["sentiment_distribution"]
+        sections = [
+            ("driver", drivers, "bank_name", "theme", "mention_count"),
+            ("pain_point", pain_points, "bank_name", "theme", "mention_count"),
+            ("impact", tables["top_impact_themes"], "NULL", "theme", "total_impact"),
+            ("bank", tables["insights"], "bank_name", "NULL", "avg_rating"),
+            ("rating", tables["rating_distribution"], "bank_name", "rating", "review_count"),
+            ("sentiment", labels, "NULL", "sentiment_label", "percentage"),
+            ("month", tables["monthly_rating_trend"], "NULL", "month_year", "avg_rating"),
+        ]
+        parts = (
+            rows.selectExpr(f"'{name}'", f"string({bank})", f"string({item})", f"double({figure})")
+            for name, rows, bank, item, figure in sections
+        )
+        return reduce(DataFrame.union, parts).toDF("section", "bank_name", "item", "figure")
+
 
 def write_report(reviews: DataFrame, banks: DataFrame, output: str) -> Report:
-    """Write one Parquet table per figure into the new folder ``output``. No text is read."""
+    """Write one Parquet table per figure into the new folder ``output``.
+
+    The reviews are scanned once, without their texts, into counts from which all figures follow.
+    """
+    seen = Observation()
+    total = F.coalesce(F.sum(insights.MERGED_REVIEWS), F.lit(0)).alias("reviews")
+    merged = insights.merge_for_report(reviews).observe(seen, total)
+    counts = gather_if_tiny(write_table(merged, f"{output}/{COUNTS_FOLDER}"))
     figures = {
-        "insights": insights.bank_insights(reviews, banks).orderBy("bank_name"),
-        "best_worst_bank": insights.best_worst_bank(reviews, banks),
-        "sentiment_distribution": insights.sentiment_distribution(reviews),
-        "rating_distribution": insights.rating_distribution(reviews, banks),
-        "top_impact_themes": insights.top_impact_themes(reviews),
-        "monthly_rating_trend": monthly_rating_trend(reviews),
+        "insights": lambda: insights.bank_insights(counts, banks).orderBy("bank_name"),
+        "top_themes": lambda: insights.rank_mentions(insights.count_mentions(counts), banks),
+        "best_worst_bank": lambda: insights.best_worst_bank(counts, banks),
+        "sentiment_distribution": lambda: insights.sentiment_distribution(counts),
+        "rating_distribution": lambda: insights.rating_distribution(counts, banks),
+        "top_impact_themes": lambda: insights.top_impact_themes(counts),
+        "monthly_rating_trend": lambda: monthly_rating_trend(counts),
     }
-    writes = (partial(write_table, rows, f"{output}/{name}") for name, rows in figures.items())
-    tables = dict(zip(figures, run_together(reviews.sparkSession, *writes)))
-    verdict = tables["best_worst_bank"].first()
-    log.info("best rated: %s; worst rated: %s", verdict.best_bank, verdict.worst_bank)
-    return Report(tables, verdict.best_bank, verdict.worst_bank)
+
+    def write(name: str) -> DataFrame:
+        return write_table(figures[name](), f"{output}/{name}")
+
+    stored = run_together(reviews.sparkSession, *(partial(write, name) for name in figures))
+    tables = dict(zip(figures, stored))
+    verdict = tables["best_worst_bank"].select("bank_count", "best_bank", "worst_bank").first()
+    log.info("%d reviews of %d banks; best rated: %s; worst: %s", seen.get["reviews"], *verdict)
+    return Report(tables, seen.get["reviews"], *verdict)
 
 
 def export_report_view(reviews: DataFrame, banks: DataFrame, output: str) -> DataFrame:

@@ -17,6 +17,8 @@ from starsift.sources.filesystem import Folder
 # A subfolder for figures about the CSV. Readers skip names that start with an underscore.
 FIGURES_FOLDER = "_figures"
 
+# Fields may span lines, so a part cannot be split and is read by a single task.
+_RECORDS_PER_PART = 500_000
 _OWN = re.compile(rf"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc|{FIGURES_FOLDER}")
 _DIALECT = {
     "header": True,
@@ -58,4 +60,5 @@ def write_csv(df: DataFrame, path: str) -> None:
     if foreign:
         raise FileExistsError(f"{path} is not an earlier CSV output: it holds {foreign[0]}")
     headers = {column: header for header, column in HEADER_TO_COLUMN.items()}
-    df.withColumnsRenamed(headers).write.csv(path, mode="overwrite", **_DIALECT)
+    writer = df.withColumnsRenamed(headers).write.option("maxRecordsPerFile", _RECORDS_PER_PART)
+    writer.csv(path, mode="overwrite", **_DIALECT)

@@ -16,6 +16,7 @@ from starsift.plans.prepare import ALL_REVIEWS, Selection, prepare_reviews
 from starsift.plans.vocabulary import StoredVocabulary
 from starsift.queries import feed, keywords, quality, sentiment, trends
 from starsift.queries import warehouse as warehouse_queries
+from starsift.queries.catalog import all_queries, statement_of
 from starsift.queries.report import RUN_ALL_STAGES_SQL
 from starsift.schemas import REVIEW_FEED, REVIEWS, STAGED_REVIEWS, MissingColumnsError, empty_table
 from starsift.sources.commit_log import ConcurrentWriteError
@@ -236,6 +237,24 @@ def test_report_files_are_in_order(awkward, tmp_path, setting):
     assert (done.best_bank, done.worst_bank) == (standings[0], standings[-1])
 
 
+def test_the_report_reads_each_review_once_and_gives_the_same_figures(
+    spark, awkward, awkward_dir, tmp_path
+):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    reviews = awkward.reviews.mapInArrow(counting, awkward.reviews.schema)
+    done = report.write_report(reviews, awkward.banks, str(tmp_path))
+    assert rows_read.value == done.review_count == awkward.reviews.count()
+    for name in done.tables.keys() - {"insights", "top_themes"}:
+        statement = statement_of(all_queries()[name])
+        assert_matches_sql(done.tables[name].toArrow(), statement, awkward_dir)
+
+
 def test_an_empty_warehouse_gives_an_empty_report(spark, awkward, tmp_path):
     done = report.write_report(empty_table(spark, REVIEWS), awkward.banks, str(tmp_path))
     stored = {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in done.tables}
