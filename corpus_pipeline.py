@@ -45,7 +45,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, their number, and digests of the ids and of what they decode to."""
     ranks = bpe.read_ranks(RANK_FILE)
-    return token_digests(bpe.decode(bpe.encode(spread(docs), ranks), ranks), "source", "token_ids")
+    return token_digests(bpe.round_trip(spread(docs), ranks), "source", "token_ids")
 
 
 STAGES = [

@@ -22,7 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.storage import open_storage
-from starsift.llm.texts import index_ranges, offsets_of, slices, task_udf, utf8
+from starsift.llm.texts import (
+    index_ranges,
+    keep_batches_small,
+    offsets_of,
+    slices,
+    task_udf,
+    utf8,
+    with_fields,
+)
 
 # The split into words that the byte-level rank files were made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -84,8 +92,6 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], text_col: str = "text")
     A null or empty text has no ids. Of pairs with equal rank the leftmost merges first. Every row
     stays, repeated or not, with its other columns; an earlier ``token_ids`` is replaced.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
     run = task_udf(partial(_encode_partition, _vocabulary(ranks), _merges(ranks)), "array<int>")
     return docs.withColumn("token_ids", run(utf8(text_col)))
 
@@ -100,7 +106,17 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int], ids_col: str = "token
     return encoded.withColumn("decoded", run(F.col(ids_col).cast("array<int>")))
 
 
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int], text_col: str = "text") -> DataFrame:
+    """``encode`` and then ``decode``, in one Python process per task where those would take two."""
+    keep_batches_small(docs.sparkSession)
+    both = partial(_round_trip_partition, _vocabulary(ranks), _merges(ranks))
+    run = task_udf(both, "token_ids array<int>, decoded binary")
+    return with_fields(docs, run(utf8(text_col)), ["token_ids", "decoded"])
+
+
 def _vocabulary(ranks: Mapping[bytes, int]) -> pa.Table:
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
     return pa.table({"token": pa.array(ranks.values(), pa.int32()), "content": list(ranks)})
 
 
@@ -125,10 +141,7 @@ def _encode_partition(
     vocabulary: pa.Table, merges: pa.Table, arrays: Iterator[pa.Array]
 ) -> Iterator[pa.Array]:
     with _connect() as database:
-        encoder = _Encoder(database, vocabulary, merges)
-        for texts in arrays:
-            for part in slices(texts, pc.binary_length(texts), _TEXT_BYTES_AT_ONCE):
-                yield encoder.encode(part)
+        yield from _Encoder(database, vocabulary, merges).encode(arrays)
 
 
 class _Encoder:
@@ -144,8 +157,14 @@ class _Encoder:
         self._known_ids = pa.array([], pa.list_(pa.int32()))
         self._pair_ranks: dict[tuple[int, int], int] = {}
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Only distinct chunks are split, and only new words are merged."""
+    def encode(self, arrays: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        """The ids of each text, slice by slice."""
+        for texts in arrays:
+            for part in slices(texts, pc.binary_length(texts), _TEXT_BYTES_AT_ONCE):
+                yield self._encode(part)
+
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
+        """Only distinct chunks are split, and only new words are merged."""
         chunks, text_offsets = _cut_into_chunks(texts.to_pylist())
         chunks = chunks.dictionary_encode()
         # Most chunks are a single word, and need not become Python strings to be split.
@@ -256,22 +275,39 @@ def _concatenate_runs(lists: pa.ListArray, run_offsets: np.ndarray) -> pa.ListAr
 
 def _decode_partition(vocabulary: pa.Table, arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
     with _connect() as database:
-        database.from_arrow(vocabulary).select("token, hex(content) AS hex").create("vocabulary")
+        _store_vocabulary(database, vocabulary)
         for lists in arrays:
-            for part in slices(lists, pc.list_value_length(lists), _TOKENS_AT_ONCE):
-                yield _decode(database, part)
-
-
-def _decode(database: duckdb.DuckDBPyConnection, lists: pa.ListArray) -> pa.Array:
-    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    rows = {
-        "text_no": np.repeat(np.arange(len(lists), dtype=np.int32), lengths),
-        "position": np.arange(lengths.sum(), dtype=np.int32),
-        "token": lists.flatten(),
-    }
-    database.register("text_tokens", pa.table(rows))
-    decoded = [None if length else b"" for length in lengths]
-    for text_no, content, known_tokens in database.sql(JOIN_TOKENS_SQL).fetchall():
-        if known_tokens == lengths[text_no]:
-            decoded[text_no] = content
-    return pa.array(decoded, pa.binary())
+            yield from (decoded for _, decoded in _decode(database, lists))
+
+
+def _round_trip_partition(
+    vocabulary: pa.Table, merges: pa.Table, arrays: Iterator[pa.Array]
+) -> Iterator[pa.Array]:
+    with _connect() as database:
+        _store_vocabulary(database, vocabulary)
+        for lists in _Encoder(database, vocabulary, merges).encode(arrays):
+            for both in _decode(database, lists):
+                yield pa.StructArray.from_arrays(both, ["token_ids", "decoded"])
+
+
+def _store_vocabulary(database: duckdb.DuckDBPyConnection, vocabulary: pa.Table) -> None:
+    database.from_arrow(vocabulary).select("token, hex(content) AS hex").create("vocabulary")
+
+
+def _decode(
+    database: duckdb.DuckDBPyConnection, lists: pa.ListArray
+) -> Iterator[tuple[pa.ListArray, pa.Array]]:
+    """Slices of the lists of ids, each with the bytes that its lists stand for."""
+    for part in slices(lists, pc.list_value_length(lists), _TOKENS_AT_ONCE):
+        lengths = pc.list_value_length(part).fill_null(0).to_numpy()
+        rows = {
+            "text_no": np.repeat(np.arange(len(part), dtype=np.int32), lengths),
+            "position": np.arange(lengths.sum(), dtype=np.int32),
+            "token": part.flatten(),
+        }
+        database.register("text_tokens", pa.table(rows))
+        decoded = [None if length else b"" for length in lengths]
+        for text_no, content, known_tokens in database.sql(JOIN_TOKENS_SQL).fetchall():
+            if known_tokens == lengths[text_no]:
+                decoded[text_no] = content
+        yield part, pa.array(decoded, pa.binary())

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # ``bytes.split()`` cuts at the same characters, so Spark and Python see the same words.
@@ -14,6 +14,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 1 << 20
 
 _BYTES_PER_ROW = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(column: str) -> Column:
@@ -39,6 +40,15 @@ def with_fields(df: DataFrame, struct: Column, names: Sequence[str]) -> DataFram
     return df.withColumn(packed, struct).withColumns({name: F.col(packed)[name] for name in names})
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes at once, unless the session has chosen a size.
+
+    A batch is held twice outside the JVM's heap and twice in Python. No result depends on its size.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "7m")
+
+
 def slices[Rows: (pa.Array, pa.RecordBatch)](
     rows: Rows, sizes: pa.Array, limit: int = SLICE_BYTES
 ) -> Iterator[Rows]:

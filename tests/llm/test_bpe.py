@@ -26,9 +26,10 @@ def library_ids(ranks: dict[bytes, int], texts: list[str | None]) -> list[list[i
 
 
 def assert_round_trip(docs, texts: list[str | None], ranks: dict[bytes, int]) -> None:
-    found = bpe.decode(bpe.encode(docs, ranks), ranks).toArrow().sort_by("doc_id")
-    assert found["token_ids"].to_pylist() == library_ids(ranks, texts)
-    assert found["decoded"].to_pylist() == [(text or "").encode() for text in texts]
+    for result in (bpe.decode(bpe.encode(docs, ranks), ranks), bpe.round_trip(docs, ranks)):
+        found = result.toArrow().sort_by("doc_id")
+        assert found["token_ids"].to_pylist() == library_ids(ranks, texts)
+        assert found["decoded"].to_pylist() == [(text or "").encode() for text in texts]
 
 
 def test_the_query_agrees_with_tiktoken(spark, data_dir, corpus, ranks):
