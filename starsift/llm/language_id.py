@@ -78,7 +78,8 @@ def fit_language_model(
 
     Short excerpts of those texts are trained on too, for the sake of short documents. Rows with a
     null language or without a letter teach nothing; without any other row, the model knows no
-    language. The sample is drawn by a hash of the text, so the model does not depend on row order.
+    language. The sample is drawn by a hash of the text, so copies count once and row order does not
+    matter.
     """
     labelled = docs.select(
         F.col(lang_col).cast("string").alias("lang"), whole_text(text_col).alias("text")
@@ -145,6 +146,7 @@ def _balanced_sample(labelled: DataFrame, max_documents: int, seed: int) -> Data
     drawn = labelled.withColumn("lot", learning.lot(seed, "text")).where(
         (F.col("lot") < shares[F.col("lang")]) & F.col("text").rlike(_LETTER)
     )
+    drawn = drawn.dropDuplicates(["lang", "lot"])
     return top_rows(drawn, ["lang"], ["lot"], each, "place").select("lang", "place", "text")
 
 

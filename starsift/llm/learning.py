@@ -30,9 +30,12 @@ def share_to_draw(wanted: int, rows: int) -> float:
 
 
 def bounded_sample(df: DataFrame, key: str, limit: int, seed: int) -> DataFrame:
-    """The ``limit`` rows with the lowest lots. Tasks pass on about that many rows between them."""
-    drawn = lot(seed, key)
-    return df.where(drawn < share_to_draw(limit, df.count())).orderBy(drawn).limit(limit)
+    """One row for each of the ``limit`` keys with the lowest lots.
+
+    Tasks pass on about that many rows between them, and copies cannot crowd out the other keys.
+    """
+    drawn = df.where(lot(seed, key) < share_to_draw(limit, df.count()))
+    return drawn.dropDuplicates([key]).orderBy(lot(seed, key)).limit(limit)
 
 
 def hashed_bag(items: np.ndarray) -> Features:

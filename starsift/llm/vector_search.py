@@ -42,8 +42,8 @@ def nearest_vectors(
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     The best have the highest inner product or the lowest squared distance; ties go to the smaller
-    id. Scores of integer vectors are exact longs, and all others are doubles. A task holds about
-    ``cell_values`` vector components of each side.
+    id. Scores of integer vectors are exact longs (one that overflows raises), and all others are
+    doubles. A task holds about ``cell_values`` vector components of each side.
 
     Rows with a null id, a null vector, or a null or non-finite component take no part. A shorter
     vector is padded with zeros. Rows that share an id count once, with the least of their vectors.

@@ -71,6 +71,8 @@ def test_calibration_undoes_overconfidence():
 def test_the_sample_is_bounded_and_independent_of_partitions(spark):
     samples = [rows(bounded_sample(spark.range(0, 5000, 1, n), "id", 100, seed=0)) for n in (1, 7)]
     assert samples[0] == samples[1] and len(samples[0]) == 100
+    mostly_copies = spark.range(150).selectExpr("if(id < 30, id, 0) AS id")
+    assert rows(bounded_sample(mostly_copies, "id", 100, seed=0)) == rows(spark.range(30))
 
 
 def test_wordless_texts_go_and_filtering_shuffles_nothing(odd_docs, odd_texts, model):
