@@ -18,13 +18,17 @@ _TOLERANCE = 1e-13
 
 
 def theme_rating_regression(
-    reviews: DataFrame, penalty: float = 1.0, direct_themes: int = _DIRECT_THEMES
+    reviews: DataFrame,
+    penalty: float = 1.0,
+    direct_themes: int = _DIRECT_THEMES,
+    max_steps: int = 1000,
 ) -> DataFrame:
     """Ridge regression of star ratings on themes: each theme's ``effect``, and the ``intercept``.
 
     The effects minimize the squared errors plus ``penalty`` times their own squares. Reviews with
     equal themes are merged first. Up to ``direct_themes`` themes, tasks add up the normal equations
-    and these are solved at once. With more, conjugate gradients solve them as tables.
+    and these are solved at once. With more, conjugate gradients solve them as tables, and raise
+    if that takes more than ``max_steps``.
     """
     baskets = theme_baskets(reviews.where(is_star_rating(F.col("rating"))))
     baskets = checkpoint(baskets.withColumn("themes", F.array_append("themes", _INTERCEPT)))
@@ -41,7 +45,7 @@ def theme_rating_regression(
         effects = F.map_from_arrays(names, constant(_solve_directly(baskets, few), "array<double>"))
         solved = themes.withColumn("effect", effects[F.col("theme")])
     else:
-        solved = _solve_iteratively(baskets, themes)
+        solved = _solve_iteratively(baskets, themes, max_steps)
     intercept = solved.where(is_intercept).agg(F.max("effect")).scalar().alias("intercept")
     return solved.where(~is_intercept).select("theme", "review_count", "effect", intercept)
 
@@ -66,7 +70,7 @@ def _solve_directly(baskets: DataFrame, themes: list[Row]) -> list[float]:
     return np.linalg.solve(equations, [row.rating_sum for row in themes]).tolist()
 
 
-def _solve_iteratively(baskets: DataFrame, themes: DataFrame) -> DataFrame:
+def _solve_iteratively(baskets: DataFrame, themes: DataFrame, max_steps: int) -> DataFrame:
     """Conjugate gradients, scaled by the diagonal (Hestenes and Stiefel, 1952)."""
     scaled = F.col("residual") / (F.col("review_count") + F.col("penalty"))
     size = F.sum(F.col("residual") * scaled)
@@ -74,7 +78,9 @@ def _solve_iteratively(baskets: DataFrame, themes: DataFrame) -> DataFrame:
     state = state.withColumn("direction", scaled)
     remaining = state.agg(size).first()[0]
     small_enough = remaining * _TOLERANCE**2
-    while remaining > small_enough:
+    for _ in range(max_steps):
+        if remaining <= small_enough:
+            return state
         state = checkpoint(_with_image(state, baskets))
         step = remaining / state.agg(F.sum(F.col("direction") * F.col("image"))).first()[0]
         state = state.withColumns(
@@ -85,7 +91,7 @@ def _solve_iteratively(baskets: DataFrame, themes: DataFrame) -> DataFrame:
         ).drop("image")
         before, remaining = remaining, state.agg(size).first()[0]
         state = state.withColumn("direction", scaled + remaining / before * F.col("direction"))
-    return state
+    raise RuntimeError(f"the theme effects did not converge in {max_steps} steps")
 
 
 def _with_image(state: DataFrame, baskets: DataFrame) -> DataFrame:

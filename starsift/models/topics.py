@@ -2,114 +2,87 @@
 
 Most reviews are a handful of words on one matter, too few for latent Dirichlet allocation to find a
 blend in. The model is therefore a mixture of unigrams, one topic per review, fitted by expectation
-maximization (Nigam et al., 2000). In each pass, tasks share their reviews out among the topics and
-Spark adds up the topics' word counts. The model is at most ``max_dimensions`` by ``topics``.
-"""
+maximization (Nigam et al., 2000). Each pass shares the reviews out among the topics and adds up the
+topics' word counts, which stay a table.
 
-from collections.abc import Iterator
+Each of a review's n words weighs 1/sqrt(n), as in a vector of unit length. Otherwise a few very
+long reviews would each take a topic for themselves.
+"""
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.models.bags_of_words import MAX_DIMENSIONS, frequent_word_bags, leading_words
+from starsift.functions.literals import constant
+from starsift.models.bags_of_words import (
+    BROADCAST_NUMBERS,
+    WordBags,
+    frequent_word_bags,
+    leading_words,
+    sum_over_reviews,
+)
 from starsift.operators.keywords import MIN_DOC_FREQ
-from starsift.schemas import ddl
-from starsift.session import ship_with_tasks
+from starsift.operators.scaling import compute_once
 
-ship_with_tasks(__name__)
-
-# All words of a longer review count, but together only as much as this many. Otherwise a few very
-# long reviews would each take a topic for themselves.
-_WORDS_OF_EVIDENCE = 4
 _SMOOTHING = 0.01
 
 
-def discover_topics(
+def fit_topics(
     cleaned: DataFrame,
     topics: int = 12,
-    words: int = 10,
     passes: int = 12,
     min_reviews: int = MIN_DOC_FREQ,
-    max_dimensions: int = MAX_DIMENSIONS,
+    broadcast_numbers: int = BROADCAST_NUMBERS,
     seed: int = 0,
 ) -> DataFrame:
+    """The reviews that hold a word found in ``min_reviews`` reviews, with topic ``shares``."""
+    bags = frequent_word_bags(cleaned, min_reviews, broadcast_numbers)
+    # Every word starts out in a seeded topic, and a review leans toward those of its words.
+    votes = f"size(filter(dimensions, at -> pmod(xxhash64(at, {seed}), {topics}) = topic))"
+    leanings = F.expr(f"transform(sequence(0, {topics - 1}), topic -> ln(2 + {votes}))")
+    reviews = _with_shares(bags.reviews, leanings)
+    for _ in range(passes if bags.size else 0):
+        reviews = _refit(bags, reviews, topics)
+    return reviews.select(*cleaned.columns, "shares")
+
+
+def discover_topics(cleaned: DataFrame, topics: int = 12, words: int = 10, **options) -> DataFrame:
     """One row per ``bank_id`` and ``topic_id``, with the topic's ``leading_words``.
 
-    ``topic_share`` is the topic's share of the bank's ``review_count`` reviews that hold a word
-    found in at least ``min_reviews`` reviews.
+    ``topic_share`` is the topic's share of the bank's ``review_count`` reviews in ``fit_topics``.
     """
-    reviews = cleaned.select("bank_id", "words")
-    reviews, size = frequent_word_bags(reviews, min_reviews, max_dimensions)
-    word_counts = np.random.default_rng(seed).exponential(size=(size, topics))
-    for _ in range(passes):
-        word_counts = _recount(reviews, word_counts)
-
-    shares = _shares_column(_broadcast_model(reviews, word_counts))
-    weights = reviews.select("bank_id", "words", F.posexplode(shares).alias("topic_id", "weight"))
+    reviews = fit_topics(cleaned.select("bank_id", "words"), topics, **options)
+    weights = reviews.select("bank_id", "words", F.posexplode("shares").alias("topic_id", "weight"))
     per_bank = weights.groupBy("bank_id", "topic_id").agg(
         F.count("*").alias("review_count"), F.avg("weight").alias("topic_share")
     )
-    damping = F.greatest(F.size("words") / _WORDS_OF_EVIDENCE, F.lit(1))
-    leaning = weights.where(F.col("weight") >= 1 / topics)
-    uses = leaning.withColumns({"weight": F.col("weight") / damping, "word": F.explode("words")})
+    uses = weights.where(F.col("weight") >= 1 / topics).withColumns(
+        {"weight": F.col("weight") * _word_weight("words"), "word": F.explode("words")}
+    )
     described = per_bank.join(leading_words(uses, "topic_id", words), "topic_id", "left")
     return described.select("bank_id", "topic_id", "leading_words", "review_count", "topic_share")
 
 
-def _recount(reviews: DataFrame, word_counts: np.ndarray) -> np.ndarray:
-    """One pass: each topic's word counts, with every review counted by its share in the topic."""
-    model = _broadcast_model(reviews, word_counts)
-    topics = [f"topic_{number}" for number in range(word_counts.shape[1])]
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(model.value.shape)
-        for batch in batches:
-            review, word, weight = _uses(batch["dimensions"])
-            shares = _topic_shares(model.value, review, word, weight)
-            totals += _sum_by(word, shares[review] * weight[:, None], len(totals))
-        seen = np.flatnonzero(totals.any(axis=1))
-        yield pa.record_batch({"word": seen, **dict(zip(topics, totals[seen].T))})
-
-    schema = ddl({"word": "bigint", **dict.fromkeys(topics, "double")})
-    partial_counts = reviews.select("dimensions").mapInArrow(count_words, schema)
-    sums = partial_counts.groupBy("word").sum(*topics).toArrow()
-    model.destroy()
-    recounted = np.zeros(word_counts.shape)
-    recounted[sums["word"].to_numpy()] = np.column_stack(sums.columns[1:])
-    return recounted
-
-
-def _broadcast_model(reviews: DataFrame, word_counts: np.ndarray) -> Broadcast:
-    """The logarithm of each word's probability in each topic."""
-    smoothed = word_counts + _SMOOTHING
-    return reviews.sparkSession.sparkContext.broadcast(np.log(smoothed / smoothed.sum(axis=0)))
-
-
-def _shares_column(model: Broadcast) -> Column:
-    @F.arrow_udf("array<double>")
-    def shares(dimensions: pa.Array) -> pa.Array:
-        return pa.array(list(_topic_shares(model.value, *_uses(dimensions))))
-
-    return shares("dimensions")
-
-
-def _uses(dimensions: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each use of a word in a batch: its review, the word's dimension, and its weight."""
-    review = dimensions.value_parent_indices().to_numpy()
-    weights = np.minimum(_WORDS_OF_EVIDENCE / np.bincount(review), 1)
-    return review, dimensions.flatten().to_numpy(), weights[review]
+def _refit(bags: WordBags, reviews: DataFrame, topics: int) -> DataFrame:
+    """One pass: count each topic's words by the reviews' shares, and share the reviews out anew."""
+    weight = _word_weight("dimensions")
+    counts = sum_over_reviews(reviews, F.transform("shares", lambda share: share * weight), topics)
+    log_counts = F.transform("vector", lambda count: F.log(count + _SMOOTHING))
+    log_totals = constant(np.log(counts.sums + _SMOOTHING * bags.size).tolist(), "array<double>")
+    evidence = F.zip_with(
+        "sums", log_totals, lambda summed, total: (summed - F.size("dimensions") * total) * weight
+    )
+    summed = bags.sum_over_words(counts.table.withColumn("vector", log_counts), topics)
+    return _with_shares(summed, evidence)
 
 
-def _topic_shares(
-    log_probabilities: np.ndarray, review: np.ndarray, word: np.ndarray, weight: np.ndarray
-) -> np.ndarray:
-    evidence = _sum_by(review, log_probabilities[word] * weight[:, None])
-    likelihoods = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-    return likelihoods / likelihoods.sum(axis=1, keepdims=True)
+def _word_weight(words: str) -> Column:
+    return 1 / F.sqrt(F.size(words))
 
 
-def _sum_by(groups: np.ndarray, rows: np.ndarray, group_count: int = 0) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column, group_count) for column in rows.T])
+def _with_shares(reviews: DataFrame, log_likelihoods: Column) -> DataFrame:
+    logs = compute_once(reviews, "_logs", log_likelihoods)
+    logs = compute_once(logs, "_highest", F.array_max("_logs"))
+    odds = compute_once(logs, "_odds", F.expr("transform(_logs, x -> exp(x - _highest))"))
+    shares = "aggregate(_odds, 0d, (a, b) -> a + b, total -> transform(_odds, x -> x / total))"
+    return compute_once(odds, "shares", F.expr(shares))

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from statistics import mean
 
 import numpy as np
@@ -12,10 +12,11 @@ from starsift.models import text_classifier, theme_classifier
 from starsift.models.clusters import cluster_reviews, describe_clusters
 from starsift.models.synonyms import learn_keyword_synonyms
 from starsift.models.theme_effects import theme_rating_regression
-from starsift.models.topics import discover_topics
+from starsift.models.topics import discover_topics, fit_topics
 from starsift.operators.sentiment import score_sentiment
 from starsift.operators.themes import rules_table
 from starsift.queries import learning
+from starsift.queries.inputs import cleaned_stored
 from tests.helpers import column, rows, stored_rows, table, texts
 from tests.plain_python import NO_THEMES, cleaned_reviews, is_blank, theme_set
 
@@ -121,6 +122,11 @@ def test_too_many_themes_to_solve_at_once_give_the_same_effects(awkward, awkward
     assert_ridge_solution(rows(found), awkward_dir)
 
 
+def test_a_solver_that_does_not_converge_raises(awkward):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        theme_rating_regression(awkward.reviews, direct_themes=2, max_steps=1)
+
+
 def test_reviews_lie_nearest_to_their_own_cluster(spark, any_dir):
     untagged = [r for r in cleaned_reviews(any_dir) if r["identified_themes"] == "General/Other"]
     counts = Counter(word for review in untagged for word in set(review["words"]))
@@ -140,20 +146,31 @@ def test_reviews_lie_nearest_to_their_own_cluster(spark, any_dir):
     assert own.sum() <= 0.95 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-@pytest.mark.parametrize("max_dimensions", [100, 7])
-def test_planted_subjects_are_found_with_exact_and_with_hashed_words(spark, max_dimensions):
+@pytest.mark.parametrize("limit", [1000, 0])
+def test_planted_subjects_are_found_with_broadcast_and_with_joined_models(spark, limit):
     draw = random.Random(0)
     planted = [(n, n % 2, draw.choices(SUBJECTS[n % 2], k=12)) for n in range(200)]
     odd = [(200, 0, []), (201, 1, ["once"])]
     cleaned = table(spark, "review_id bigint, bank_id bigint, words array<string>", planted + odd)
-    topics = discover_topics(cleaned, topics=2, words=4, max_dimensions=max_dimensions)
+    topics = discover_topics(cleaned, topics=2, words=4, passes=4, broadcast_numbers=limit)
     main = rows(topics.where("topic_share > 0.7"), "bank_id", "leading_words", "review_count")
     assert [(set(words), size) for _, words, size in main] == [(set(s), 100) for s in SUBJECTS]
-    clustered = cluster_reviews(cleaned, clusters=2, max_dimensions=max_dimensions)
+    clustered = cluster_reviews(cleaned, clusters=2, broadcast_numbers=limit)
     described = rows(describe_clusters(clustered, words=4), "leading_words")
     assert sorted(sorted(words) for (words,) in described) == sorted(map(sorted, SUBJECTS))
 
 
+def test_learned_topics_follow_the_stored_themes_that_they_never_saw(spark, data_dir):
+    themes_by_topic = defaultdict(Counter)
+    fitted = fit_topics(cleaned_stored(spark, data_dir))
+    for themes, shares in rows(fitted, "identified_themes", "shares"):
+        if len(found := theme_set(themes)) == 1:
+            themes_by_topic[np.argmax(shares)].update(found)
+    leading = [counts.most_common(1)[0] for counts in themes_by_topic.values()]
+    assert len(dict(leading)) >= 9
+    assert sum(n for _, n in leading) >= 0.55 * sum(c.total() for c in themes_by_topic.values())
+
+
 def test_each_banks_topic_shares_add_up_to_one(spark, any_dir):
     topics = learning.discover_review_topics(spark, any_dir)
     totals = column(topics.groupBy("bank_id").sum("topic_share"), "sum(topic_share)", by="bank_id")
