@@ -5,7 +5,7 @@ A word is described by the words around it, weighted by positive pointwise mutua
 a table, and the same reviews always give the same answer.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import contains_phrase, term_length
@@ -15,6 +15,8 @@ from starsift.operators.themes import rule_keywords
 from starsift.sources.scratch import materialize
 
 _REACH = 2
+_WORDS_PER_SLICE = 1000
+_MEETING = ("keyword", "keyword_uses", "keyword_weight", "word", "uses", "weight")
 _SHORTEST_MISSPELT_KEYWORD = 4
 
 
@@ -29,35 +31,25 @@ def learn_keyword_synonyms(
     """
     keywords = rule_keywords(rules).select("theme", "keyword")
     known = broadcast_if_small(keywords.selectExpr("keyword AS word").distinct(), [rules])
-    vectors = _context_vectors(cleaned, known)
-    keyword_vectors = materialize(
-        vectors.join(known, "word").selectExpr(
-            "word AS keyword", "uses AS keyword_uses", "context", "weight AS keyword_weight"
-        ),
-        "keyword-contexts",
-    )
-    # Words meet only the keywords that share a context with them, and never each other.
+    vectors = materialize(_context_vectors(cleaned, known), "context-vectors")
+    renamed = {"word": "keyword", "uses": "keyword_uses", "weight": "keyword_weight"}
+    keyword_vectors = vectors.join(known, "word").withColumnsRenamed(renamed)
+    keyword_vectors = materialize(keyword_vectors, "keyword-contexts")
+    vectors = vectors.where(term_length("word") == 1)
+    is_common = F.col("uses") >= min_uses
     alike = (
-        vectors.where(term_length("word") == 1)
-        .join(keyword_vectors, "context")
+        _shared_contexts(vectors.where(is_common), keyword_vectors)
+        .unionByName(_contexts_of_slips(vectors.where(~is_common), keyword_vectors))
         .groupBy("keyword", "keyword_uses", "word", "uses")
         .agg(F.round(F.sum(F.col("weight") * F.col("keyword_weight")), 6).alias("similarity"))
     )
     word, keyword = F.col("word"), F.col("keyword")
-    distance = F.levenshtein(word, keyword, 2)
-    same_letters = F.sort_array(F.split(word, "")) == F.sort_array(F.split(keyword, ""))
-    is_slip = (
-        (F.length(keyword) >= _SHORTEST_MISSPELT_KEYWORD)
-        & (F.col("uses") * 10 <= F.col("keyword_uses"))
-        & ((distance == 1) | ((distance == 2) & same_letters))
-    )
-    kind = F.when(is_slip, "misspelling").when(F.col("uses") >= min_uses, "synonym")
+    kind = F.when(_is_slip(), "misspelling").otherwise("synonym")
     suggestions = (
         alike.join(keywords.join(rules.select("theme", "keywords"), "theme"), "keyword")
         .where(~F.exists(F.array_compact("keywords"), lambda caught: word.contains(caught)))
         .where(~contains_phrase(keyword, word))
         .withColumn("kind", kind)
-        .where("kind IS NOT NULL")
     )
     keys = ["theme", "keyword", "kind"]
     return top_rows(suggestions, keys, [F.desc("similarity"), word], count, "rank").selectExpr(
@@ -65,8 +57,53 @@ def learn_keyword_synonyms(
     )
 
 
+def _is_slip() -> Column:
+    word, keyword = F.col("word"), F.col("keyword")
+    distance = F.levenshtein(word, keyword, 2)
+    same_letters = F.sort_array(F.split(word, "")) == F.sort_array(F.split(keyword, ""))
+    return (
+        (F.length(keyword) >= _SHORTEST_MISSPELT_KEYWORD)
+        & (F.col("uses") * 10 <= F.col("keyword_uses"))
+        & ((distance == 1) | ((distance == 2) & same_letters))
+    )
+
+
+def _shared_contexts(vectors: DataFrame, keyword_vectors: DataFrame) -> DataFrame:
+    """Words meet only the keywords that share a context with them, a common context in slices."""
+    slices = F.ceil(F.col("context_words") / _WORDS_PER_SLICE)
+    in_one = vectors.withColumn("slice", F.pmod(F.xxhash64("word"), slices))
+    in_each = keyword_vectors.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return in_one.join(in_each, ["context", "slice"]).select(*_MEETING)
+
+
+def _contexts_of_slips(vectors: DataFrame, keyword_vectors: DataFrame) -> DataFrame:
+    """A rare word can only be suggested as a slip, so it meets no other keyword.
+
+    A slip and its keyword have the same letters once each has lost one at most.
+    """
+    longest = keyword_vectors.agg(F.max(F.length("keyword"))).first()[0] or 0
+
+    def spellings(rows: DataFrame, name: str, uses: str) -> DataFrame:
+        letters = f"array_join(sort_array(split({name}, '')), '')"
+        fewer = f"transform(sequence(1, length({name}) + 1), at -> overlay({letters}, '', at, 1))"
+        distinct = rows.where(F.length(name) <= longest + 1).select(name, uses).distinct()
+        return distinct.withColumn("letters", F.explode(F.array_distinct(F.expr(fewer))))
+
+    slips = (
+        spellings(vectors, "word", "uses")
+        .join(spellings(keyword_vectors, "keyword", "keyword_uses"), "letters")
+        .where(_is_slip())
+    )
+    slips = materialize(slips.select("word", "keyword").distinct(), "slips")
+    meetings = vectors.join(slips, "word").join(keyword_vectors, ["keyword", "context"])
+    return meetings.select(*_MEETING)
+
+
 def _context_vectors(cleaned: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``word``, its ``uses``, a ``context`` and that context's ``weight`` in a unit vector."""
+    """``word``, its ``uses``, a ``context`` and that context's ``weight`` in a unit vector.
+
+    ``context_words`` is the number of words that were seen in the context.
+    """
     steps = range(1, _REACH + 1)
     before = (F.concat(F.get("words", F.col("first") - n), F.lit(" _" * n)) for n in steps)
     after = (F.concat(F.lit("_ " * n), F.get("words", F.col("last") + n)) for n in steps)
@@ -90,10 +127,11 @@ def _context_vectors(cleaned: DataFrame, phrases: DataFrame) -> DataFrame:
     seen, is_use = F.col("count"), F.col("context") == ""
     all_uses = counts.where(is_use).agg(F.sum(seen)).first()[0]
     counts = with_group_totals(counts, ["word"], "context", uses=(F.sum, F.when(is_use, seen)))
-    counts = with_group_totals(counts.where(~is_use), ["context"], "word", overall=(F.sum, seen))
+    totals = {"overall": (F.sum, seen), "context_words": (F.sum, F.lit(1))}
+    counts = with_group_totals(counts.where(~is_use), ["context"], "word", **totals)
     surprise = F.log(seen / F.col("uses") * F.lit(all_uses) / F.col("overall"))
     # Chance meetings of rare words would weigh most, so low counts are discounted.
-    weights = counts.select("word", "uses", "context", (surprise * seen / (seen + 1)).alias("raw"))
+    weights = counts.withColumn("raw", surprise * seen / (seen + 1)).drop("count", "overall")
     weights = materialize(weights.where("raw > 0"), "context-weights")
     weights = with_group_totals(weights, ["word"], "context", squares=(F.sum, F.pow("raw", 2)))
-    return weights.selectExpr("word", "uses", "context", "raw / sqrt(squares) AS weight")
+    return weights.withColumn("weight", F.expr("raw / sqrt(squares)")).drop("raw", "squares")

@@ -20,7 +20,7 @@ from starsift.operators.terms import (
     MAX_TERM_LENGTH,
     drop_short_words,
     explode_terms,
-    term_occurrences,
+    term_counts,
 )
 from starsift.operators.themes import KeywordMatcher
 from starsift.sources.scratch import checkpoint, materialize
@@ -88,25 +88,20 @@ def tfidf_vectors(
 ) -> DataFrame:
     """One row per ``review_id`` and fitted term, weighted so that each review has unit length.
 
-    The ``broadcast_terms`` commonest terms get their idf by broadcast. In the join with the whole
-    vocabulary their rows travel under their review's id, so no term is a hot key there.
+    Terms are counted within each review first. The ``broadcast_terms`` commonest then get their idf
+    by broadcast. Only the others, if the vocabulary has any, meet it in a join, where no term is a
+    hot key. Both inputs are read more than once, and should be stored.
     """
+    counts = term_counts(drop_short_words(cleaned), "review_id", max_length=max_length)
     commonest = vocabulary.orderBy(F.desc("doc_freq"), "term").limit(broadcast_terms)
-    key = F.nvl2("common_idf", F.col("review_id").cast("string"), "term")
+    commonest = F.broadcast(commonest.select("term", "idf"))
+    fitted = counts.join(commonest, "term")
+    if vocabulary.count() > broadcast_terms:
+        unresolved = counts.join(commonest, "term", "left_anti")
+        fitted = fitted.union(unresolved.join(vocabulary.select("term", "idf"), "term"))
     raw_weight = F.col("term_count") * F.col("idf")
     length = F.sqrt(F.sum(raw_weight * raw_weight).over(Window.partitionBy("review_id")))
-    return (
-        term_occurrences(drop_short_words(cleaned), "review_id", max_length=max_length)
-        .join(F.broadcast(commonest.selectExpr("term", "idf AS common_idf")), "term", "left")
-        .withColumn("key", key)
-        .join(vocabulary.selectExpr("term AS key", "idf"), "key", "left")
-        .select("review_id", "term", F.coalesce("common_idf", "idf").alias("idf"))
-        .where("idf IS NOT NULL")
-        .repartition("review_id")
-        .groupBy("review_id", "term", "idf")
-        .agg(F.count("*").alias("term_count"))
-        .select("review_id", "term", "term_count", (raw_weight / length).alias("weight"))
-    )
+    return fitted.select("review_id", "term", "term_count", (raw_weight / length).alias("weight"))
 
 
 def top_keywords_by_bank(

@@ -47,12 +47,10 @@ def explode_terms(
     that repeats a word can repeat a term; its terms are listed and sorted to find the repeats.
     """
     repeats, at = F.col("_repeats"), F.col("_at")
-    listed = F.when(repeats, F.sort_array(_all_terms(max_length))).otherwise(F.col("words"))
     marker = F.when(F.coalesce(at, F.lit(0)) == 0, EVERY_REVIEW)
     is_unlike_previous = F.get("_listed", at - 1) != F.col("_start")
     return (
-        compute_once(reviews, "_repeats", F.size(F.array_distinct("words")) < F.size("words"))
-        .withColumn("_listed", listed)
+        _with_listed(reviews, max_length)
         .select(*columns, repeats, "_listed", F.posexplode_outer("_listed").alias("_at", "_start"))
         .withColumn("words", F.when(~repeats, F.col("_listed")))
         .withColumn("is_first", F.coalesce(is_unlike_previous, F.lit(True)))
@@ -62,6 +60,33 @@ def explode_terms(
     )
 
 
+def term_counts(reviews: DataFrame, *columns: str, max_length: int = MAX_TERM_LENGTH) -> DataFrame:
+    """One row with ``columns``, ``term`` and ``term_count`` per review and term, without a shuffle.
+
+    The terms of a review that repeats a word are sorted, and counted by the lengths of their runs.
+    """
+    listed = _with_listed(reviews, max_length)
+    starts = "transform(_listed, (term, at) -> if(term <=> get(_listed, at - 1), -1, at))"
+    runs = compute_once(listed, "_runs", F.array_remove(F.expr(starts), -1))
+    run_length = F.coalesce(F.get("_runs", F.col("_run") + 1), F.size("_listed")) - F.col("_at")
+    return (
+        runs.select("*", F.posexplode("_runs").alias("_run", "_at"))
+        .withColumn("words", F.when(~F.col("_repeats"), F.col("_listed")))
+        .withColumns({"_start": F.get("_listed", "_at"), "term_count": run_length.cast("long")})
+        .withColumn("term", F.explode(F.array(*_terms_from_start(max_length))))
+        .where("term IS NOT NULL")
+        .select(*columns, "term", "term_count")
+    )
+
+
+def _with_listed(reviews: DataFrame, max_length: int) -> DataFrame:
+    """Add ``_listed``: all terms in order if a word ``_repeats``, and else just the words."""
+    repeats = F.size(F.array_distinct("words")) < F.size("words")
+    in_order = F.sort_array(_all_terms(max_length))
+    listed = F.when(F.col("_repeats"), in_order).otherwise(F.col("words"))
+    return compute_once(reviews, "_repeats", repeats).withColumn("_listed", listed)
+
+
 def _all_terms(max_length: int) -> Column:
     return F.concat(*(ngrams(F.col("words"), length) for length in range(1, max_length + 1)))
 

@@ -15,7 +15,7 @@ from starsift.queries.sql_parts import (
     theme_steps,
     top,
 )
-from starsift.sources.scratch import scratch_path
+from starsift.sources.scratch import materialize, scratch_path
 from starsift.sources.tables import read_table
 
 
@@ -74,8 +74,8 @@ UPDATE_TFIDF_VOCABULARY_SQL = f"""
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collected review's fitted terms, weighted to unit length."""
-    cleaned = cleaned_collected(spark, data_dir)
-    return keywords.tfidf_vectors(cleaned, keywords.fit_tfidf(cleaned))
+    cleaned = materialize(cleaned_collected(spark, data_dir).select("review_id", "words"), "words")
+    return keywords.tfidf_vectors(cleaned, materialize(keywords.fit_tfidf(cleaned), "vocabulary"))
 
 
 TFIDF_VECTORS_SQL = f"""

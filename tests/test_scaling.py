@@ -14,8 +14,9 @@ from starsift.operators.word_graphs import expand_sentiment_lexicon, rank_keywor
 from starsift.queries import feed, keywords
 from starsift.queries.inputs import cleaned_collected, cleaned_stored
 from starsift.schemas import LEXICON
+from starsift.sources.scratch import materialize
 from starsift.sources.tables import read_table, read_tables
-from tests.helpers import assert_matches_sql, column, physical_plan, rows, table, texts
+from tests.helpers import assert_matches_sql, column, physical_plan, plan_metric, rows, table, texts
 
 
 @pytest.fixture(scope="module")
@@ -135,8 +136,14 @@ def test_sharding_the_edges_of_common_words_changes_nothing(spark, awkward_dir):
 
 def test_common_terms_are_not_shuffled_by_term_to_get_their_weight(spark, awkward_dir, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
     cleaned = cleaned_collected(spark, awkward_dir)
-    vectors = tfidf_vectors(cleaned, fit_tfidf(cleaned), broadcast_terms=5)
-    assert_matches_sql(vectors.toArrow(), keywords.TFIDF_VECTORS_SQL, awkward_dir)
-    plan = physical_plan(vectors)
-    assert "hashpartitioning(key" in plan and "hashpartitioning(term" not in plan
+    vocabulary = materialize(fit_tfidf(cleaned), "vocabulary")
+    shuffled = []
+    for limit in (1, 20, 10_000):
+        vectors = tfidf_vectors(cleaned, vocabulary, broadcast_terms=limit)
+        assert_matches_sql(vectors.select("*").toArrow(), keywords.TFIDF_VECTORS_SQL, awkward_dir)
+        shuffled.append(plan_metric(vectors, "Exchange", "shuffleRecordsWritten"))
+    frequencies = [count for (count,) in reversed(rows(vocabulary, "doc_freq"))]
+    assert shuffled[0] - shuffled[1] == sum(frequencies[1:20])
+    assert shuffled[2] == sum(frequencies)
