@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Spark's casts also take "NaN", "Infinity", "4d" and hexadecimal, so the form is checked first.
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# The 19th significant digit of a number, if that digit or a later one is not zero.
+_START_OF_TAIL = r"\A( *+[+-]?+[0.]*+(?:\.?[0-9]){18}\.?)(?=[0.]*+[1-9])[0-9]"
 _EXACT = "decimal(38,24)"
 _SMALLEST, _LARGEST = 1e-24, 1e13
 
@@ -71,9 +73,14 @@ def _digit_or(text: Column, general: Column) -> Column:
 
 
 def _to_decimal(text: Column) -> Column:
-    """The number to 24 places. Extreme exponents never reach the cast, which would expand them."""
+    """The number to 24 places. Extreme exponents never reach the cast, which would expand them.
+
+    The cast rounds. A tail of digits is therefore made to start with 1, so that it can neither
+    carry into the digits before it nor vanish.
+    """
+    capped = F.when(F.octet_length(text) > 18, F.regexp_replace(text, _START_OF_TAIL, r"$1\1"))
     rough = text.try_cast("double")
     exact = F.when(F.abs(rough) < _SMALLEST, (F.signum(rough) * _SMALLEST).cast(_EXACT)).when(
-        F.abs(rough) < _LARGEST, text.try_cast(_EXACT)
+        F.abs(rough) < _LARGEST, capped.otherwise(text).try_cast(_EXACT)
     )
     return F.when(is_number(text), exact)
