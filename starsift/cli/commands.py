@@ -10,7 +10,7 @@ from starsift.plans import load as loading
 from starsift.plans.all_stages import FullRun
 from starsift.plans.enrich import enrich_reviews
 from starsift.plans.prepare import NEWEST_REVIEWS, prepare_reviews
-from starsift.plans.publish import publish_warehouse
+from starsift.plans.publish import append_load, publish_warehouse, report_from_database
 from starsift.plans.report import export_report_view, write_report
 from starsift.plans.vocabulary import StoredVocabulary
 from starsift.queries.catalog import all_queries
@@ -181,6 +181,20 @@ def publish(given: Given) -> None:
     publish_warehouse(banks, reviews, Database.from_session(given.spark))
 
 
+@command("input", "abbreviations", "output")
+def load_database(given: Given) -> None:
+    """Append enriched records to that database; the output folder takes those that it refuses."""
+    database = Database.from_session(given.spark)
+    append_load(given.records(), given.abbreviations(), database, given.output)
+
+
+@command("output")
+def report_database(given: Given) -> None:
+    """Write the report from that database alone."""
+    done = report_from_database(Database.from_session(given.spark), given.output)
+    done.tables["insights"].orderBy("bank_name").show(_ROWS_SHOWN, truncate=False)
+
+
 @command(*STREAMING, "dumps", "bad-lines", "apps", "output", "language", "country")
 def stream_prepare(given: Given) -> None:
     """Clean the feed as it lands."""

@@ -87,7 +87,7 @@ def is_accepted() -> Column:
     return F.size("reasons") == 0
 
 
-def conform_reviews(records: DataFrame, default_source: str = DEFAULT_SOURCE) -> DataFrame:
+def conform_reviews(records: DataFrame, default_source: str | None = DEFAULT_SOURCE) -> DataFrame:
     """Give accepted records the fact table's names and types. Other columns pass through."""
     records = add_missing_columns(records, {"review_date": "string", "source": "string"})
     return (

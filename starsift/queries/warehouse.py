@@ -3,8 +3,6 @@
 Jobs that change stored rows work on a copy of the folder's ``banks`` and ``reviews``.
 """
 
-from contextlib import AbstractContextManager, nullcontext
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import aliases, constraints
@@ -21,8 +19,8 @@ from starsift.queries.sql_parts import (
     theme_steps,
 )
 from starsift.schemas import REVIEWS
-from starsift.sources.database import URL_SETTING, Database, embedded_database
-from starsift.sources.scratch import runs_on_one_machine, scratch_path
+from starsift.sources.database import session_database
+from starsift.sources.scratch import scratch_path
 from starsift.sources.stored_table import StoredTable
 from starsift.sources.tables import read_records, read_table, read_tables
 from starsift.sources.warehouse import Warehouse
@@ -228,7 +226,7 @@ def publish_warehouse_database(spark: SparkSession, data_dir: str) -> DataFrame:
     local session may leave that out and gets an embedded Derby database inside its own process.
     """
     banks, reviews = read_tables(spark, data_dir, "banks", "reviews")
-    with _session_database(spark) as database:
+    with session_database(spark) as database:
         publish.publish_warehouse(banks, reviews, database)
         return publish.fetch_report_rows(database, scratch_path(spark, "report-rows"))
 
@@ -252,9 +250,3 @@ def _reviews_copy(spark: SparkSession, data_dir: str) -> StoredTable:
     reviews = Warehouse(spark, scratch_path(spark, "warehouse")).reviews
     reviews.replace(read_table(spark, data_dir, "reviews"))
     return reviews
-
-
-def _session_database(spark: SparkSession) -> AbstractContextManager[Database]:
-    if spark.conf.get(URL_SETTING, None) or not runs_on_one_machine(spark):
-        return nullcontext(Database.from_session(spark))
-    return embedded_database(spark)

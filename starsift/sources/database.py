@@ -5,13 +5,13 @@ PostgreSQL and Apache Derby are supported: both can replace tables inside a tran
 
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, runs_on_one_machine
 
 URL_SETTING = "spark.starsift.jdbc.url"
 
@@ -46,15 +46,13 @@ class Database:
         return self.url.startswith("jdbc:derby:")
 
     def text_type(self, max_length: int | None = None) -> str:
-        """The column type for text. Spark sends all text to Derby as CLOB."""
-        if self.is_derby:
-            return "CLOB"
-        return f"VARCHAR({max_length})" if max_length else "TEXT"
+        """The column type for text of at most so many characters, or of any length.
 
-    def rename_statement(self, old: str, new: str) -> str:
+        Derby counts UTF-16 units, of which a character may take two.
+        """
         if self.is_derby:
-            return f'RENAME TABLE "{old}" TO "{new}"'
-        return f'ALTER TABLE "{old}" RENAME TO "{new}"'
+            return f"VARCHAR({2 * max_length})" if max_length else "CLOB"
+        return f"VARCHAR({max_length})" if max_length else "TEXT"
 
     def has_table(self, table: str) -> bool:
         connection = self._connect()
@@ -141,3 +139,10 @@ def embedded_database(spark: SparkSession, connections: int = 8) -> Iterator[Dat
         # Derby reports even a successful drop by raising.
         with suppress(Py4JJavaError):
             spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
+
+
+def session_database(spark: SparkSession) -> AbstractContextManager[Database]:
+    """The database that the session names. A local session without one gets an embedded one."""
+    if spark.conf.get(URL_SETTING, None) or not runs_on_one_machine(spark):
+        return nullcontext(Database.from_session(spark))
+    return embedded_database(spark)

@@ -5,9 +5,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from starsift.plans.publish import publish_warehouse
+from starsift.cli import main
+from starsift.plans.load import EmptyDimensionError
+from starsift.plans.publish import append_load, publish_warehouse, report_from_database
+from starsift.queries.report import REPORT_INSIGHTS_SQL
+from starsift.queries.warehouse import CONFORM_REVIEWS_SQL
+from starsift.schemas import BANKS
 from starsift.sources.database import Database, embedded_database
-from tests.helpers import rows
+from starsift.sources.database_schema import copy_statements, create_statement, reference_statements
+from tests.helpers import assert_matches_sql, rows, sql_rows
 
 
 @pytest.fixture
@@ -29,7 +35,7 @@ def test_publishing_again_replaces_both_tables(awkward, database):
     scanned = database.scan_table("reviews", "review_id")
     assert scanned.rdd.getNumPartitions() == 3
     assert rows(scanned) == rows(awkward.reviews)
-    assert rows(database.scan_table("banks", "bank_id")) == rows(awkward.banks)
+    assert rows(database.scan_table("banks", "bank_id"), *BANKS) == rows(awkward.banks)
 
 
 def test_a_failed_write_leaves_the_old_tables_and_no_others(awkward, database):
@@ -39,7 +45,84 @@ def test_a_failed_write_leaves_the_old_tables_and_no_others(awkward, database):
         publish_warehouse(awkward.banks.limit(1), one_unrated.repartition(3), database)
     assert table_names(database) == ["banks", "reviews"]
     assert rows(database.scan_table("reviews", "review_id")) == rows(awkward.reviews)
-    assert rows(database.scan_table("banks", "bank_id")) == rows(awkward.banks)
+    assert rows(database.scan_table("banks", "bank_id"), *BANKS) == rows(awkward.banks)
+
+
+def test_the_database_enforces_its_own_rules(awkward, database):
+    publish_warehouse(awkward.banks, awkward.reviews.limit(0), database)
+    bank = 'INSERT INTO "banks" ("bank_id", "bank_name") VALUES {}'.format
+    review = 'INSERT INTO "reviews" ("review_id", "bank_id", "rating") VALUES {}'.format
+    database.execute([bank((10, "Gamma ")), review((1, 1, 5))])
+    broken = [bank((1, "New")), bank((11, "Gamma")), bank((11, "𝒜" * 101))]
+    for statement in [*broken, review((1, 1, 5)), review((2, 404, 5)), review("(2, 1, NULL)")]:
+        with pytest.raises(Py4JJavaError):
+            database.execute([statement])
+    assert rows(database.scan_table("reviews", "review_id"), "source") == [("Google Play Store",)]
+
+
+def test_a_load_sends_only_new_rows_and_can_be_run_again_after_a_failure(
+    awkward, awkward_dir, database, tmp_path, monkeypatch
+):
+    publish_warehouse(awkward.banks, awkward.reviews, database)
+    before, valid = rows(awkward.reviews), sorted(sql_rows(CONFORM_REVIEWS_SQL, awkward_dir))
+    new = [(key, *row[1:]) for key, row in enumerate(valid, start=before[-1][0] + 1)]
+    arguments = awkward.staged_reviews, awkward.abbreviations, database, str(tmp_path)
+    all_but_the_last = f'CHECK ("review_id" < {new[-1][0]})'
+    database.execute([f'ALTER TABLE "reviews" ADD CONSTRAINT own {all_but_the_last}'])
+    with pytest.raises(Py4JJavaError):
+        append_load(*arguments)
+    assert rows(database.scan_table("reviews", "review_id")) == before
+
+    database.execute(['ALTER TABLE "reviews" DROP CONSTRAINT own'])
+    sent, fill = [], Database.fill_table
+    monkeypatch.setattr(Database, "fill_table", lambda *call: sent.append(fill(*call)) or sent[-1])
+    done = append_load(*arguments)
+    assert rows(database.scan_table("reviews", "review_id")) == before + new
+    assert sent == [done.inserted_rows] == [len(new)]
+    assert done.quarantined.where("size(reasons) > 0").count() == done.offered_rows - len(new)
+    assert table_names(database) == ["banks", "reviews"]
+
+
+def test_an_empty_database_gives_an_empty_report_and_takes_no_load(awkward, database, tmp_path):
+    done = report_from_database(database, f"{tmp_path}/report")
+    assert (done.review_count, rows(done.figures()), table_names(database)) == (0, [], [])
+    with pytest.raises(EmptyDimensionError):
+        append_load(awkward.staged_reviews, awkward.abbreviations, database, f"{tmp_path}/refused")
+    assert table_names(database) == ["banks", "reviews"] and not (tmp_path / "refused").exists()
+
+
+def test_the_commands_report_on_and_load_the_sessions_database(
+    spark, awkward, awkward_dir, database, setting, tmp_path
+):
+    publish_warehouse(awkward.banks, awkward.reviews, database)
+    setting("spark.starsift.jdbc.url", database.url)
+    main(["report-database", "--output", f"{tmp_path}/report"])
+    insights = spark.read.parquet(f"{tmp_path}/report/insights")
+    assert_matches_sql(insights.toArrow(), REPORT_INSIGHTS_SQL, awkward_dir)
+    records = f"{awkward_dir}/staged_reviews.parquet"
+    main(["load-database", "--input", records, "--output", f"{tmp_path}/refused"])
+    assert database.scan_table("reviews", "review_id").count() > awkward.reviews.count()
+
+
+def test_the_statements_for_postgresql():
+    postgres = Database(None, "jdbc:postgresql://db.example/reviews")
+    assert create_statement(postgres, "banks") == (
+        'CREATE TABLE "banks" ("bank_id" BIGINT NOT NULL, "bank_name" VARCHAR(100) NOT NULL, '
+        '"app_name" VARCHAR(100), UNIQUE ("bank_name"), PRIMARY KEY ("bank_id"))'
+    )
+    assert create_statement(postgres, "reviews") == (
+        'CREATE TABLE "reviews" ("review_id" BIGINT NOT NULL, "bank_id" BIGINT NOT NULL, '
+        '"review_text" TEXT, "rating" INT NOT NULL, "review_date" DATE, '
+        '"sentiment_label" VARCHAR(50), "sentiment_score" DECIMAL(5,4), "identified_themes" TEXT, '
+        "\"source\" VARCHAR(50) DEFAULT 'Google Play Store' NOT NULL, "
+        'PRIMARY KEY ("review_id"))'
+    )
+    rule = 'ALTER TABLE "reviews" ADD FOREIGN KEY ("bank_id") REFERENCES "banks" ("bank_id")'
+    assert reference_statements(postgres) == [rule]
+    assert reference_statements(postgres, holds_orphans=True) == [f"{rule} NOT VALID"]
+    columns = '"bank_id", "bank_name", "app_name"'
+    copy = f'INSERT INTO "banks" ({columns}) SELECT {columns} FROM "staged"'
+    assert copy_statements(postgres, "banks", "staged") == [copy]
 
 
 def test_rows_of_a_task_that_ran_twice_are_stored_once(spark, database, monkeypatch):
