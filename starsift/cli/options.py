@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift import schemas
 from starsift.models.inference import ModelBackend, ModelCleaner
-from starsift.models.pretrained import OnnxSentiment, SpacyLemmas, TransformersSentiment
+from starsift.models.pretrained import SpacyLemmas, named_loader
 from starsift.models.text_classifier import ToneModel
 from starsift.operators.cleaning import Cleaner, LexiconCleaner
 from starsift.operators.english import english_lexicon
@@ -51,7 +51,7 @@ OPTIONS = {
     "rules": {"help": "rule_no, theme, keywords; default: five themes of banking apps"},
     "sentiment": {
         "default": "words",
-        "help": "words, weights, trained:FOLDER, onnx:FOLDER or transformers[:NAME]",
+        "help": "words, weights, trained:FOLDER, onnx:FOLDER, transformers[:NAME] or python:LOADER",
     },
     "spacy": {"metavar": "MODEL", "help": "clean texts with this spaCy model, not the lexicon"},
     "on-load-error": {
@@ -156,7 +156,6 @@ class Given:
         return Enricher(self.backend(), self.cleaner(), self.matcher())
 
     def backend(self) -> SentimentBackend:
-        on_error = {"on_load_error": self.args.on_load_error}
         match self.args.sentiment.split(":", 1):
             case ["words"]:
                 return WordCountBackend(self.lexicon())
@@ -164,10 +163,9 @@ class Given:
                 return WordWeightBackend(self.lexicon())
             case ["trained", folder]:
                 return ToneModel.load(folder)
-            case ["onnx", folder]:
-                return ModelBackend(OnnxSentiment(folder), **on_error)
-            case ["transformers", *name]:
-                return ModelBackend(TransformersSentiment(*name), **on_error)
+            case ["onnx" | "transformers" | "python", *_]:
+                load = named_loader(self.args.sentiment)
+                return ModelBackend(load, on_load_error=self.args.on_load_error)
         raise ValueError(f"--sentiment takes {OPTIONS['sentiment']['help']}")
 
     def cleaner(self) -> Cleaner:

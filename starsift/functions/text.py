@@ -39,6 +39,11 @@ def words_and_symbols(text: Column | str) -> Column:
     return F.regexp_extract_all(_lowered(text), F.lit(_ALPHANUMERIC_RUN + r"|\p{So}"), 0)
 
 
+def words_and_marks(text: Column | str) -> Column:
+    """The alphanumeric runs, and every other character but white space by itself."""
+    return F.regexp_extract_all(_lowered(text), F.lit(_ALPHANUMERIC_RUN + r"|\P{IsWhite_Space}"), 0)
+
+
 def ngrams(words: Column, length: int) -> Column:
     """Every run of ``length`` neighbouring words, joined by spaces, in text order.
 

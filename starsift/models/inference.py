@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.sentiment import FAILED, NO_ANSWER
 from starsift.functions.text import is_blank
+from starsift.operators.cleaning import mark_as_failed
 from starsift.operators.scaling import compute_once
 from starsift.operators.sentiment import normalize_sentiment
 from starsift.session import ship_with_tasks
@@ -25,6 +26,8 @@ log = logging.getLogger(__name__)
 
 Model = Callable[[list[str]], Sequence[Any]]
 Loader = Callable[[], Model]
+# Returns one answer in the form that Spark expects, or raises.
+Check = Callable[[Any], Any]
 OnLoadError = Literal["raise", "mark"]
 
 
@@ -35,13 +38,13 @@ class ModelLoadError(RuntimeError):
 class ModelBackend:
     """A sentiment backend for a model that answers each text with ``(label, confidence)``.
 
-    A text on which the model fails becomes ``UNCERTAIN`` with 0.5, and no other is affected. A
-    model that does not load stops the job or, with ``on_load_error="mark"``, makes every row
-    ``FAILED`` with 0.5.
+    A text on which the model fails, or gives no label with a confidence from 0 to 1, becomes
+    ``UNCERTAIN`` with 0.5, and no other is affected. A model that does not load stops the job or,
+    with ``on_load_error="mark"``, makes every row ``FAILED`` with 0.5.
     """
 
     def __init__(self, load: Loader, batch_size: int = 64, on_load_error: OnLoadError = "raise"):
-        self._runner = _Runner(load, batch_size, on_load_error)
+        self._runner = _Runner(load, _as_verdict, batch_size, on_load_error)
 
     def with_sentiment(self, reviews: DataFrame, text: str) -> DataFrame:
         if not self._runner.loads(reviews.sparkSession):
@@ -69,11 +72,11 @@ class ModelCleaner:
     """
 
     def __init__(self, load: Loader, batch_size: int = 256, on_load_error: OnLoadError = "mark"):
-        self._runner = _Runner(load, batch_size, on_load_error)
+        self._runner = _Runner(load, _as_words, batch_size, on_load_error)
 
     def with_words(self, reviews: DataFrame, text: str) -> DataFrame:
         if not self._runner.loads(reviews.sparkSession):
-            return reviews.withColumn("words", F.lit(None).cast("array<string>"))
+            return mark_as_failed(reviews)
         runner = self._runner
 
         @F.pandas_udf("array<string>")
@@ -86,10 +89,11 @@ class ModelCleaner:
 
 
 class _Runner:
-    def __init__(self, load: Loader, batch_size: int, on_load_error: OnLoadError):
+    def __init__(self, load: Loader, check: Check, batch_size: int, on_load_error: OnLoadError):
         if on_load_error not in ("raise", "mark"):
             raise ValueError(f"on_load_error is 'raise' or 'mark', not {on_load_error!r}")
         self._load = load
+        self._check = check
         self._batch_size = batch_size
         self._on_load_error = on_load_error
         self._has_loaded = False
@@ -117,7 +121,7 @@ class _Runner:
             texts = sorted(set(batch.dropna()), key=lambda text: (len(text), text))
             answers = {}
             for start in range(0, len(texts), self._batch_size):
-                answers.update(_ask(model, texts[start : start + self._batch_size]))
+                answers.update(_ask(model, self._check, texts[start : start + self._batch_size]))
             yield [answers.get(text) for text in batch]
 
     def _load_errors(self, rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,16 +132,30 @@ class _Runner:
                 yield pd.DataFrame({"error": [repr(error)]})
 
 
-def _ask(model: Model, texts: list[str]) -> dict[str, Any]:
+def _ask(model: Model, check: Check, texts: list[str]) -> dict[str, Any]:
     """The answer to each text. A batch that fails is halved until the bad texts stand alone."""
     try:
-        return dict(zip(texts, model(texts), strict=True))
+        return dict(zip(texts, map(check, model(texts)), strict=True))
     except Exception as error:
         if len(texts) == 1:
             log.warning("the model raised %s on a text", type(error).__name__)
             return {}
     middle = len(texts) // 2
-    return _ask(model, texts[:middle]) | _ask(model, texts[middle:])
+    return _ask(model, check, texts[:middle]) | _ask(model, check, texts[middle:])
+
+
+def _as_verdict(answer: Any) -> tuple[str, float]:
+    label, confidence = answer
+    if not isinstance(label, str) or not 0 <= confidence <= 1:
+        raise ValueError("expected a label and a confidence from 0 to 1")
+    return label, float(confidence)
+
+
+def _as_words(answer: Any) -> list[str]:
+    words = list(answer)
+    if isinstance(answer, str) or not all(isinstance(word, str) for word in words):
+        raise ValueError("expected a list of words")
+    return words
 
 
 def _unless_blank(text: str) -> Column:

@@ -5,13 +5,15 @@ shipped with ``spark-submit --archives``.
 """
 
 import json
-from collections.abc import Sequence
+import pkgutil
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starsift.models.inference import Model
+from starsift.models.inference import Loader, Model
 from starsift.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -20,6 +22,11 @@ ship_with_tasks(__name__)
 ENGLISH_SENTIMENT_MODEL = "distilbert-base-uncased-finetuned-sst-2-english"
 ENGLISH_LANGUAGE_MODEL = "en_core_web_sm"
 
+# Session settings that name a user's own models for the queries.
+SENTIMENT_MODEL_SETTING = "spark.starsift.sentimentModel"
+LANGUAGE_MODEL_SETTING = "spark.starsift.languageModel"
+
+_ONNX_FILES = ("model.onnx", "tokenizer.json", "config.json")
 # The inputs that exported networks ask for, and the part of a tokenizer's output that each gets.
 _NETWORK_INPUTS = {
     "input_ids": "ids",
@@ -29,18 +36,22 @@ _NETWORK_INPUTS = {
 
 
 def onnx_classifier(
-    network: str | bytes, tokenizer_json: str, labels: Sequence[str], max_tokens: int
+    network: str | bytes, tokenizer_json: bytes, config_json: bytes, max_tokens: int | None = None
 ) -> Model:
     """A classifier from an ONNX network (its path or its bytes) that puts out one logit per label.
 
-    It uses one thread, because Spark already runs a task on every core.
+    Texts are cut to ``max_tokens``, or else to the limit in the configuration. It uses one thread,
+    because Spark already runs a task on every core.
     """
     import onnxruntime
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.enable_truncation(max_tokens)
-    tokenizer.enable_padding(**{**(tokenizer.padding or {}), "length": None})
+    config = json.loads(config_json)
+    labels = {int(number): name.upper() for number, name in config["id2label"].items()}
+    tokenizer = Tokenizer.from_buffer(tokenizer_json)
+    tokenizer.enable_truncation(max_tokens or config.get("max_position_embeddings", 512))
+    padding = tokenizer.padding or {"pad_id": config.get("pad_token_id", 0)}
+    tokenizer.enable_padding(**{**padding, "length": None})
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1
     session = onnxruntime.InferenceSession(network, options)
@@ -63,18 +74,31 @@ def onnx_classifier(
 class OnnxSentiment:
     """A classifier exported to a folder as ``model.onnx``, ``tokenizer.json`` and ``config.json``.
 
-    The network takes at most ``max_tokens`` tokens of a text.
+    ``max_tokens`` overrides the configuration's limit on the tokens of a text.
     """
 
     folder: str
-    max_tokens: int = 512
+    max_tokens: int | None = None
+
+    def __call__(self) -> Model:
+        network, *settings = (Path(self.folder, name) for name in _ONNX_FILES)
+        return onnx_classifier(str(network), *map(Path.read_bytes, settings), self.max_tokens)
+
+
+class StoredOnnxSentiment:
+    """The same three files as a table of ``file_name`` and ``content``, sent along with the tasks.
+
+    A model of more than ``max_bytes`` belongs in a folder that the executors can read.
+    """
+
+    def __init__(self, files: DataFrame, max_bytes: int = 512 * 1024 * 1024):
+        files = files.where(F.col("file_name").isin(*_ONNX_FILES))
+        if (files.agg(F.sum(F.length("content"))).first()[0] or 0) > max_bytes:
+            raise ValueError("the model is too large to send with the tasks; use onnx:FOLDER")
+        self._files = {row.file_name: bytes(row.content) for row in files.collect()}
 
     def __call__(self) -> Model:
-        folder = Path(self.folder)
-        names = json.loads((folder / "config.json").read_text("utf-8"))["id2label"]
-        labels = [names[str(number)].upper() for number in range(len(names))]
-        tokenizer_json = (folder / "tokenizer.json").read_text("utf-8")
-        return onnx_classifier(str(folder / "model.onnx"), tokenizer_json, labels, self.max_tokens)
+        return onnx_classifier(*(self._files[name] for name in _ONNX_FILES))
 
 
 @dataclass(frozen=True)
@@ -114,3 +138,20 @@ class SpacyLemmas:
             ]
 
         return clean
+
+
+def named_loader(name: str) -> Loader:
+    """The loader for ``onnx:FOLDER``, ``transformers[:NAME]`` or ``spacy[:NAME]``.
+
+    ``python:MODULE:FUNCTION`` names a loader of the user's own.
+    """
+    match name.split(":", 1):
+        case ["onnx", folder]:
+            return OnnxSentiment(folder)
+        case ["transformers", *model]:
+            return TransformersSentiment(*model)
+        case ["spacy", *model]:
+            return SpacyLemmas(*model)
+        case ["python", function]:
+            return pkgutil.resolve_name(function)
+    raise ValueError(f"{name!r} names no model: expected onnx:, transformers, spacy or python:")

@@ -10,7 +10,7 @@ from starsift.operators.lookup import INLINE_ENTRIES, WordLookup
 
 
 class Cleaner(Protocol):
-    """Turns texts into words. ``LexiconCleaner`` and ``ModelCleaner`` are the two at hand."""
+    """Turns texts into words. See ``LexiconCleaner``, ``TaggerCleaner`` and ``ModelCleaner``."""
 
     def with_words(self, reviews: DataFrame, text: str) -> DataFrame:
         """Add ``words``, the clean words in text order; null only if the model did not load."""
@@ -46,6 +46,11 @@ class LexiconCleaner:
         )
 
 
+def mark_as_failed(reviews: DataFrame) -> DataFrame:
+    """Give every row null ``words``, as a cleaner does whose model did not load."""
+    return reviews.withColumn("words", F.lit(None).cast("array<string>"))
+
+
 def tokens_column(text: str) -> str:
     """Where to put ``tokenize(text)`` so that sentiment and cleaning can share it."""
     return f"_{text}_tokens"

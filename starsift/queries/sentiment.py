@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.models.inference import ModelBackend
+from starsift.models.pretrained import SENTIMENT_MODEL_SETTING, StoredOnnxSentiment, named_loader
 from starsift.operators import sentiment
 from starsift.operators.records import coerce_review_types
 from starsift.plans.enrich import score_reviews
@@ -66,6 +68,21 @@ SCORE_SENTIMENT_MODEL_SQL = f"""
     FROM collected_reviews LEFT JOIN logits USING (review_id)"""
 
 
+def score_sentiment_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each collected review's label and score by a pretrained network, run on the executors.
+
+    ``spark.starsift.sentimentModel`` names the model; without it, the table
+    ``sentiment_model_files`` holds it. If it does not load, every row is ``FAILED``.
+    """
+    if name := spark.conf.get(SENTIMENT_MODEL_SETTING, None):
+        load = named_loader(name)
+    else:
+        load = StoredOnnxSentiment(read_table(spark, data_dir, "sentiment_model_files"))
+    collected = read_table(spark, data_dir, "collected_reviews")
+    backend = ModelBackend(load, on_load_error="mark")
+    return score_reviews(collected, backend, scratch_path(spark, "sentiment"))
+
+
 def normalize_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """That model's confidence in each label, beside the score that it is turned into."""
     backend = sentiment.WordWeightBackend(read_table(spark, data_dir, "lexicon"))

@@ -61,6 +61,13 @@ LEXICON = {
     "polarity": "int",
     "weight": "decimal(6,3)",
 }
+LEMMA_RULES = {
+    "rule_no": "bigint",
+    "tag": "string",
+    "ending": "string",
+    "replacement": "string",
+    "whole_word": "boolean",
+}
 
 TABLES = {
     "review_feed": REVIEW_FEED,
@@ -75,6 +82,9 @@ TABLES = {
     "abbreviations": ABBREVIATIONS,
     "theme_rules": THEME_RULES,
     "lexicon": LEXICON,
+    "sentiment_model_files": {"file_name": "string", "content": "binary"},
+    "tagger_weights": {"feature": "string", "tag": "string", "weight": "int"},
+    "lemma_rules": LEMMA_RULES,
 }
 
 # Headers of the two hand-off files, and the columns that may name the bank, by preference.

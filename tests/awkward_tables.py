@@ -111,6 +111,22 @@ FIXED_TABLES = {
         ("working", "work", False, 0, None),
         ("42", None, False, 1, Decimal("1.5")),
     ],
+    "tagger_weights": [
+        ("bias", "NOUN", 1),
+        ("end=ing", "VERB", 1),
+        ("end=ped", "VERB", 2),
+        ("prev=stopped", "VERB", 1),
+        ("prev=", "NOUN", -2),
+        ("next=,", "OTHER", 2),
+        ("next=,", "OTHER", 1),
+    ],
+    "lemma_rules": [
+        (1, "VERB", "stopped", "halt", True),
+        (5, "VERB", "ed", "", False),
+        (3, "VERB", "ing", "", False),
+        (4, "NOUN", "s", "", False),
+        (2, "NOUN", "ss", "ss", False),
+    ],
 }
 
 

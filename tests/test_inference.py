@@ -9,11 +9,35 @@ import pytest
 
 from starsift.models.inference import ModelBackend, ModelCleaner, ModelLoadError
 from starsift.models.pretrained import OnnxSentiment, SpacyLemmas, TransformersSentiment
-from starsift.operators.cleaning import clean_text
+from starsift.models.tagger import TaggerCleaner
+from starsift.operators.cleaning import Cleaner, clean_text
 from starsift.operators.sentiment import mean_sentiment_by_bank_rating, score_sentiment
 from starsift.operators.themes import KeywordMatcher, assign_themes, rules_table
 from starsift.plans.enrich import report_coverage
-from tests.helpers import column, physical_plan, rows, texts
+from starsift.queries.sentiment import score_sentiment_pretrained
+from starsift.queries.themes import clean_text_language_model
+from starsift.session import ship_with_tasks
+from tests.awkward_tables import FIXED_TABLES, write_tables
+from tests.helpers import column, physical_plan, rows, stored_rows, texts
+from tests.plain_python import is_blank
+
+ship_with_tasks(__name__)
+
+
+def careless_classifier():
+    answers = {"fine": ("POSITIVE", 0.75), "odd": ("POSITIVE", "n/a"), "worse": ("NEGATIVE", 7)}
+    return lambda batch: [answers[text] for text in batch]
+
+
+def careless_lemmatizer():
+    answers = {"fine": ["fee"], "odd": "fee", "worse": [7]}
+    return lambda batch: [answers[text] for text in batch]
+
+
+@pytest.fixture
+def three_reviews(spark, tmp_path) -> str:
+    reviews = list(enumerate(["fine", "odd", "worse"]))
+    return write_tables(tmp_path, FIXED_TABLES | {"collected_reviews": reviews})
 
 
 def scripted_model():
@@ -21,7 +45,7 @@ def scripted_model():
     return lambda: lambda batch: [answers[text] for text in batch]
 
 
-def themes_by(spark, cleaner: ModelCleaner, *reviews: str | None) -> list[str]:
+def themes_by(spark, cleaner: Cleaner, *reviews: str | None) -> list[str]:
     cleaned = clean_text(texts(spark, *reviews).coalesce(1), cleaner)
     return column(assign_themes(cleaned, KeywordMatcher(rules_table(spark))), "identified_themes")
 
@@ -69,6 +93,59 @@ def test_a_language_model_that_does_not_load_marks_all_rows(spark):
     assert themes_by(spark, cleaner, "crash", None) == ["NLP_FAILED"] * 2
 
 
+def test_the_supplied_network_scores_each_text_as_if_alone(spark, data_dir, tmp_path, setting):
+    for file in stored_rows(data_dir, "sentiment_model_files"):
+        (tmp_path / file["file_name"]).write_bytes(file["content"])
+    network = pytest.importorskip("onnxruntime").InferenceSession(tmp_path / "model.onnx")
+    tokenizer = pytest.importorskip("tokenizers").Tokenizer.from_file(f"{tmp_path}/tokenizer.json")
+    scored = rows(score_sentiment_pretrained(spark, data_dir))
+    reviews = {r["review_id"]: r["review"] for r in stored_rows(data_dir, "collected_reviews")}
+    assert len(scored) == len(reviews)
+    for review_id, label, score in scored:
+        if is_blank(reviews[review_id]):
+            assert (label, score) == (None, None)
+            continue
+        *ids, end_mark = tokenizer.encode(reviews[review_id]).ids
+        ids = np.array([[*ids[:511], end_mark]])
+        ((low, high),) = network.run(None, {"input_ids": ids, "attention_mask": 0 * ids + 1})[0]
+        assert score == pytest.approx(1 / (1 + np.exp(low - high)), abs=1e-4)
+        assert label == ("POSITIVE" if high > low else "NEGATIVE")
+    setting("spark.starsift.sentimentModel", f"onnx:{tmp_path}")
+    assert rows(score_sentiment_pretrained(spark, data_dir)) == scored
+
+
+def test_the_sentiment_query_takes_a_users_model_with_its_faults(spark, three_reviews, setting):
+    setting("spark.starsift.sentimentModel", f"python:{__name__}:careless_classifier")
+    scored = rows(score_sentiment_pretrained(spark, three_reviews))
+    assert scored == [(0, "POSITIVE", 0.75), (1, "UNCERTAIN", 0.5), (2, "UNCERTAIN", 0.5)]
+    setting("spark.starsift.sentimentModel", f"onnx:{three_reviews}")
+    marked = score_sentiment_pretrained(spark, three_reviews)
+    assert column(marked, "sentiment_label") == ["FAILED"] * 3
+
+
+def test_the_cleaning_query_takes_a_users_model_with_its_faults(spark, three_reviews, setting):
+    setting("spark.starsift.languageModel", f"python:{__name__}:careless_lemmatizer")
+    cleaned = rows(clean_text_language_model(spark, three_reviews))
+    assert cleaned == [(0, "fee", "Fees"), (1, None, "NLP_FAILED"), (2, None, "NLP_FAILED")]
+    setting("spark.starsift.languageModel", "spacy:no_such_model")
+    assert rows(clean_text_language_model(spark, three_reviews)) == [
+        (n, None, "NLP_FAILED") for n in range(3)
+    ]
+
+
+@pytest.mark.parametrize("inline_entries", [100, 0])
+def test_a_words_lemma_depends_on_its_neighbours(spark, awkward, inline_entries):
+    model = awkward.tagger_weights, awkward.lemma_rules, awkward.lexicon.where("is_stop")
+    reviews = texts(spark, "It STOPPED working", "the working class's 4g fees, fees", "fees", None)
+    cleaned = column(clean_text(reviews, TaggerCleaner(*model, inline_entries)), "clean_review")
+    assert cleaned == ["it halt work", "working class s fees fee", "fees", ""]
+
+
+def test_a_tagger_without_weights_marks_all_rows(spark, awkward):
+    cleaner = TaggerCleaner(awkward.tagger_weights.limit(0), awkward.lemma_rules, awkward.lexicon)
+    assert themes_by(spark, cleaner, "crash", None) == ["NLP_FAILED"] * 2
+
+
 def test_the_onnx_loader_truncates_pads_and_names_labels(tmp_path, monkeypatch):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "good": 1}, "?"))
