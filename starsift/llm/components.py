@@ -32,13 +32,15 @@ def connected_components(links: DataFrame, max_steps: int = 100) -> DataFrame:
             return state.select("node", "root")
         # Small star: a node's other targets are linked to its smallest one instead.
         hooked = state.select(
-            F.when(is_parent, F.col("node")).otherwise(F.col("target")).alias("node"), "root"
+            F.when(is_parent, F.col("node")).otherwise(F.col("target")).alias("node"),
+            "root",
+            (~is_parent).alias("moved"),
         )
         # Large star: every edge skips ahead to its target's parent.
         parents = state.where(is_parent).select(F.col("node").alias("root"), "target")
         edges = hooked.join(parents, "root", "left").select(
             "node",
             F.coalesce("target", "root").alias("target"),
-            F.col("target").isNotNull().alias("moved"),
+            (F.col("moved") | F.col("target").isNotNull()).alias("moved"),
         )
     raise RuntimeError(f"the components did not settle in {max_steps} steps")

@@ -118,6 +118,11 @@ def test_a_long_chain_settles_in_few_steps(spark):
     assert rows(found) == [*((n, 0) for n in range(1, 200)), (901, 900)]
 
 
+def test_the_leaves_of_a_star_follow_when_its_centre_is_linked_last(spark):
+    links = table(spark, "a bigint, b bigint", [(3, 2), (4, 2), (4, 1)])
+    assert rows(connected_components(links)) == [(2, 1), (3, 1), (4, 1)]
+
+
 def test_one_row_of_each_group_stays(spark, no_docs):
     docs = documents(spark, ["A b", "a B", "a B", "other", "no id"], ids=[5, 3, 3, 8, None])
     assert rows(drop_near_duplicates(docs), "doc_id", "text") == [(3, "a B"), (8, "other")]
