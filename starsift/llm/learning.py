@@ -1,6 +1,7 @@
 """What the classifiers share: bounded samples, hashed features and logistic regression."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,14 +44,30 @@ def hashed_bag(items: np.ndarray) -> Features:
 
     Values are square roots of shares, so that no item outweighs the rest by mere repetition.
     """
-    hashed = (items.astype(np.uint32, copy=False) * _GOLDEN_RATIO) >> (32 - FEATURE_BITS)
-    columns, counts = np.unique(hashed, return_counts=True)
+    columns, counts = np.unique(_columns(items), return_counts=True)
     return (
         np.append(columns, _BIAS_COLUMN).astype(np.int32),
         np.append(np.sqrt(counts / max(len(items), 1)), _BIAS_VALUE).astype(np.float32),
     )
 
 
+def hashed_bags(rows: np.ndarray, items: np.ndarray, row_count: int) -> list[Features]:
+    """``hashed_bag`` for many small bags at once. ``rows`` tells which bag each item is in."""
+    width = FEATURE_BITS + 1
+    cells = [rows << width | _columns(items), np.arange(row_count) << width | _BIAS_COLUMN]
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    sizes = np.bincount(rows, minlength=row_count).clip(1)
+    columns = (cells % (1 << width)).astype(np.int32)
+    values = np.sqrt(counts / sizes[cells >> width]).astype(np.float32)
+    ends = np.flatnonzero(columns == _BIAS_COLUMN)
+    values[ends] = _BIAS_VALUE
+    return [(columns[a:b], values[a:b]) for a, b in pairwise([0, *(ends + 1).tolist()])]
+
+
+def _columns(items: np.ndarray) -> np.ndarray:
+    return (items.astype(np.uint32, copy=False) * _GOLDEN_RATIO) >> (32 - FEATURE_BITS)
+
+
 def features_to_arrow(rows: Sequence[Features]) -> pa.StructArray:
     """Sparse vectors as a column of ``FEATURES_TYPE``."""
     columns = pa.array([columns for columns, _ in rows], pa.list_(pa.int32()))

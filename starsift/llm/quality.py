@@ -8,7 +8,6 @@ Mitchell, 1998). At the end both are calibrated on held-out labels, and their ev
 """
 
 import math
-import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -20,12 +19,13 @@ from pyspark.sql import functions as F
 
 from starsift.llm import learning
 from starsift.llm.learning import Features
-from starsift.llm.texts import index_ranges, sliced_udf, utf8, with_fields, word_hashes
+from starsift.llm.texts import offsets_of, prefix_hashes, sliced_udf, utf8, with_fields, word_hashes
 from starsift.operators.scaling import top_rows
 
 VIEWS = ("content", "metadata")
 
 _HELD_OUT_EVERY = 4
+_BYTES_FOR_HALF_THE_EVIDENCE = 200
 _STEPS_PER_MEASURE = 20
 _EQUAL_TO_PREVIOUS_WORD = 1 << 20
 _BYTE_KINDS = np.array(
@@ -164,35 +164,49 @@ def platt_scaling(log_odds: np.ndarray, good: np.ndarray, steps: int = 500) -> t
     return float(line[0]), float(line[1])
 
 
-def content_features(text: bytes) -> Features:
-    """The words, their last two bytes, and a mark for each word that repeats the one before."""
-    words = text.split()
-    hashes = word_hashes(words)
-    data = np.frombuffer(b" %b " % b" ".join(words), np.uint8)
-    ends = np.flatnonzero(data[2:] == ord(" "))
-    endings = data[ends].astype(np.uint64) << 8 | data[ends + 1]
-    repeats = np.count_nonzero(hashes[1:] == hashes[:-1])
-    marks = np.full(repeats, _EQUAL_TO_PREVIOUS_WORD, np.uint64)
-    return learning.hashed_bag(np.concatenate([hashes, endings, marks]))
-
-
-def metadata_features(text: bytes, catalogue: list[bytes]) -> Features:
-    """The catalogue entries, and for each measurement the steps of its scale that it passes."""
-    size = max(len(text), 1)
-    counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-    lines, spaces, capitals, digits, symbols = _BYTE_KINDS @ counts
-    measures = [
-        math.log2(size) / 24,
-        math.log2(size / (lines + 1)) / 16,
-        size / (spaces + 1) / 16,
-        1 - len(zlib.compress(text, 1)) / size,
-        capitals / size,
-        math.sqrt(digits / size),
-        math.sqrt(symbols / size),
-    ]
-    passed = (np.clip(measures, 0, 1) * _STEPS_PER_MEASURE).astype(np.int64)
-    steps = index_ranges(np.arange(len(measures)) * _STEPS_PER_MEASURE, passed)
-    return learning.hashed_bag(np.concatenate([steps.astype(np.uint64), word_hashes(catalogue)]))
+def content_features(texts: Sequence[bytes]) -> list[Features]:
+    """For each text: its words, their last two bytes, and marks for immediate repetitions.
+
+    A word is known by its first eight bytes, its last two and its length.
+    """
+    joined = b" %b%b" % (b" ".join(texts), b" " * 8)
+    data = np.frombuffer(joined, np.uint8)
+    is_space = (data == ord(" ")) | (data - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
+    starts, stops = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    endings = data[stops - 2].astype(np.uint32) << 8 | data[stops - 1]
+    beginnings = (prefix_hashes(joined, starts, stops - starts) >> 32).astype(np.uint32)
+    words = beginnings + (endings << 8) + (stops - starts).astype(np.uint32)
+
+    firsts = np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
+    rows = np.repeat(np.arange(len(texts)), np.diff(firsts))
+    repeating = rows[1:][(words[1:] == words[:-1]) & (rows[1:] == rows[:-1])]
+    marks = np.full(len(repeating), _EQUAL_TO_PREVIOUS_WORD, np.uint32)
+    items = np.concatenate([words, endings, marks])
+    return learning.hashed_bags(np.concatenate([rows, rows, repeating]), items, len(texts))
+
+
+def metadata_features(texts: Sequence[bytes], catalogues: Sequence[list[bytes]]) -> list[Features]:
+    """For each page: its catalogue entries, and the steps that each measurement passes."""
+    sizes = np.array([len(text) for text in texts]).clip(1)
+    counts = [np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts]
+    lines, spaces, capitals, digits, symbols = _BYTE_KINDS @ np.transpose(counts)
+    compress = pa.Codec("lz4_raw").compress
+    measures = np.column_stack(
+        [
+            np.log2(sizes) / 24,
+            np.log2(sizes / (lines + 1)) / 16,
+            sizes / (spaces + 1) / 16,
+            1 - np.array([compress(text).size for text in texts]) / sizes,
+            capitals / sizes,
+            np.sqrt(digits / sizes),
+            np.sqrt(symbols / sizes),
+        ]
+    )
+    scale = np.arange(1, _STEPS_PER_MEASURE + 1) / _STEPS_PER_MEASURE
+    rows, steps = np.nonzero((measures[:, :, None] >= scale).reshape(len(texts), -1))
+    entries = word_hashes([entry for catalogue in catalogues for entry in catalogue])
+    rows = np.concatenate([rows, np.repeat(np.arange(len(texts)), list(map(len, catalogues)))])
+    return learning.hashed_bags(rows, np.concatenate([steps, entries.view(np.int64)]), len(texts))
 
 
 def _page(text_col: str, metadata_cols: Sequence[str]) -> Column:
@@ -204,26 +218,28 @@ def _page(text_col: str, metadata_cols: Sequence[str]) -> Column:
 def _page_udf(
     function: Callable[[dict[str, list[Features]], np.ndarray], dict], return_type: str
 ) -> Callable[[Column], Column]:
-    """A UDF over pages, from each view's features and the pages that have words to named arrays."""
+    """A UDF over pages, from each view's features and the stripped texts' sizes to fields."""
 
     def run(pages: pa.StructArray) -> pa.StructArray:
         texts, catalogues = (field.to_pylist() for field in pages.flatten())
         features = {
-            "content": list(map(content_features, texts)),
-            "metadata": list(map(metadata_features, texts, catalogues)),
+            "content": content_features(texts),
+            "metadata": metadata_features(texts, catalogues),
         }
-        fields = function(features, np.array([bool(text.strip()) for text in texts]))
+        fields = function(features, np.array([len(text.strip()) for text in texts]))
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     return sliced_udf(run, return_type, lambda pages: pc.binary_length(pages.field("text")))
 
 
 def _scores(model: QualityModel) -> Callable[[Column], Column]:
-    def score(features: dict[str, list[Features]], has_words: np.ndarray) -> dict:
+    def score(features: dict[str, list[Features]], sizes: np.ndarray) -> dict:
         log_odds = {f"{name}_score": model.views[name].log_odds(features[name]) for name in VIEWS}
-        # Views that are independent given the class combine by Bayes' rule, with the prior once.
-        log_odds["score"] = sum(log_odds.values()) - model.prior
-        return {name: learning.sigmoid(values) * has_words for name, values in log_odds.items()}
+        # Views that are independent given the class combine by Bayes' rule. Their features are
+        # shares, which say little about a few words, so a short text stays nearer to the prior.
+        evidence = sum(view - model.prior for view in log_odds.values())
+        log_odds["score"] = model.prior + evidence * sizes / (sizes + _BYTES_FOR_HALF_THE_EVIDENCE)
+        return {name: learning.sigmoid(values) * (sizes > 0) for name, values in log_odds.items()}
 
     return _page_udf(score, "content_score double, metadata_score double, score double")
 
@@ -231,9 +247,9 @@ def _scores(model: QualityModel) -> Callable[[Column], Column]:
 def _with_features(pages: DataFrame, chosen: pa.Table) -> pa.Table:
     """A bounded table of ids with both views' features, in an order that every run repeats."""
 
-    def pack(features: dict[str, list[Features]], has_words: np.ndarray) -> dict:
+    def pack(features: dict[str, list[Features]], sizes: np.ndarray) -> dict:
         packed = {name: learning.features_to_arrow(features[name]) for name in VIEWS}
-        return {**packed, "has_words": has_words}
+        return {**packed, "has_words": sizes > 0}
 
     fields = "".join(f"{name} {learning.FEATURES_TYPE}, " for name in VIEWS) + "has_words boolean"
     spark = pages.sparkSession

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from starsift.llm.texts import offsets_of
+from starsift.llm.texts import offsets_of, prefix_hashes
 
 # Each feature template has this many values. Value 0 is kept for "beyond the edge of the text".
 TEMPLATE_SIZE = 1 << 16
@@ -30,8 +30,6 @@ _CLASS_OF_BYTE = bytes(
 _DIGIT, _CAPITAL, _DIGIT_OR_CASE = 1, 4, 7
 # The step of a roughly logarithmic scale, from 0 to 11, for each count up to 64.
 _STEP = np.searchsorted([0, 1, 2, 3, 5, 7, 11, 15, 19, 27, 39], np.arange(65)).astype(np.uint16)
-_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Tokens:
@@ -86,9 +84,7 @@ class Tokens:
 
     def _words(self, lengths: np.ndarray) -> np.ndarray:
         """A hash of each token's first eight bytes in lower case."""
-        lower = self._joined.lower()
-        eight_bytes = np.ndarray(len(lower) - 7, "<u8", lower, strides=(1,))[self.starts]
-        hashed = (eight_bytes & _FIRST_BYTES.take(lengths, mode="clip")) * _MIXER >> 48
+        hashed = prefix_hashes(self._joined.lower(), self.starts, lengths) >> 48
         return np.maximum(hashed.astype(np.uint16), 1)
 
     def _file_kinds(self, first_bytes: np.ndarray) -> np.ndarray:

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.llm.texts import (
+    HASH_MULTIPLIER,
     identified_texts,
     index_ranges,
     offsets_of,
@@ -48,7 +49,6 @@ Block = tuple[int, int, list[bytes]]
 _INDEX_BYTES = 4 << 20
 _BLOCK_WORDS = 256
 _BLOCK_ALIGNMENT = 8
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _ANCHOR = "doc_id long, position int, anchor long, source_id long, source_position int"
 _SPAN = {"start": pa.int32(), "stop": pa.int32(), "source_id": pa.int64()}
@@ -202,7 +202,7 @@ def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     runs = np.zeros(len(hashes) - length + 1, np.uint64)
     for offset in range(length):
         runs += hashes[offset : offset + len(runs)]
-        runs *= _MIXER
+        runs *= HASH_MULTIPLIER
     return runs
 
 

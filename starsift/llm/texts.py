@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 # ``bytes.split()`` cuts at the same characters, so Spark and Python see the same words.
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 1 << 20
+# 2**64 divided by the golden ratio.
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _BYTES_PER_ROW = 64
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -101,6 +104,12 @@ def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def prefix_hashes(padded: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each token's first eight bytes, best in its high bits. Eight bytes must follow."""
+    eight_bytes = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))[starts]
+    return (eight_bytes & _FIRST_BYTES.take(lengths, mode="clip")) * HASH_MULTIPLIER
+
+
 def offsets_of(counts: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of a series of runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -9,6 +9,7 @@ from starsift.llm import queries
 from starsift.llm.learning import bounded_sample, sigmoid
 from starsift.llm.quality import (
     QualityModel,
+    content_features,
     drop_low_quality,
     fit_quality_model,
     metadata_features,
@@ -57,10 +58,16 @@ def test_the_query_scores_every_document(spark, data_dir, corpus, labels):
 
 
 def test_the_metadata_view_does_not_see_words():
-    first, second = (metadata_features(text, [b"source=a"]) for text in (b"abc def", b"uvw xyz"))
+    first, second = metadata_features([b"abc def", b"uvw xyz"], [[b"source=a"]] * 2)
     assert all(map(np.array_equal, first, second))
 
 
+def test_a_texts_features_do_not_depend_on_its_neighbours():
+    texts = [b"a b", b"b b\tc", b"", b" c ", b"d"]
+    for text, among_others in zip(texts, content_features(texts), strict=True):
+        assert all(map(np.array_equal, content_features([text])[0], among_others))
+
+
 def test_calibration_undoes_overconfidence():
     draw = np.random.default_rng(0)
     honest = draw.normal(0, 2, 20_000)
