@@ -136,9 +136,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
-    ranks = bpe.read_ranks(RANK_FILE)
     docs = spread(_documents(spark, data_dir))
-    return token_digests(bpe.decode(bpe.encode(docs, ranks), ranks))
+    return token_digests(bpe.round_trip(docs, bpe.read_ranks(RANK_FILE)))
 
 
 def token_digests(decoded: DataFrame, *more: str) -> DataFrame:
