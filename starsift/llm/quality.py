@@ -10,6 +10,7 @@ Mitchell, 1998). At the end both are calibrated on held-out labels, and their ev
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from starsift.llm import learning
 from starsift.llm.learning import Features
 from starsift.llm.texts import offsets_of, prefix_hashes, sliced_udf, utf8, with_fields, word_hashes
-from starsift.operators.scaling import top_rows
+from starsift.sources.scratch import materialize
 
 VIEWS = ("content", "metadata")
 
@@ -274,18 +275,18 @@ def _surest_labels(
     pool: DataFrame, views: dict[str, View], count: int, good_share: float, min_confidence: float
 ) -> pa.Table:
     """``doc_id``, ``good`` and ``teacher`` of the labels that each view is surest about."""
-    verdicts = (
-        F.struct(F.lit(name).alias("teacher"), F.col(f"scores.{name}_score").alias("chance"))
-        for name in VIEWS
-    )
-    candidates = (
-        pool.select("doc_id", _scores(QualityModel(views, 0.0, ()))(F.col("page")).alias("scores"))
-        .select("doc_id", F.inline(F.array(*verdicts)))
-        .withColumns(
-            {"good": F.col("chance") > 0.5, "confidence": F.greatest("chance", 1 - F.col("chance"))}
+    scores = _scores(QualityModel(views, 0.0, ()))(F.col("page")).alias("scores")
+    scored = materialize(pool.select("doc_id", scores), "view-scores")
+
+    def surest(teacher: str, good: bool) -> DataFrame:
+        chance = F.col(f"scores.{teacher}_score")
+        confidence, share = (chance, good_share) if good else (1 - chance, 1 - good_share)
+        return (
+            scored.where((confidence >= min_confidence) & (chance > 0))
+            .orderBy(confidence.desc(), "doc_id")
+            .limit(int(share * count))
+            .select("doc_id", F.lit(good).alias("good"), F.lit(teacher).alias("teacher"))
         )
-        .where((F.col("confidence") >= min_confidence) & (F.col("chance") > 0))
-    )
-    ranked = top_rows(candidates, ["teacher", "good"], [F.desc("confidence"), "doc_id"], count, "n")
-    share = F.when(F.col("good"), float(good_share)).otherwise(1 - float(good_share))
-    return ranked.where(F.col("n") <= share * count).select("doc_id", "good", "teacher").toArrow()
+
+    picks = (surest(teacher, good) for teacher in VIEWS for good in (False, True))
+    return reduce(DataFrame.union, picks).toArrow()
