@@ -13,6 +13,7 @@ from starsift.functions.themes import is_star_rating
 from starsift.operators.records import as_text
 from starsift.operators.scaling import compute_once
 from starsift.schemas import single_row
+from starsift.sources.scratch import scratch_path
 
 FEATURES = 2**17
 
@@ -53,7 +54,11 @@ class ToneModel:
             regParam=penalty,
             standardization=False,
         )
-        return cls(learner.fit(weighted.where("weight > 0")))
+        # A fresh model's training summary holds the session, which Spark 4.1 cannot send to tasks
+        # once any job has observed metrics in it. A stored model has only its coefficients.
+        path = scratch_path(reviews.sparkSession, "tone-model")
+        learner.fit(weighted.where("weight > 0")).save(path)
+        return cls.load(path)
 
     @classmethod
     def load(cls, path: str) -> "ToneModel":

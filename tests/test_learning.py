@@ -7,6 +7,8 @@ from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from starsift.models import text_classifier, theme_classifier
 from starsift.models.clusters import cluster_reviews, describe_clusters
@@ -56,6 +58,16 @@ def test_predicted_ratings_beat_the_mean_on_unseen_reviews(spark, data_dir):
     assert math.dist(given, predicted) <= 0.75 * math.dist(given, [usual] * len(given))
 
 
+def test_a_model_scores_in_a_session_that_has_observed_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    examples = table(spark, "review string, tone double", [("awful", 0.0), ("great", 1.0)])
+    model = text_classifier.ToneModel.fit(examples, "review", F.col("tone"), features=64)
+    awful, great = column(model.with_tone(examples, "review", "found"), "found", by="review")
+    assert awful < 0.5 < great
+
+
 def test_learned_themes_match_the_tags_of_unseen_records(spark, data_dir):
     def tags(row: dict, text: str) -> set[str]:
         ignore = NO_THEMES - {"General/Other"}
