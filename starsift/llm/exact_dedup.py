@@ -17,12 +17,13 @@ from itertools import batched, count
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.llm.radix_trie import RadixTrie
-from starsift.llm.texts import identified_texts, record_batch, slices
+from starsift.llm.survivors import surviving_rows
+from starsift.llm.texts import identified_texts, record_batch, slices, whole_text
 from starsift.sources.scratch import materialize, scratch_path
 
 # Every run of white space but a lone space, which is by far the commonest and needs no change.
@@ -68,11 +69,10 @@ def find_exact_duplicates(
     count toward ``group_size``, and only one row of a group is ``kept``. Rows with a null id are
     left out, an empty table gives no rows, and other columns are ignored.
     """
-    content = F.regexp_replace("text", _IRREGULAR_SPACE, " ").cast("binary")
     decide = partial(_decide, scratch_path(docs.sparkSession, "trie-spills"), memory_bytes)
     verdicts = materialize(
         identified_texts(docs, id_col, text_col)
-        .select("doc_id", content.alias("content"))
+        .select("doc_id", _content("text").alias("content"))
         .withColumn("route", F.xxhash64(F.length("content"), "content"))
         # The order brings copies together, and makes a task that is run again hand out the same
         # tickets as the first time.
@@ -91,11 +91,21 @@ def find_exact_duplicates(
     return delegates.unionByName(others).drop("ticket")
 
 
-def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows that ``find_exact_duplicates`` keeps, with all their columns."""
-    kept = find_exact_duplicates(docs, id_col=id_col, **options).where("kept")
-    ids = kept.select(F.col("doc_id").alias(id_col))
-    return docs.join(ids, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns)
+def drop_exact_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options
+) -> DataFrame:
+    """The rows that ``find_exact_duplicates`` keeps, with all their columns.
+
+    Rows that share an id are each judged by their own text, so every distinct text stays once.
+    """
+    verdicts = find_exact_duplicates(docs, id_col=id_col, text_col=text_col, **options).selectExpr(
+        "doc_id", "kept", "text_sha256 AS mark", "text_sha256 AS group"
+    )
+    return surviving_rows(docs, verdicts, F.sha2(_content(text_col), 256), id_col)
+
+
+def _content(text_col: str) -> Column:
+    return F.regexp_replace(whole_text(text_col), _IRREGULAR_SPACE, " ").cast("binary")
 
 
 def _choose_delegates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.bk_trees import Forest, grow_trees
 from starsift.llm.components import connected_components
+from starsift.llm.survivors import surviving_rows
 from starsift.llm.texts import identified_texts, sliced_udf, utf8
 from starsift.operators.scaling import estimated_bytes
 from starsift.sources.scratch import materialize
@@ -70,11 +71,23 @@ def find_near_duplicates(
     return group_fingerprints(materialize(fingerprints, "fingerprints"), radius, shard_size)
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """One row of each component, the one with the smallest id, with all its columns."""
-    groups = find_near_duplicates(docs, id_col=id_col, **options)
-    ids = groups.where("doc_id = component_id").select(F.col("doc_id").alias(id_col))
-    return docs.join(ids, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns)
+def drop_near_duplicates(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = 4,
+    **options,
+) -> DataFrame:
+    """One row of each component, the one with the smallest id, with all its columns.
+
+    Of rows that share that id, the least by its values among those in the component stays.
+    """
+    verdicts = find_near_duplicates(
+        docs, shingle_words=shingle_words, id_col=id_col, text_col=text_col, **options
+    ).selectExpr(
+        "doc_id", "doc_id = component_id AS kept", "fingerprint AS mark", "component_id AS group"
+    )
+    return surviving_rows(docs, verdicts, simhash(text_col, shingle_words), id_col)
 
 
 def group_fingerprints(fingerprints: DataFrame, radius: int, shard_size: int = 4096) -> DataFrame:
