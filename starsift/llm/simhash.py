@@ -4,7 +4,8 @@ One tree over all fingerprints would prune little, because unrelated ones are al
 apart. So the bits are cut into blocks: fingerprints within the radius agree in all but ``radius``
 blocks, and each choice of agreeing blocks names a *bucket*. The sorted buckets are cut into shards
 of bounded size, with one BK-tree per bucket and shard, and every fingerprint probes all trees of
-its buckets. A crowded bucket simply spans several shards, so no link is lost.
+its buckets. A crowded bucket spans several shards, each with its own leading bits, and only shards
+whose common bits leave room for a match probe each other. No link is lost.
 """
 
 import math
@@ -29,7 +30,8 @@ HASH_SEED = 42
 
 _MEMBERS = ("bucket", "fingerprint", "doc_id")
 _SHARD = """bucket array<long>, fingerprint array<long>, doc_id array<long>, slot array<int>,
-            first_bucket long, last_bucket long"""
+            first_bucket long, first_ones long, first_zeros long,
+            last_bucket long, last_ones long, last_zeros long"""
 _USUAL_BUCKET_SIZE = 128
 _MOST_BUCKETS_PER_FINGERPRINT = 500
 
@@ -98,7 +100,7 @@ def group_fingerprints(fingerprints: DataFrame, radius: int, shard_size: int = 4
         fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")),
         "distinct-fingerprints",
     )
-    links = _find_links(_grow_shards(distinct, radius, shard_size), radius)
+    links = _find_links(grow_shards(distinct, radius, shard_size), radius)
     roots = connected_components(links).withColumnRenamed("node", "doc_id")
     components = distinct.join(roots, "doc_id", "left").select(
         "fingerprint", F.coalesce("root", "doc_id").alias("component_id")
@@ -123,25 +125,23 @@ def bucket_masks(radius: int, fingerprints: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = zip(*(words[first:] for first in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(
-        map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), np.uint64
-    )
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
-
+def grow_shards(distinct: DataFrame, radius: int, shard_size: int) -> DataFrame:
+    """One row per shard, numbered in bucket order, with its members and their trees as arrays.
 
-def _grow_shards(distinct: DataFrame, radius: int, shard_size: int) -> DataFrame:
-    """One row per shard, numbered in bucket order, with its members and their trees as arrays."""
+    Its first and last bucket may run into other shards, so the row also has the bits that are 1 and
+    those that are 0 in all its members of either.
+    """
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), shard_size):
                 shard = {name: batch[name].slice(start, shard_size).to_numpy() for name in _MEMBERS}
                 shard["slot"] = grow_trees(shard["bucket"], shard["fingerprint"])
-                shard["first_bucket"], shard["last_bucket"] = shard["bucket"][[0, -1]]
+                for end, bucket in zip(("first", "last"), shard["bucket"][[0, -1]]):
+                    members = shard["fingerprint"][shard["bucket"] == bucket]
+                    shard[f"{end}_bucket"] = bucket
+                    shard[f"{end}_ones"] = np.bitwise_and.reduce(members)
+                    shard[f"{end}_zeros"] = np.bitwise_and.reduce(~members)
                 yield pa.record_batch({name: [value] for name, value in shard.items()})
 
     buckets = [
@@ -157,21 +157,40 @@ def _grow_shards(distinct: DataFrame, radius: int, shard_size: int) -> DataFrame
     )
 
 
+def shard_routes(shards: DataFrame, radius: int) -> DataFrame:
+    """Each later ``shard`` in which members of the last bucket of ``origin`` may have a match.
+
+    A bit that is 1 in all probes and 0 in all nodes, or the reverse, differs in every pair of them.
+    """
+    surely_apart = F.expr("bit_count((last_ones & first_zeros) | (last_zeros & first_ones))")
+    ends = shards.selectExpr("shard AS origin", "last_bucket AS shared", "last_ones", "last_zeros")
+    starts = shards.selectExpr("shard", "first_bucket AS shared", "first_ones", "first_zeros")
+    return (
+        ends.join(starts, "shared")
+        .where((F.col("origin") < F.col("shard")) & (surely_apart <= radius))
+        .select("origin", "shard")
+    )
+
+
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    words = text.lower().split()
+    shingles = zip(*(words[first:] for first in range(min(shingle_words, len(words)))))
+    hashes = np.fromiter(
+        map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), np.uint64
+    )
+    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
+
+
 def _find_links(shards: DataFrame, radius: int) -> DataFrame:
     """Pairs of ids that connect the same documents as all pairs within the radius would."""
-    # The members of a shard's last bucket also probe the later shards into which that bucket runs.
-    routes = (
-        shards.select(F.col("shard").alias("origin"), F.col("last_bucket").alias("first_bucket"))
-        .join(shards.select("shard", "first_bucket"), "first_bucket")
-        .where("origin < shard")
-    )
     tail_start = F.array_position("bucket", F.col("last_bucket")).cast("int")
     tails = shards.select(
         F.col("shard").alias("origin"),
         *(F.slice(name, tail_start, F.size(name)).alias(name) for name in _MEMBERS),
     )
     probes = shards.select("shard", *_MEMBERS).unionByName(
-        tails.join(routes, "origin").select("shard", *_MEMBERS)
+        tails.join(shard_routes(shards, radius), "origin").select("shard", *_MEMBERS)
     )
     trees = shards.select("shard", F.struct(*_MEMBERS, "slot").alias("trees"))
     # The trees are broadcast while their stored size is within the session's threshold. Beyond it,

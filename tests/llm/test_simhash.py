@@ -15,6 +15,8 @@ from starsift.llm.simhash import (
     drop_near_duplicates,
     find_near_duplicates,
     group_fingerprints,
+    grow_shards,
+    shard_routes,
     simhash,
 )
 from tests.helpers import column, rows, table
@@ -111,6 +113,17 @@ def test_buckets_that_span_many_shards_lose_no_link(spark, setting, broadcast_th
     assert column(found, "component_id", by="doc_id") == plain_components(values, 4)
 
 
+def test_only_shards_with_near_leading_bits_probe_each_other(spark):
+    # All values of ten odd bits. They share the bucket of the even bits, which fills 128 shards.
+    values = [sum((n >> bit & 1) << 2 * bit + 1 for bit in range(10)) for n in range(1024)]
+    stored = table(spark, "doc_id bigint, fingerprint bigint", enumerate(values))
+    assert 128 <= shard_routes(grow_shards(stored, 1, 8), 1).count() < 128 * 127 / 2 / 4
+    sparse = random.Random(0).sample(values, 150)
+    stored = table(spark, "doc_id bigint, fingerprint bigint", enumerate(sparse))
+    found = group_fingerprints(stored, radius=1, shard_size=2)
+    assert column(found, "component_id", by="doc_id") == plain_components(sparse, 1)
+
+
 def test_a_long_chain_settles_in_few_steps(spark):
     chain = random.Random(0).sample(range(200), 200)
     links = table(spark, "a bigint, b bigint", [*zip(chain, chain[1:]), (900, 901), (950, 950)])
