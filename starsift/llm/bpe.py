@@ -35,6 +35,22 @@ from starsift.llm.texts import (
 # The split into words that the byte-level rank files were made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and numbers that are newer than Unicode 16.0. The ``regex`` module knows them, but tiktoken
+# splits them like symbols.
+_NEWER_CHARACTERS = (
+    "[՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝"
+    "꟢꟱꭬-꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1"
+    "\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8"
+    "\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    "\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
+    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+
 # A row is the token on bytes start..stop of a word. When a pair contracts, its left row goes, its
 # right row becomes the merged token, and the row before them learns its new neighbour.
 CONTRACT_PAIRS_SQL = """
@@ -152,7 +168,7 @@ class _Encoder:
         database.from_arrow(merges).create("merges")
         single_bytes = pc.index_in([bytes([byte]) for byte in range(256)], vocabulary["content"])
         self._byte_tokens = vocabulary["token"].take(single_bytes).to_numpy()
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._vocabulary = vocabulary
         self._known_words = pa.array([], pa.large_binary())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
         self._pair_ranks: dict[tuple[int, int], int] = {}
@@ -170,10 +186,7 @@ class _Encoder:
         # Most chunks are a single word, and need not become Python strings to be split.
         is_word = pc.match_substring_regex(chunks.dictionary.view(pa.large_string()), _ONE_WORD)
         whole, compound = pc.indices_nonzero(is_word), pc.indices_nonzero(pc.invert(is_word))
-        split = [
-            self._split(chunk.decode(errors="replace"))
-            for chunk in chunks.dictionary.take(compound).to_pylist()
-        ]
+        split = _split_into_words(chunks.dictionary.take(compound))
         parts = pa.array(list(chain.from_iterable(split)), pa.large_binary())
         words = pa.concat_arrays([chunks.dictionary.take(whole), parts]).dictionary_encode()
         word_ids = self._look_up(words.dictionary).take(words.indices)
@@ -192,18 +205,25 @@ class _Encoder:
         places[new] = len(self._known_words) + np.arange(len(new))
 
         short, long = words.take(short), words.take(long).to_pylist()
-        ids = pa.concat_arrays(
+        merged = pa.concat_arrays(
             [
-                self._known_ids,
                 *map(self._merge, slices(short, pc.binary_length(short), _WORD_BYTES_AT_ONCE)),
                 pa.array([self._merge_long(word) for word in long], self._known_ids.type),
             ]
         )
+        ids = pa.concat_arrays([self._known_ids, self._prefer_whole(words.take(new), merged)])
         if self._known_words.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
             self._known_words = pa.concat_arrays([self._known_words, words.take(new)])
             self._known_ids = ids
         return ids.take(places)
 
+    def _prefer_whole(self, words: pa.Array, merged: pa.ListArray) -> pa.ListArray:
+        """A word that is a token is encoded as such, even if no series of merges arrives at it."""
+        places = pc.index_in(words, self._vocabulary["content"])
+        tokens = self._vocabulary["token"].take(places).combine_chunks()
+        whole = pa.ListArray.from_arrays(np.arange(len(words) + 1), tokens)
+        return pc.if_else(places.is_valid(), whole, merged)
+
     def _merge(self, words: pa.Array) -> pa.ListArray:
         lengths = pc.binary_length(words).to_numpy()
         tokens = self._byte_tokens[np.frombuffer(b"".join(words.to_pylist()), np.uint8)]
@@ -269,6 +289,16 @@ def _cut_into_chunks(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     return chunks, np.searchsorted(cuts, text_starts)
 
 
+def _split_into_words(chunks: pa.Array) -> list[list[str]]:
+    """The matches of ``SPLIT_PATTERN``. Leaving out newer characters is slow, and seldom needed."""
+    pattern = SPLIT_PATTERN
+    if pc.any(pc.match_substring_regex(chunks.view(pa.large_string()), _NEWER_CHARACTERS)).as_py():
+        for kind in (r"\p{L}", r"\p{N}"):
+            pattern = pattern.replace(kind, f"[{kind}--{_NEWER_CHARACTERS}]")
+    split = regex.compile(pattern, regex.VERSION1).findall
+    return [split(chunk.decode(errors="replace")) for chunk in chunks.to_pylist()]
+
+
 def _concatenate_runs(lists: pa.ListArray, run_offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets.take(run_offsets), lists.values)
 

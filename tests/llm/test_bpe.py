@@ -2,8 +2,12 @@
 
 import random
 import string
+import sys
+import unicodedata
+from itertools import batched
 
 import pytest
+import regex
 import tiktoken
 
 from starsift.llm import bpe, queries
@@ -64,6 +68,20 @@ def test_the_leftmost_pair_of_the_lowest_rank_merges_first(spark):
     assert_round_trip(documents(spark, texts).coalesce(1), texts, ranks)
 
 
+def test_a_word_that_is_a_token_stays_whole_although_no_merge_leads_to_it(spark):
+    ranks = SINGLE_BYTES | {b"bc": 256, b"abcd": 257}
+    texts = ["abcd", "abcde", "abcd,abcd"]
+    assert library_ids(ranks, texts)[0] == [257]
+    assert_round_trip(documents(spark, texts).coalesce(1), texts, ranks)
+
+
+def test_the_newest_letters_and_numbers_are_split_as_tiktoken_splits_them(spark, ranks):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode))))
+    newest = [char for char in known if unicodedata.category(char) == "Cn"]
+    texts = ["".join(f" {char}'s" for char in some) for some in batched(newest, 500)]
+    assert_round_trip(documents(spark, texts).coalesce(1), texts, ranks)
+
+
 def test_decoding_unknown_ids_gives_null_and_half_a_character_its_byte(spark):
     lists = [None, [], [104, 105], [104, 999], [104, None], [0xC3]]
     encoded = table(spark, "doc_id bigint, token_ids array<int>", enumerate(lists)).coalesce(1)
