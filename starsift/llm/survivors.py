@@ -9,8 +9,8 @@ from starsift.sources.scratch import materialize
 def surviving_rows(docs: DataFrame, verdicts: DataFrame, mark: Column, id_col: str) -> DataFrame:
     """One row of ``docs`` for each group of duplicates, with all its columns.
 
-    ``verdicts`` has a row for each row of ``docs`` with an id: ``doc_id``, its ``group``, whether it
-    may be ``kept``, and the ``mark`` of its text, which the argument of that name computes.
+    ``verdicts`` has a row for each row of ``docs`` with an id: ``doc_id``, its ``group``, whether
+    it may be ``kept``, and the ``mark`` of its text, which the argument of that name computes.
 
     An id usually names one row, so rows are filtered by id and no text is grouped. Only rows that
     share an id are told apart by their marks. Of several that may stand for one group, the least by

@@ -34,4 +34,5 @@ def test_the_choice_depends_on_neither_row_order_nor_other_columns(spark, drop,
 
 
 def test_texts_with_ids_of_their_own_are_not_grouped(spark):
-    assert "Aggregate" not in physical_plan(drop_exact_duplicates(documents(spark, ["a", "a", "b"])))
+    kept = drop_exact_duplicates(documents(spark, ["a", "a", "b"]))
+    assert "Aggregate" not in physical_plan(kept)
