@@ -41,6 +41,7 @@ from starsift.llm.texts import (
     utf8,
     word_hashes,
 )
+from starsift.operators.scaling import number_rows
 from starsift.sources.scratch import materialize
 
 # A run of words in an earlier text: its document, its first position and the words.
@@ -85,43 +86,32 @@ def remove_repeated_passages(
     the size of the index against chance matches and never changes what is removed.
 
     Null, empty and short texts lose nothing; long ones are parsed whole. A repeated row is not
-    earlier than itself, so each of its copies gets the same result. Rows with a null id are left
-    out, an empty table gives no rows, and other columns are ignored.
+    earlier than itself, so each of its copies gets the same result. Different texts under one id
+    are separate documents, in the order of their SHA-256. Rows with a null id are left out, an
+    empty table gives no rows, and other columns are ignored.
     """
     anchor_words = anchor_words or max(1, 2 * window // 5)
     if not 1 <= anchor_words <= window:
         raise ValueError("an anchor needs at least one word and at most a window")
     texts = identified_texts(docs, id_col, text_col).withColumn("text", utf8("text"))
-    anchors = texts.mapInArrow(partial(_index, window, anchor_words), _ANCHOR)
-    links = _link_to_first(materialize(anchors, "anchors"))
-    requests = materialize(_request_blocks(links, window, anchor_words), "block-requests")
-
-    # The three joins with the texts are on the id and in one plan, so they share a single shuffle.
-    wanted = requests.groupBy(F.col("source_id").alias("doc_id")).agg(
-        F.collect_set(F.array("start", "stop")).alias("ranges")
-    )
-    blocks = texts.join(wanted, "doc_id").mapInArrow(_cut_blocks, from_arrow_schema(_BLOCK))
-    references = (
-        requests.join(blocks, ["source_id", "start", "stop"])
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(
-            F.collect_list(F.struct("source_id", "start", "words")).alias("blocks"),
-            F.flatten(F.collect_list("anchors")).alias("anchors"),
-        )
-    )
-    findings = (
-        texts.join(references, "doc_id")
-        .sortWithinPartitions("doc_id")
-        .mapInArrow(partial(_parse, window, anchor_words), from_arrow_schema(_FINDING))
+    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _without_spans(texts, _repeated_spans(texts, window, anchor_words))
+
+    # A position must name one word, so here each distinct row is parsed once, under its own number.
+    identity = ["doc_id", "mark"]
+    marked = texts.withColumn("mark", F.sha2("text", 256))
+    numbered = materialize(
+        number_rows(marked.dropDuplicates(identity), "number", order=identity), "numbered-texts"
     )
+    distinct = numbered.selectExpr("number AS doc_id", "text")
     spans = (
-        _check_boundaries(findings)
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct(*_SPAN)).alias("spans"))
+        _repeated_spans(distinct, window, anchor_words)
+        .withColumnRenamed("source_id", "number")
+        .join(numbered.selectExpr("number", "doc_id AS source_id"), "number")
     )
-    return texts.join(spans, "doc_id", "left").mapInArrow(_remove, from_arrow_schema(_RESULT))
+    results = _without_spans(distinct, spans).withColumnRenamed("doc_id", "number")
+    numbers = marked.select(identity).join(numbered.drop("text"), identity)
+    return numbers.join(materialize(results, "kept-texts"), "number").select(_RESULT.names)
 
 
 def factorize(
@@ -156,6 +146,40 @@ def factorize(
             yield start, start + window, None
 
 
+def _repeated_spans(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
+    """One row for each run of words that also starts earlier. Ids must be unique."""
+    anchors = texts.mapInArrow(partial(_index, window, anchor_words), _ANCHOR)
+    links = _link_to_first(materialize(anchors, "anchors"))
+    requests = materialize(_request_blocks(links, window, anchor_words), "block-requests")
+
+    # The three joins with the texts are on the id and in one plan, so they share a single shuffle.
+    wanted = requests.groupBy(F.col("source_id").alias("doc_id")).agg(
+        F.collect_set(F.array("start", "stop")).alias("ranges")
+    )
+    blocks = texts.join(wanted, "doc_id").mapInArrow(_cut_blocks, from_arrow_schema(_BLOCK))
+    references = (
+        requests.join(blocks, ["source_id", "start", "stop"])
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(
+            F.collect_list(F.struct("source_id", "start", "words")).alias("blocks"),
+            F.flatten(F.collect_list("anchors")).alias("anchors"),
+        )
+    )
+    findings = (
+        texts.join(references, "doc_id")
+        .sortWithinPartitions("doc_id")
+        .mapInArrow(partial(_parse, window, anchor_words), from_arrow_schema(_FINDING))
+    )
+    return _check_boundaries(findings)
+
+
+def _without_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    listed = F.collect_list(F.struct(*_SPAN)).alias("spans")
+    by_text = spans.repartition("doc_id").groupBy("doc_id").agg(listed)
+    return texts.join(by_text, "doc_id", "left").mapInArrow(_remove, from_arrow_schema(_RESULT))
+
+
 def _match_length(words: list[bytes], start: int, reference: list[bytes], offset: int) -> int:
     ours = words[start : start + len(reference) - offset]
     theirs = reference[offset : offset + len(ours)]

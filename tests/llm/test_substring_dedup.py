@@ -7,7 +7,7 @@ import pytest
 from starsift.llm import queries
 from starsift.llm.substring_dedup import factorize, remove_repeated_passages
 from tests.helpers import physical_plan, rows
-from tests.llm.corpora import assert_stated_by, documents, words
+from tests.llm.corpora import assert_stated_by, documents, sha256, words
 
 RESULT = ("doc_id", "n_words", "n_removed", "kept_text")
 
@@ -72,6 +72,16 @@ def test_a_repeated_row_is_not_its_own_source_and_spans_name_theirs(spark):
     assert found == [(-4, "a b c d", [])] * 2 + [(2**40, "x y", [(1, 4, -4)])] * 2
 
 
+def test_different_texts_under_one_id_are_each_judged_by_their_own_words(spark):
+    distinct = {(n // 4 - 3, text) for n, text in enumerate(patchwork(50, 60))}
+    ids, texts = zip(*sorted(distinct, key=lambda entry: (entry[0], sha256(entry[1]))))
+    expected = [(ids[place], *result) for place, *result in plain_removal(texts, 20)]
+    docs = documents(spark, texts + texts[-2:], ids + ids[-2:]).repartition(3)
+    found = rows(remove_repeated_passages(docs))
+    assert [row[:-1] for row in found] == sorted(expected + expected[-2:])
+    assert all(ids[0] <= span.source_id <= row[0] for row in found for span in row[-1])
+
+
 @pytest.mark.parametrize("texts", [[], [None, "too short"]])
 def test_tables_without_any_window(spark, texts):
     found = remove_repeated_passages(documents(spark, texts))
