@@ -14,6 +14,7 @@ _SIZED_MEMBER = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff" + struct.pack("<H2sH", 12, b"M
 _SIZE_BYTES = 8
 _HEADER_READ_BYTES = 1024
 _LONGEST_HEADER_LINE = 1 << 20
+_CUT_SHORT = "the archive ends inside a WARC record"
 
 
 def pack_record(headers: Mapping[str, str], block: bytes, level: int) -> bytes:
@@ -32,7 +33,7 @@ def scan_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], Callable[[],
 
     The file must be seekable, and may be plain or gzipped. A block that is not asked for before the
     next record is skipped by seeking; only gzip from other tools has to be inflated to find its
-    end. A malformed record, or a block that is cut short, raises ``ValueError``.
+    end. A malformed record, or a block that is cut short, read or not, raises ``ValueError``.
     """
     start = 0
     while file.read(len(_SIZED_MEMBER)) == _SIZED_MEMBER:
@@ -41,7 +42,8 @@ def scan_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], Callable[[],
         member = io.BufferedReader(_Member(file), _HEADER_READ_BYTES)
         headers = _read_headers(member)
         yield headers, partial(_read_block, member, headers, to_the_end=True)
-        start = file.seek(start + size)
+        start += size
+        _skip_to(file, start)
 
     file.seek(start)
     is_gzip = file.read(2) == _SIZED_MEMBER[:2]
@@ -50,7 +52,7 @@ def scan_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], Callable[[],
     while headers := _read_headers(stream):
         end = stream.tell() + int(headers["content-length"])
         yield headers, partial(_read_block, stream, headers)
-        stream.seek(end)
+        _skip_to(stream, end)
 
 
 def split_block(headers: Mapping[str, str], block: bytes) -> tuple[str | None, bytes]:
@@ -62,6 +64,15 @@ def split_block(headers: Mapping[str, str], block: bytes) -> tuple[str | None, b
     return head.decode(errors="replace"), payload
 
 
+def _skip_to(stream: BinaryIO, position: int) -> None:
+    """Seeking past the end does not fail, so the last of the skipped bytes is read."""
+    if stream.tell() < position:
+        stream.seek(position - 1)
+        if not stream.read(1):
+            raise ValueError(_CUT_SHORT)
+    stream.seek(position)
+
+
 def _read_headers(stream: BinaryIO) -> dict[str, str]:
     """The next record's headers, or none at the end. Repeated headers are joined by commas."""
     lines = iter(partial(stream.readline, _LONGEST_HEADER_LINE), b"")
@@ -112,5 +123,5 @@ class _Member(io.RawIOBase):
                 buffer[: len(data)] = data
                 return len(data)
             if not packed:
-                raise ValueError("the archive ends inside a WARC record")
+                raise ValueError(_CUT_SHORT)
         return 0

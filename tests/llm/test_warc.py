@@ -137,6 +137,21 @@ def test_a_damaged_archive_raises(foreign, content):
         read_directly(reader_of(foreign))
 
 
+@pytest.mark.parametrize(
+    "content",
+    [
+        FOREIGN[0][:-6],
+        gzip.compress(FOREIGN[0][:-6]),
+        pack_record({"WARC-Type": "resource"}, bytes(9000), 0)[:-100],
+    ],
+    ids=["plain", "gzip", "sized member"],
+)
+def test_an_archive_that_ends_in_a_skipped_block_raises(foreign, content):
+    foreign.write_bytes(content)
+    with pytest.raises(ValueError, match="ends inside"):
+        read_directly(reader_of(foreign, "record_type string"))
+
+
 def test_small_files_share_partitions(spark, tmp_path):
     for number, copies in enumerate([9, 1, 1, 1, 1, 1]):
         (tmp_path / f"{number}.warc").write_bytes(FOREIGN[0] * copies)
