@@ -12,26 +12,29 @@ def surviving_rows(docs: DataFrame, verdicts: DataFrame, mark: Column, id_col: s
     ``verdicts`` has a row for each row of ``docs`` with an id: ``doc_id``, its ``group``, whether
     it may be ``kept``, and the ``mark`` of its text, which the argument of that name computes.
 
-    An id usually names one row, so rows are filtered by id and no text is grouped. Only rows that
-    share an id are told apart by their marks. Of several that may stand for one group, the least by
-    its values stays, so a task that is run again makes the same choice.
+    An id usually names one row, and most rows stay, so rows are filtered by the short list of the
+    other ids. No text moves while that list's stored size is within the session's broadcast
+    threshold; beyond it the rows are shuffled once. Only rows that share an id are told apart by
+    their marks. Of several that may stand for one group, the least by its values stays, so a task
+    that is run again makes the same choice.
     """
-    ids = materialize(
+    exceptions = materialize(
         verdicts.groupBy("doc_id")
-        .agg(F.max("kept").alias("kept"), (F.count("*") > 1).alias("is_shared"))
-        .where("kept"),
-        "surviving-ids",
+        .agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+        .where("NOT kept OR rows > 1")
+        .drop("rows"),
+        "dropped-or-shared-ids",
     )
 
-    def rows_of(chosen: DataFrame) -> DataFrame:
-        keys = chosen.select(F.col("doc_id").alias(id_col))
-        return docs.join(keys, docs[id_col] == keys[id_col], "left_semi")
+    def joined_with(ids: DataFrame, how: str) -> DataFrame:
+        keys = ids.select(F.col("doc_id").alias(id_col))
+        return docs.where(docs[id_col].isNotNull()).join(keys, docs[id_col] == keys[id_col], how)
 
-    alone, shared_ids = rows_of(ids.where("NOT is_shared")), ids.where("is_shared")
+    alone, shared_ids = joined_with(exceptions, "left_anti"), exceptions.where("kept")
     if shared_ids.isEmpty():
         return alone
     return alone.union(
-        rows_of(shared_ids)
+        joined_with(shared_ids, "left_semi")
         .select(F.col(id_col).alias("doc_id"), mark.alias("mark"), F.struct("*").alias("row"))
         .groupBy("doc_id", "mark")
         .agg(_least_row())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.exact_dedup import drop_exact_duplicates
 from starsift.llm.simhash import drop_near_duplicates
+from starsift.llm.survivors import surviving_rows
 from tests.helpers import physical_plan, rows
 from tests.llm.corpora import documents
 
@@ -36,3 +37,12 @@ def test_the_choice_depends_on_neither_row_order_nor_other_columns(spark, drop,
 def test_texts_with_ids_of_their_own_are_not_grouped(spark):
     kept = drop_exact_duplicates(documents(spark, ["a", "a", "b"]))
     assert "Aggregate" not in physical_plan(kept)
+
+
+def test_few_duplicates_among_many_rows_go_without_a_shuffle_of_the_texts(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "20k")
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "string(id) AS text")
+    verdicts = docs.selectExpr("doc_id", "doc_id % 500 > 0 AS kept", "text mark", "text group")
+    kept = surviving_rows(docs, verdicts, docs["text"], "doc_id")
+    assert "Exchange hashpartitioning" not in physical_plan(kept)
+    assert rows(kept, "doc_id") == [(n,) for n in range(50_000) if n % 500]
