@@ -21,12 +21,16 @@ PATTERNS = {
 }
 
 
-def pattern_spans(texts: pa.Array) -> list[list[Span]]:
-    """Each text's leftmost matches that do not overlap within a kind, less the short ones."""
+def pattern_spans(texts: pa.Array, *, whole_matches: bool = False) -> list[list[Span]]:
+    """Each text's leftmost matches that do not overlap within a kind, less the short ones.
+
+    A span covers the secret alone, or with ``whole_matches`` all that its pattern matched.
+    """
     spans: list[list[Span]] = [[] for _ in range(len(texts))]
     for kind, (pattern, group, shortest) in PATTERNS.items():
+        covered = 0 if whole_matches else group
         # Arrow rules out most texts many times faster than Python finds positions in them.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
-            spans[row] += [(kind, *m.span(group)) for m in matches if len(m[group]) >= shortest]
+            spans[row] += [(kind, *m.span(covered)) for m in matches if len(m[group]) >= shortest]
     return spans

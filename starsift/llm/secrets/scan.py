@@ -75,17 +75,22 @@ def fit_secret_tagger(
     )
 
 
-def find_secrets(docs: DataFrame, tagger: crf.ChainModel, text_col: str = "text") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, tagger: crf.ChainModel, text_col: str = "text", *, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: structs of ``kind``, ``start`` and ``end``, in code points, end exclusive.
 
     The kinds are those of the fixed patterns, whose matches always stay, and ``crf`` for what the
     tagger marks. Spans are ordered by start and then as in ``KINDS``; those of different kinds may
     overlap. Texts are scanned whole, and a null or empty one has no spans. Every row stays,
     repeated or not, with its other columns; an earlier ``secrets`` is replaced.
+
+    An ``assign`` span covers the value alone, so that redacting it leaves the name readable. With
+    ``whole_matches`` it starts where the match does, at the name.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        spans = pattern_spans(texts)
+        spans = pattern_spans(texts, whole_matches=whole_matches)
         for row, span in tagged_spans(tagger, texts.cast(pa.large_binary()).to_pylist()):
             spans[row].append(span)
         return pa.array([sorted(found, key=lambda span: span[1]) for found in spans], _SPANS)
